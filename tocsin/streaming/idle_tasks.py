@@ -1,0 +1,70 @@
+"""The part of `running_totals` that runs inside tasks. It imports nothing from the library."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.streaming.state import GroupState
+
+_ROWS_MERGED_AT_ONCE = 500_000
+
+
+class IdleTotals:
+    """`merges` maps each value column to its aggregate, `first_seen` and `last_seen` leading."""
+
+    def __init__(
+        self, keys: list[str], merges: dict[str, str], idle_seconds: int, on_wall_clock: bool
+    ) -> None:
+        self.keys = keys
+        self.merges = merges
+        self.idle_seconds = idle_seconds
+        self.on_wall_clock = on_wall_clock
+
+    def merge_slots(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reduce a task's rows to about one per key and slot, in bounded memory."""
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= _ROWS_MERGED_AT_ONCE:
+                yield from self._merged(held)
+                held, rows = [], 0
+        if held:
+            yield from self._merged(held)
+
+    def _merged(self, batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = [*self.keys, "_slot"]
+        grouped = pa.Table.from_batches(batches).group_by(groups, use_threads=False)
+        merged = grouped.aggregate(list(self.merges.items()))
+        results = [f"{name}_{how}" for name, how in self.merges.items()]
+        return merged.select(groups + results).rename_columns([*groups, *self.merges]).to_batches()
+
+    def update(
+        self, key: tuple, slots: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Fold one key's new slots into its state, or release the state if its time is up."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        parts = [frame[list(self.merges)].to_numpy(np.int64) for frame in slots]
+        if state.exists:
+            parts.append(np.array([state.get], np.int64))
+        totals = self._since_last_pause(np.concatenate(parts))
+        state.update(totals)
+        if self.on_wall_clock:
+            state.setTimeoutDuration((self.idle_seconds + 1) * 1000)
+        else:
+            expiry = (totals[1] + self.idle_seconds) * 1000
+            state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame([(*key, *totals)], columns=[*self.keys, *self.merges])
+
+    def _since_last_pause(self, parts: np.ndarray) -> tuple[int, ...]:
+        parts = parts[np.argsort(parts[:, 0])]
+        pauses = parts[1:, 0] - np.maximum.accumulate(parts[:-1, 1])
+        restarts = np.flatnonzero(pauses > self.idle_seconds)
+        current = parts[restarts[-1] + 1 :] if restarts.size else parts
+        columns = zip(self.merges.values(), current.T, strict=True)
+        return tuple(int(getattr(values, how)()) for how, values in columns)
