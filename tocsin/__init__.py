@@ -14,6 +14,7 @@ from tocsin.plans.job import (
 )
 from tocsin.plans.runner import AlreadyRunning, JobRunner
 from tocsin.plans.scope import Scope, select
+from tocsin.plans.state import QueryChanged
 from tocsin.plans.workspace import Workspace, backlog_result
 from tocsin.sinks.sink import Sink, Target
 from tocsin.sources.connectors import Connector, Files, Jdbc, Kafka
@@ -33,6 +34,7 @@ __all__ = [
     "Json",
     "Kafka",
     "LocationFunction",
+    "QueryChanged",
     "RunningTotals",
     "Scope",
     "Settings",

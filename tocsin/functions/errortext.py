@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 _TAG = r"\A\[([A-Za-z_]+)\]"
 _MESSAGE = r"\A[^<]*+<([^>]*+)>"
 ATTRIBUTES_MARKER = ">: "
-# A line that, without its edge blanks, begins with "at ". Only a line feed ends a line.
-_STACK_ENTRY = r"(?dm)^[ \t\r]*+at ([^\n]*[^ \t\r\n])"
+STACK_ENTRY_MARKER = "at "
 
 
 def _captured(text: Column, pattern: str) -> Column:
@@ -64,8 +63,10 @@ def last_of_each_attribute(pairs: Column) -> Column:
 
 
 def stack_frames(detail: Column) -> Column:
-    """The code locations of the detail's stack entries, top first."""
-    return F.regexp_extract_all(detail, F.lit(_STACK_ENTRY), 1)
+    """The code locations in the detail, top first: what follows "at " at the start of a line."""
+    lines = F.transform(F.split(detail, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    entries = F.filter(lines, lambda line: line.startswith(STACK_ENTRY_MARKER))
+    return F.transform(entries, lambda entry: F.substr(entry, F.lit(len(STACK_ENTRY_MARKER) + 1)))
 
 
 def words(text: Column) -> Column:

@@ -14,8 +14,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """`text` as a SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string, in which Spark substitutes no `${variable}`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def select_from(frame: DataFrame, query: Callable[[str], str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import as_seconds
 from tocsin.operators.chunks import Chunks
 from tocsin.operators.joins import join_lookup
@@ -31,17 +32,19 @@ def join_as_of(
     Each change becomes a validity range. A long history is cut into chunks, so an event is
     compared with the ranges near its time and not with every change of its key.
     """
-    changes = changes.dropna(subset=[*keys, valid_from])
+    changes = changes.where(filled(*keys, valid_from))
     changes = changes.withColumn(valid_from, as_seconds(valid_from))
     chunks = Chunks(changes, [*keys, valid_from], _CHANGES_PER_CHUNK)
     history = Window.partitionBy(*keys).orderBy(valid_from, tie_break)
-    spanned = F.sequence(chunks.number(), chunks.number(*keys, "_valid_until"))
     ranges = (
         changes.withColumn("_valid_until", F.lead(valid_from, 1, _FOREVER).over(history))
         .where(F.col(valid_from) < F.col("_valid_until"))
-        .withColumn("_chunk", F.explode(spanned))
+        .transform(chunks.numbered, "_first_chunk")
+        .transform(chunks.numbered, "_last_chunk", [*keys, "_valid_until"])
+        .withColumn("_chunk", F.explode(F.sequence("_first_chunk", "_last_chunk")))
+        .drop("_first_chunk", "_last_chunk")
     )
-    placed = events.withColumn("_chunk", chunks.number(*keys, as_seconds(at)))
+    placed = chunks.numbered(events, "_chunk", [*keys, at])
     in_force = (F.col(valid_from) <= F.col(at)) & (F.col(at) < F.col("_valid_until"))
     joined = join_lookup(placed, ranges, [*keys, "_chunk"], "left", in_force)
     return joined.drop("_chunk", "_valid_until")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tocsin.functions.sqltext import quoted
+from tocsin.sources.schemas import type_sql
+
 # With at most this many chunks, the sample, the cuts and anything kept per chunk stay small.
 MAX_CHUNKS = 50_000
 ROWS_PER_CHUNK = 2_000_000
@@ -26,8 +29,8 @@ class Chunks:
         self, rows: DataFrame, order: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK
     ) -> None:
         self._spark = rows.sparkSession
-        self._order = list(order)
         positions = rows.select(*order)
+        self._order = positions.schema
         total = positions.count()
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(max(total // rows_per_chunk, _CHUNKS_PER_TASK * tasks), MAX_CHUNKS)
@@ -37,20 +40,26 @@ class Chunks:
             lambda _, at: (at + 1) % _SAMPLES_PER_CHUNK == 0,
         )
         text, self._count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-        self._cuts = F.from_json(F.lit(text), ArrayType(positions.schema))
-
-    def number(self, *position: Column | str) -> Column:
-        """The chunk of a position, by default the row's own: the count of cuts at or before it."""
-        parts = [F.col(part) if isinstance(part, str) else part for part in position or self._order]
-        value = F.struct(*(part.alias(name) for part, name in zip(parts, self._order, strict=True)))
-        halvings = [2**bit for bit in reversed(range(self._count.bit_length()))]
-        return F.aggregate(
-            F.lit(halvings).cast("array<int>"),
-            F.lit(0),
-            lambda passed, step: F.when(
-                F.get(self._cuts, passed + step - 1) <= value, passed + step
-            ).otherwise(passed),
+        self._cuts = F.from_json(F.lit(text), ArrayType(self._order))
+
+    def numbered(self, rows: DataFrame, name: str, position: Sequence[str] = ()) -> DataFrame:
+        """Add the chunk of each row, of a table or a stream: the count of cuts at or before it.
+
+        `position` names the columns to place, if not those that were cut. This is a binary
+        search, unrolled into one projection per step so that Spark compiles it.
+        """
+        parts = zip(position or self._order.names, self._order, strict=True)
+        members = ", ".join(
+            f"CAST({quoted(part)} AS {type_sql(cut.dataType)}) AS {quoted(cut.name)}"
+            for part, cut in parts
+        )
+        rows = rows.withColumns(
+            {"_cuts": self._cuts, "_position": F.expr(f"struct({members})"), name: F.lit(0)}
         )
+        for step in (2**bit for bit in reversed(range(self._count.bit_length()))):
+            passed = f"get(_cuts, {name} + {step - 1}) <= _position"
+            rows = rows.withColumn(name, F.expr(f"{name} + IF({passed}, {step}, 0)"))
+        return rows.drop("_cuts", "_position")
 
     def cuts(self) -> DataFrame:
         """The cut points, one per row."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
+
 _BUCKETS = 8_192
 
 
@@ -15,7 +17,7 @@ def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     fixed number of hash buckets. A frequent value lies in a frequent bucket, of which there are
     at most `one_in`, and only their values are counted one by one.
     """
-    values = rows.select(column).dropna()
+    values = rows.select(column).where(filled(column))
     bucket = F.pmod(F.xxhash64(column), F.lit(_BUCKETS))
     sizes = values.groupBy(bucket.alias("bucket")).count()
     total, fullest = sizes.agg(

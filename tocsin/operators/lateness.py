@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import window_start
 from tocsin.operators.sequences import max_before, scan
 
@@ -14,7 +15,7 @@ def with_watermark(records: DataFrame, arrival: str, time: str) -> DataFrame:
 
     That is the greatest time among the records before it in the order of `arrival`.
     """
-    marked = scan(records.dropna(subset=[time]), [], [arrival], watermark=max_before(time))
+    marked = scan(records.where(filled(time)), [], [arrival], watermark=max_before(time))
     return marked.withColumn("watermark", F.col("watermark").cast("long"))
 
 

@@ -68,15 +68,12 @@ class IpLocations:
         spark = self._listed.sparkSession
         if spark.catalog.functionExists(name):
             return False
-        blocks = self._listed.groupBy("_block").agg(
-            F.collect_list(F.struct("_lo", "_hi", "_location")).alias("_ranges")
-        )
         helper = f"tocsin_ranges_{uuid.uuid4().hex}"
         strategy = "broadcast" if fits_broadcast(spark, self._bytes) else "merge"
-        blocks.hint(strategy).createTempView(helper)
+        self._listed.hint(strategy).createTempView(helper)
         spark.sql(f"""
             CREATE TEMPORARY FUNCTION {helper}_in(block BIGINT)
-            RETURN (SELECT _ranges FROM {helper} WHERE _block = block)
+            RETURN (SELECT collect_list((_lo, _hi, _location)) FROM {helper} WHERE _block = block)
         """)
         spark.sql(f"""
             CREATE TEMPORARY FUNCTION {helper}_at(address BIGINT) RETURNS STRING

@@ -85,7 +85,7 @@ def _chunked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, Chunks]:
     chunks = Chunks(rows, [*keys, *order])
-    return rows.distinct().withColumn("_chunk", chunks.number()), chunks
+    return chunks.numbered(rows.distinct(), "_chunk"), chunks
 
 
 def scan(

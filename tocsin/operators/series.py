@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import window_start
 
 
@@ -19,7 +20,7 @@ def counts_per_window(
     functions may be run over it even for the busiest key.
     """
     return (
-        records.dropna(subset=[*keys, time])
+        records.where(filled(*keys, time))
         .groupBy(*keys, window_start(time, seconds).alias("window_start"))
         .agg(F.count("*").alias(name))
     )

@@ -132,7 +132,7 @@ class Job:
     settings: Settings = field(default_factory=Settings)
 
     def __post_init__(self) -> None:
-        outputs = Counter(step.name for step in self.steps if isinstance(step, Output))
+        outputs = Counter(output.name for output in self.outputs)
         for name in (self.name, self.database, *outputs):
             if not re.fullmatch(r"\w[\w .-]*", name):
                 raise ValueError(f"{name!r} cannot name a folder of saved state")
@@ -148,5 +148,9 @@ class Job:
     def sinks(self) -> list[Sink]:
         return [step for step in self.steps if isinstance(step, Sink)]
 
+    @property
+    def outputs(self) -> list[Output]:
+        return [step for step in self.steps if isinstance(step, Output)]
+
     def with_settings(self, **changes: Any) -> Job:
         return replace(self, settings=replace(self.settings, **changes))

@@ -35,7 +35,13 @@ class JobRunner:
         self.state_root = state_root or f"{shared_root(spark)}/state"
 
     def run(
-        self, job: Job, mode: str = "stream", *, force: bool = False, start_at: str | None = None
+        self,
+        job: Job,
+        mode: str = "stream",
+        *,
+        force: bool = False,
+        start_at: str | None = None,
+        accept_changes: bool = False,
     ) -> Submission:
         """Create the job's database and tables unless they exist, and run its steps in order.
 
@@ -45,6 +51,7 @@ class JobRunner:
                 sources whole, without state, and returns when done.
             force: ignore the saved state, which is kept, and start at the end of the sources.
             start_at: "earliest" or "latest", to start there instead when nothing is resumed.
+            accept_changes: resume although the job's SQL differs from that which saved the state.
         """
         if mode not in MODES:
             raise ValueError(f"mode is one of {MODES}, not {mode!r}")
@@ -53,7 +60,7 @@ class JobRunner:
         state = None
         if mode != "batch":
             start_at = start_at or ("latest" if force else None)
-            state = SavedState(self.spark, self.state_root, job, force, start_at)
+            state = SavedState(self.spark, self.state_root, job, force, start_at, accept_changes)
         return Submission(self.spark, job, state, backlog_only=mode == "backlog").start()
 
     def run_all(self, jobs: Iterable[Job], mode: str = "stream", **how: Any) -> list[Submission]:
@@ -71,6 +78,15 @@ class JobRunner:
         names = ((stream.name or "").split("/") for stream in self.spark.streams.active)
         return sorted({name[1] for name in names if len(name) == 3 and name[0] == database})
 
+    def down(self, jobs: Iterable[Job]) -> list[str]:
+        """The names of those of `jobs` that lack any of their streams, for monitoring."""
+        active = {stream.name for stream in self.spark.streams.active}
+        return [
+            job.name
+            for job in jobs
+            if any(stream_name(job.database, job.name, o.name) not in active for o in job.outputs)
+        ]
+
     def stop(self, job: Job) -> None:
         """Stop the job, if it runs, with its open windows and read positions saved."""
         for stream in self._streams(job.database, job.name):
@@ -89,10 +105,10 @@ class JobRunner:
             database.drop(table.name)
 
     def rebuild(self, job: Job, mode: str = "stream", **how: Any) -> Submission:
-        """Put changed table declarations into force: stop, declare anew, and resume."""
+        """Put a changed definition into force: stop, declare the tables anew, and resume."""
         self.stop(job)
         self.drop_tables(job)
-        return self.run(job, mode, **how)
+        return self.run(job, mode, accept_changes=True, **how)
 
     def _streams(self, database: str, job: str) -> list[StreamingQuery]:
         prefix = stream_name(database, job, "")

@@ -42,9 +42,9 @@ class Scope:
 
     def create_view(self, name: str, rows: DataFrame) -> None:
         """Name a query for the rest of the job. The name must be free."""
-        if self._declaration(name):
-            raise ValueError(f"{name} is already the name of a table")
-        rows.createTempView(quoted(name))
+        if name.lower() in self._views or self._declaration(name):
+            raise ValueError(f"{name} is already the name of a table or view")
+        rows.createOrReplaceTempView(quoted(name))
         self._views.add(name.lower())
 
     def table(self, name: str) -> DataFrame:

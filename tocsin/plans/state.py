@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 
@@ -12,6 +13,10 @@ from tocsin.sources.source import START_POINTS, Position, Source
 from tocsin.storage import Folder
 
 
+class QueryChanged(RuntimeError):
+    """The saved state was built by other SQL, so its counts may mean something else."""
+
+
 class SavedState:
     """The job's newest saved state or, if `fresh`, a new one beside it. None is ever removed.
 
@@ -19,7 +24,13 @@ class SavedState:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, job: Job, fresh: bool, start_at: str | None
+        self,
+        spark: SparkSession,
+        root: str,
+        job: Job,
+        fresh: bool,
+        start_at: str | None,
+        accept_changes: bool,
     ) -> None:
         if start_at not in (None, *START_POINTS):
             raise ValueError(f"start_at is one of {START_POINTS}, not {start_at!r}")
@@ -29,11 +40,24 @@ class SavedState:
         self._spark = spark
         self._folder = Folder(spark, starts / f"start-{max(newest + fresh, 1):04d}")
         self._start_at = start_at
+        self._accept_changes = accept_changes
 
     def checkpoint(self, output: str) -> str:
         """The folder for the read positions and open windows of one of the job's outputs."""
         return self._folder / f"outputs/{output}"
 
+    def check_query(self, output: str, sql: str) -> None:
+        """Keep the output's SQL with its state, and refuse to resume under unaccepted SQL.
+
+        Spark itself notices other keys or aggregates, but not, say, another window size.
+        """
+        accepted = f"queries/{output}/{hashlib.sha256(sql.encode()).hexdigest()[:16]}.sql"
+        if self._folder.has(accepted):
+            return
+        if self._folder.has(f"outputs/{output}/state") and not self._accept_changes:
+            raise QueryChanged(f"the SQL of {output} has changed: rebuild it, or force a new start")
+        self._folder.write_text(accepted, sql)
+
     def start_of(self, source: Source) -> Position:
         """Where the source's stream began. It is saved, so that a resumed job skips no more."""
         name = f"sources/{source.name}.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,27 +27,26 @@ from tocsin.session import adopt, overridden
 from tocsin.sinks.sink import Sink
 from tocsin.sources.connectors import Files
 from tocsin.sources.source import Source
+from tocsin.streaming.defaults import stream_defaults
 from tocsin.streaming.idle import running_totals
 
-# For streams, unless the session or the job says otherwise.
-_STREAM_DEFAULTS = {
-    # State lives on disk rather than on the heap, and a batch saves only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A closed window takes no more records. By default it would for one more batch.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # A second start on the same state fails instead of displacing the first.
-    "spark.sql.streaming.stopActiveRunOnRestart": "false",
-}
-
 
 def stream_name(database: str, job: str, output: str) -> str:
     """The name under which one output of a job shows in `spark.streams`."""
     return f"{database}/{job}/{output}"
 
 
+def wait_for(streams: Sequence[StreamingQuery]) -> None:
+    """Block until all streams have ended. If one fails, stop the others and raise."""
+    try:
+        waiting = streams
+        while waiting:
+            waiting = [stream for stream in waiting if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 class Submission:
     """One run of a job: a stream if it has saved `state`, otherwise a batch."""
 
@@ -72,13 +72,8 @@ class Submission:
         return self
 
     def wait(self) -> None:
-        """Block until all streams have ended. If one fails, stop the others and raise."""
-        try:
-            waiting = self.streams
-            while waiting:
-                waiting = [stream for stream in waiting if not stream.awaitTermination(1)]
-        finally:
-            self.stop()
+        """Block until the job has ended, and raise if it failed."""
+        wait_for(self.streams)
 
     def catch_up(self) -> None:
         """Block until the streams have written the results of all that has arrived."""
@@ -141,13 +136,9 @@ class Submission:
         else:
             writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
 
-        # A batch without records can only close windows, which adds nothing to revised results.
-        defaults = _STREAM_DEFAULTS | {
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(not revising).lower()
-        }
-        chosen = self._scope.spark.conf.getAll
-        unset = {key: value for key, value in defaults.items() if key not in chosen}
-        with overridden(self._spark, unset | settings.for_session()):
+        self._state.check_query(output.name, self._sql_behind(output))
+        defaults = stream_defaults(self._scope.spark, revising)
+        with overridden(self._spark, defaults | settings.for_session()):
             stream = writer.start(
                 outputMode="update" if revising else "append",
                 queryName=stream_name(self.job.database, self.job.name, output.name),
@@ -155,6 +146,12 @@ class Submission:
             )
         self.streams.append(stream)
 
+    def _sql_behind(self, output: Output) -> str:
+        """The SQL text, as far as there is any, of the output and of the job's views."""
+        views = [step for step in self.job.steps if isinstance(step, View | RunningTotals)]
+        queries = (step.query for step in (*views, output))
+        return "\n".join(" ".join(query.split()) for query in queries if isinstance(query, str))
+
     def _stream_writer(
         self, output: Output, sink: Sink | None, rows: DataFrame
     ) -> DataStreamWriter:

@@ -37,9 +37,9 @@ class Workspace:
         self.runner.stop_all(self.database)
         self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
 
-    def files(self, name: str, **layout: Any) -> Files:
+    def files(self, name: str) -> Files:
         """An unused place for a table."""
-        return Files(f"{self.folder}/tables/{name}", **layout)
+        return Files(f"{self.folder}/tables/{name}")
 
     def own(self, job: Job) -> Job:
         """The job, moved into this workspace's database."""
@@ -50,6 +50,11 @@ class Workspace:
         self.runner.run(self.own(job), mode, **how).wait()
 
 
+def scratch_files(spark: SparkSession, name: str) -> Files:
+    """An unused place for a table that needs no database."""
+    return Files(scratch_path(spark, name))
+
+
 def backlog_result(
     spark: SparkSession, job_for: Callable[..., Job], *inputs: Connector
 ) -> DataFrame:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tocsin import Connector, EachBatch, Job, Scope, Settings, Sink, Source, Target, Workspace, logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.sqltext import literal, quoted
 from tocsin.functions.times import local_date_text
 from tocsin.plans.metrics import Metric, read_metrics
+from tocsin.session import side_by_side
 from tocsin.sources.connectors import TOPIC_COLUMNS
 from tocsin.sources.messages import inspect
 from tocsin.sources.schemas import parse_columns
@@ -24,7 +24,6 @@ from tocsin.streaming.windows import EVENT_TIME, WINDOW, tumbling
 _OVERVIEW = (
     "spec_id BIGINT, metric_id INT, group_key STRING, mdate STRING, mtime BIGINT, cnt BIGINT"
 )
-_PARALLEL_WRITES = 8
 
 _log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def metrics_job(
     def counts(scope: Scope) -> DataFrame:
         messages = reduce(DataFrame.union, (_messages(scope, topic, fields) for topic in topics))
         shares = ", ".join(_share_sql(number, m, fields) for number, m in enumerate(metrics))
-        taken = messages.selectExpr(EVENT_TIME, f"inline(array({shares}))").dropna(subset="metric")
+        taken = messages.selectExpr(EVENT_TIME, f"inline(array({shares}))").where(filled("metric"))
         return (
             tumbling(taken, F.col("window_seconds"))
             .groupBy("metric", "group", *WINDOW)
@@ -70,10 +69,7 @@ def metrics_job(
             scope.sink(sinks[number].name).write(rows)
 
         (touched,) = changed.agg(F.collect_set("metric")).first()
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            writes = [pool.submit(inheritable_thread_target(scope.spark)(write), n) for n in touched]
-        for done in writes:
-            done.result()
+        side_by_side(scope.spark, write, touched)
 
     sources = [Source(f"raw_{name}", topic, TOPIC_COLUMNS) for name, topic in topics.items()]
     steps = [*sources, *sinks, EachBatch("metrics", counts, store, reread=True)]

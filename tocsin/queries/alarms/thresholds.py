@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import HOUR, MINUTE
 from tocsin.operators.joins import join_lookup
 from tocsin.operators.series import counts_per_window
@@ -26,7 +27,7 @@ def alarm_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rules = (
         logs.read(spark, data_dir, "alarm_rules")
-        .dropna(subset=["min_count"])
+        .where(filled("min_count"))
         .withColumn("scope", F.coalesce("related_app_id", F.lit(_EVERY_APP)))
         .drop("related_app_id")
     )
@@ -45,11 +46,12 @@ def alarm_episodes(spark: SparkSession, data_dir: str, min_errors: int = 3) -> D
     """One alarm per unbroken run of minutes in which a host's service had `min_errors` or more."""
     host = ["child_app", "ip"]
     errors = logs.read(spark, data_dir, "error_history")
-    alarming = counts_per_window(errors, host, MINUTE, "errors").where(F.col("errors") >= min_errors)
     # Minutes that follow each other directly are equally far ahead of their row number.
     number = F.row_number().over(Window.partitionBy(*host).orderBy("window_start"))
     return (
-        alarming.withColumn("episode", F.col("window_start") - number.cast("long") * MINUTE)
+        counts_per_window(errors, host, MINUTE, "errors")
+        .where(F.col("errors") >= min_errors)
+        .withColumn("episode", F.col("window_start") - number.cast("long") * MINUTE)
         .groupBy(*host, "episode")
         .agg(
             F.min("window_start").alias("opened_at"),

@@ -19,11 +19,12 @@ from tocsin import (
     Settings,
     Sink,
     Target,
-    Workspace,
     backlog_result,
     logs,
 )
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import HOUR, MINUTE
+from tocsin.plans.workspace import scratch_files
 from tocsin.queries.errors import DATABASE
 from tocsin.streaming.sessions import (
     LOCAL_SESSION_MERGE,
@@ -99,7 +100,7 @@ def incidents_job(log: Connector, signals: Files, target: Files) -> Job:
 
 def error_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host's incidents. The archive is complete, so the last ones are closed too."""
-    signals = Workspace(spark).files("end_of_input")
+    signals = scratch_files(spark, "end_of_input")
     signal_end_of_input(spark, signals)
     return backlog_result(spark, incidents_job, logs.files(data_dir, "error_history"), signals)
 
@@ -108,7 +109,7 @@ def top_hosts_job(log: Connector, target: Target, places: int = 3) -> Job:
     """Keep a board of the hosts with the most errors in each hour."""
 
     def totals(scope: Scope) -> DataFrame:
-        errors = scope.table("error_history").dropna(subset=["ip"])
+        errors = scope.table("error_history").where(filled("ip"))
         counts = tumbling(errors, HOUR).groupBy("ip", *WINDOW).count()
         return counts.selectExpr("window_start AS hour_start", "ip", "count AS errors")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import day_start, local_date
 from tocsin.operators.frequent import frequent_values
 from tocsin.operators.ranking import page
@@ -48,7 +49,7 @@ def service_error_stats(spark: SparkSession, data_dir: str, min_errors: int = 5)
     """Each service's daily counts and spread of levels, for days with `min_errors` or more."""
     return (
         logs.read(spark, data_dir, "error_history")
-        .dropna(subset=["mtime"])
+        .where(filled("mtime"))
         .groupBy("child_app", local_date("mtime", logs.HOME_ZONE).alias("mdate"))
         .agg(
             F.count("*").alias("errors"),
@@ -83,7 +84,7 @@ def top_summaries_per_service(spark: SparkSession, data_dir: str, ranks: int = 5
     """Each service's most frequent summaries. Ties share a rank, and all of them are kept."""
     counts = (
         logs.read(spark, data_dir, "error_history")
-        .dropna(subset=["child_app", "summary"])
+        .where(filled("child_app", "summary"))
         .groupBy("child_app", "summary")
         .agg(F.count("*").alias("errors"))
     )
@@ -103,7 +104,7 @@ def noisiest_sources_page(
 ) -> DataFrame:
     """One page of the ranking of service, host and summary by their number of errors."""
     source = ["child_app", "ip", "summary"]
-    errors = logs.read(spark, data_dir, "error_history").dropna(subset=source)
+    errors = logs.read(spark, data_dir, "error_history").where(filled(*source))
     counts = errors.groupBy(*source).agg(F.count("*").alias("errors"))
     return page(counts, [F.desc("errors"), *source], number, size)
 
@@ -118,7 +119,7 @@ def host_set_changes(spark: SparkSession, data_dir: str, cutover: int = CUTOVER)
     """The hosts with errors on 'either' side of a cutover: on 'both', 'gone' since, or 'new'."""
     return (
         logs.read(spark, data_dir, "error_history")
-        .dropna(subset=["mtime"])
+        .where(filled("mtime"))
         .groupBy("child_app", "ip")
         .agg(
             F.when(F.max("mtime") < cutover, "gone")
@@ -139,7 +140,7 @@ def local_day_counts(
     end = day_start(F.date_add("date", 1), F.col("time_zone"))
     return (
         logs.read(spark, data_dir, "error_history")
-        .dropna(subset=["mtime"])
+        .where(filled("mtime"))
         .groupBy(*dates)
         .count()
         .unpivot("count", None, "time_zone", "date")

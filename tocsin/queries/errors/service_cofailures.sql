@@ -6,6 +6,7 @@ WITH surging AS (
 ),
 surges AS (SELECT *, count(*) OVER (PARTITION BY child_app) AS total FROM surging)
 SELECT a.child_app AS service_a, b.child_app AS service_b, count(*) AS together,
-       a.total AS surges_a, b.total AS surges_b, count(*) / (a.total + b.total - count(*)) AS overlap
+       a.total AS surges_a, b.total AS surges_b,
+       count(*) / (a.total + b.total - count(*)) AS overlap
 FROM surges a JOIN surges b ON a.slot = b.slot AND a.child_app < b.child_app
 GROUP BY a.child_app, b.child_app, a.total, b.total

@@ -22,6 +22,7 @@ from tocsin import (
     backlog_result,
     logs,
 )
+from tocsin.functions.nulls import filled
 from tocsin.functions.sketches import MANY_SKETCHES, distinct_sketch
 from tocsin.functions.times import HOUR, MINUTE, local_date_text, window_start
 from tocsin.queries.alarms.errors import ERROR_KEY
@@ -69,7 +70,7 @@ def sliding_counts_job(log: Connector, target: Target) -> Job:
     """Keep each service's errors and worst level of the last five minutes, for every minute."""
 
     def counts(scope: Scope) -> DataFrame:
-        errors = scope.table("error_history").dropna(subset=["child_app"])
+        errors = scope.table("error_history").where(filled("child_app"))
         size = 5 * MINUTE
         return (
             sliding(errors, size, every=MINUTE)
@@ -92,11 +93,11 @@ def error_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_keys_job(log: Connector, target: Target) -> Job:
-    """Keep an estimate of each service's different alarm keys per day, in a sketch of fixed size."""
+    """Keep an estimate of each service's different alarm keys per day, in a bounded sketch."""
 
     def estimates(scope: Scope) -> DataFrame:
         zone = scope.settings.time_zone
-        errors = scope.table("error_history").dropna(subset=ERROR_KEY)
+        errors = scope.table("error_history").where(filled(*ERROR_KEY))
         keys = F.hll_sketch_estimate(distinct_sketch(*ERROR_KEY))
         return (
             calendar_days(errors, zone)
@@ -127,7 +128,7 @@ def hourly_errors_table(target: Target) -> Sink:
 
 def _hourly_counts(errors: DataFrame) -> DataFrame:
     return (
-        errors.dropna(subset=["child_app", "mtime"])
+        errors.where(filled("child_app", "mtime"))
         .groupBy("child_app", window_start("mtime", HOUR).alias("hour_start"))
         .agg(F.count("detail").alias("cnt"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin import logs
 from tocsin.functions import errortext
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import WEEK, as_seconds
 from tocsin.storage import materialize
 
@@ -20,7 +21,7 @@ def summary_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     gist = F.substring(F.coalesce("message", clean), 1, _HEADLINE_CHARACTERS)
     return (
         logs.read(spark, data_dir, "error_history")
-        .dropna(subset=["summary"])
+        .where(filled("summary"))
         .groupBy("summary")
         .agg(F.count("*").alias("errors"))
         .withColumn("clean", errortext.single_spaced(F.col("summary")))
@@ -42,15 +43,17 @@ def stack_frame_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # same pass, without telling rows apart in a shuffle.
     return (
         logs.read(spark, data_dir, "error_history")
-        .where(F.col("detail").contains("at "))
-        .select(errortext.stack_frames(F.col("detail")).alias("frames"))
-        .selectExpr("size(frames) AS entries", "concat(frames, array_distinct(frames)) AS listed")
-        .selectExpr("entries", "posexplode(listed) AS (place, frame)")
+        .where(F.col("detail").contains(errortext.STACK_ENTRY_MARKER))
+        .groupBy("detail")
+        .count()
+        .select("count", errortext.stack_frames(F.col("detail")).alias("frames"))
+        .withColumn("entries", F.size("frames"))
+        .selectExpr("*", "posexplode(concat(frames, array_distinct(frames))) AS (place, frame)")
         .groupBy("frame")
         .agg(
-            F.expr("count_if(place < entries) AS occurrences"),
-            F.expr("count_if(place >= entries) AS traces"),
-            F.expr("count_if(place = 0) AS on_top"),
+            F.expr("sum(IF(place < entries, count, 0)) AS occurrences"),
+            F.expr("sum(IF(place >= entries, count, 0)) AS traces"),
+            F.expr("sum(IF(place = 0, count, 0)) AS on_top"),
             F.expr("max(IF(place < entries, place + 1, NULL)) AS max_depth"),
         )
     )

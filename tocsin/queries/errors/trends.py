@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import MINUTE, as_seconds
 from tocsin.operators.cooccurrence import shared_slots
 from tocsin.operators.sequences import runs
@@ -38,8 +39,7 @@ def error_escalations(
     errors = (
         logs.read(spark, data_dir, "error_history")
         .select("ip", "mtime", "msg_id", "level")
-        .dropna()
-        .where(F.col("level").between(1, 5))
+        .where(filled("ip", "mtime") & F.col("level").between(1, 5))
     )
     climbs = F.col("last.level") - F.col("first.level") >= min_climb
     return runs(errors, ["ip"], ["mtime", "msg_id"], continues, climbs).selectExpr(

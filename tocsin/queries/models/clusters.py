@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tocsin import logs
 from tocsin.functions import errortext
+from tocsin.functions.nulls import filled
 from tocsin.operators.graphs import follow_links
 from tocsin.operators.joins import join_skewed
 from tocsin.operators.ranking import first_per_key
@@ -35,22 +36,16 @@ def _wording_features(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _trace_features(errors: DataFrame, signatures: DataFrame) -> DataFrame:
+def _trace_features(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """The code locations and opening lines that are typical of each signature's traces."""
-    opening = errortext.single_spaced(F.substring_index("detail", "\n", 1))
+    opening = errortext.single_spaced(F.substring_index("trace", "\n", 1))
     lines = (
-        errors.where(F.col("detail").contains("at "))
-        .withColumn("frames", errortext.stack_frames(F.col("detail")))
-        .withColumn("opening", errortext.signature(opening))
-        .selectExpr(
-            "signature",
-            "posexplode(IF(size(frames) > 0, array_union(array(opening), frames), NULL))"
-            " AS (place, feature)",
-        )
+        texts.withColumn("frames", errortext.stack_frames(F.col("trace")))
+        .withColumn("lines", F.array_union(F.array(errortext.signature(opening)), "frames"))
+        .selectExpr("*", "posexplode(IF(size(frames) > 0, lines, NULL)) AS (place, feature)")
         .groupBy("signature", "feature")
-        .agg(F.count("*").alias("seen"), F.expr("count_if(place = 0) AS opened"))
+        .agg(F.sum("errors").alias("seen"), F.expr("sum(IF(place = 0, errors, 0)) AS opened"))
     )
-    lines = materialize(lines, "trace-lines")
     traces = lines.groupBy("signature").agg(F.sum("opened").alias("traces"))
     return (
         join_skewed(lines, traces.join(signatures, "signature"), ["signature"])
@@ -96,14 +91,18 @@ def cluster_errors(errors: DataFrame) -> DataFrame:
 
     A cluster's id is the first `msg_id` of its commonest signature.
     """
-    errors = errors.dropna(subset=["summary"]).select(
-        "msg_id", "detail", errortext.signature(F.col("summary")).alias("signature")
+    trace = F.when(F.col("detail").contains(errortext.STACK_ENTRY_MARKER), F.col("detail"))
+    texts = materialize(
+        errors.where(filled("summary"))
+        .groupBy(errortext.signature(F.col("summary")).alias("signature"), trace.alias("trace"))
+        .agg(F.min("msg_id").alias("id"), F.count("*").alias("errors")),
+        "error-texts",
     )
     signatures = materialize(
-        errors.groupBy("signature").agg(F.min("msg_id").alias("id"), F.count("*").alias("errors")),
+        texts.groupBy("signature").agg(F.min("id").alias("id"), F.sum("errors").alias("errors")),
         "signatures",
     )
-    features = _wording_features(signatures).union(_trace_features(errors, signatures))
+    features = _wording_features(signatures).union(_trace_features(texts, signatures))
     roots = follow_links(_closest_leaders(features, signatures.count()))
     members = signatures.join(roots, F.col("id") == F.col("node"), "left").selectExpr(
         "signature", "errors", "coalesce(root, id) AS cluster_id", "root IS NULL AS leads"

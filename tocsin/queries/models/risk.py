@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.players import has_device
 from tocsin.functions.times import DAY, HOUR, MINUTE, WEEK, as_seconds, local_hour, window_start
 from tocsin.operators.joins import join_skewed
@@ -46,7 +47,7 @@ def role_traits(creations: DataFrame, bans: DataFrame) -> DataFrame:
     roles from one address or device.
     """
     roles = materialize(
-        creations.dropna(subset=["role_id", "mtime"])
+        creations.where(filled("role_id", "mtime"))
         .transform(first_per_key, ["role_id"], ["mtime", "msg_id"])
         .select(
             *("role_id", "mtime", "device", "platform", "upf", "ip"),
@@ -59,7 +60,8 @@ def role_traits(creations: DataFrame, bans: DataFrame) -> DataFrame:
     ban_times = bans.select("role_id", as_seconds("mtime").alias("banned_at"))
     soon = (F.col("banned_at") - F.col("mtime")).between(0, HORIZON)
     banned = join_skewed(ban_times, roles.select("role_id", "mtime"), ["role_id"], "semi", soon)
-    traits = roles.join(banned.selectExpr("role_id", "true AS banned").distinct(), "role_id", "left")
+    outcomes = banned.selectExpr("role_id", "true AS banned").distinct()
+    traits = roles.join(outcomes, "role_id", "left")
     for origin, seconds in (("ip", HOUR), ("device_id", WEEK)):
         crowds = _crowds(roles, origin, seconds)
         traits = join_skewed(traits, crowds, [origin, "window_start"], "left")
@@ -87,5 +89,6 @@ def ban_risk_scores(spark: SparkSession, data_dir: str, cut: int = TRAINING_END)
     """The risk of each role made from `cut` on, learned from roles whose outcome was known then."""
     creations = logs.read(spark, data_dir, "role_creations")
     roles = materialize(role_traits(creations, logs.read(spark, data_dir, "ban_history")), "traits")
-    training, later = roles.where(F.col("mtime") < cut - HORIZON), roles.where(F.col("mtime") >= cut)
+    training = roles.where(F.col("mtime") < cut - HORIZON)
+    later = roles.where(F.col("mtime") >= cut)
     return scored(training, later).select("role_id", "banned", "risk")

@@ -1,5 +1,6 @@
 WITH errors AS (
-    SELECT *, floor(mtime / 300)::BIGINT * 300 AS window_start, max(mtime) OVER () AS final_watermark,
+    SELECT *, floor(mtime / 300)::BIGINT * 300 AS window_start,
+           max(mtime) OVER () AS final_watermark,
            max(mtime) OVER (ORDER BY delivery
                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
     FROM error_log WHERE mtime IS NOT NULL

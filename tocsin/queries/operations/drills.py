@@ -127,9 +127,9 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs = [workspace.own(job).with_settings(trigger_seconds=0) for job in (errors, bans)]
         for submission in workspace.runner.run_all(jobs):
             submission.catch_up()
-        down = {job.name for job in jobs} - set(workspace.runner.running(workspace.database))
-        if down:
-            raise RuntimeError(f"not running: {', '.join(sorted(down))}")
+        running = workspace.runner.running(workspace.database)
+        if running != sorted(job.name for job in jobs):
+            raise RuntimeError(f"a job has ended by itself; still running: {running}")
         workspace.runner.stop_all(workspace.database)
 
     def described(job: Job, count: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tocsin import Connector, Files, Insert, Job, Scope, Settings, Sink, Workspace, logs
 from tocsin.functions.times import MINUTE, local_date_text
+from tocsin.session import side_by_side
+from tocsin.storage import scratch_path
 
 _BY_DAY = ["log_date"]
 
@@ -56,10 +58,9 @@ def file_table_round_trip(
 ) -> DataFrame:
     """Daily check sums of the error archive as read back from an export in each format."""
     errors = logs.read(spark, data_dir, "error_history")
-    workspace = Workspace(spark)
 
     def check_sums(file_format: str) -> DataFrame:
-        table = export_errors(errors, workspace.files(file_format).path, file_format)
+        table = export_errors(errors, scratch_path(spark, file_format), file_format)
         characters = F.expr("coalesce(length(summary), 0) + coalesce(length(detail), 0)")
         return (
             table.read(spark)
@@ -74,4 +75,4 @@ def file_table_round_trip(
             )
         )
 
-    return reduce(DataFrame.union, map(check_sums, formats))
+    return reduce(DataFrame.union, side_by_side(spark, check_sums, formats))

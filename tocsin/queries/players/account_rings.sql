@@ -11,7 +11,8 @@ reached(origin, account) AS (
 ),
 members AS (
     SELECT upf, account_name, min(origin) AS ring_id,
-           EXISTS (FROM ban_history b WHERE b.upf = c.upf AND b.account_name = c.account_name) AS banned
+           EXISTS (FROM ban_history b
+                   WHERE b.upf = c.upf AND b.account_name = c.account_name) AS banned
     FROM creations c JOIN reached USING (account) GROUP BY upf, account_name
 )
 SELECT upf, account_name, ring_id, count(*) OVER ring AS ring_accounts, banned,

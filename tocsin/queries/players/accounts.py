@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin import Sink, Target, Workspace, logs
+from tocsin import Sink, Target, logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.players import ACCOUNT, has_account, has_device
 from tocsin.functions.sketches import distinct_sketch
 from tocsin.functions.times import DAY, WEEK, as_seconds, local_date, local_date_text
 from tocsin.operators.graphs import connected_components
 from tocsin.operators.joins import join_skewed
 from tocsin.operators.ranking import first_per_key
+from tocsin.plans.workspace import scratch_files
 from tocsin.storage import materialize
 
 
@@ -74,7 +76,7 @@ def daily_devices_table(target: Target) -> Sink:
 
 def daily_device_sketches(creations: DataFrame, zone: str) -> DataFrame:
     return (
-        creations.dropna(subset=["upf", "mtime"])
+        creations.where(filled("upf", "mtime"))
         .where(has_device())
         .groupBy("upf", local_date("mtime", zone).alias("day"))
         .agg(distinct_sketch("device_id").alias("devices"))
@@ -90,13 +92,13 @@ def weekly_devices(sketches: DataFrame) -> DataFrame:
             F.expr("max(IF(day = week_end, hll_sketch_estimate(devices), NULL)) AS devices_1d"),
             F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices_7d"),
         )
-        .dropna(subset=["devices_1d"])
+        .where(filled("devices_1d"))
     )
 
 
 def approx_weekly_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different devices created roles on each day and in its trailing week."""
-    table = daily_devices_table(Workspace(spark).files("daily_devices"))
+    table = daily_devices_table(scratch_files(spark, "daily_devices"))
     table.write(daily_device_sketches(logs.read(spark, data_dir, "role_creations"), logs.HOME_ZONE))
     return weekly_devices(table.read(spark))
 

@@ -24,6 +24,7 @@ from tocsin.operators.asof import join_as_of
 from tocsin.operators.ranking import first_per_key
 from tocsin.queries.players import DATABASE
 from tocsin.sources.replay import Cuts, TopicReplay
+from tocsin.streaming.defaults import EMPTY_BATCHES
 from tocsin.streaming.pairing import followed_within
 from tocsin.streaming.upkeep import LAST_BATCH, group_moves, incremented
 from tocsin.streaming.windows import EVENT_TIME
@@ -155,7 +156,8 @@ def quick_bans_job(
         Sink("quick_bans", target, columns),
         Insert("quick_bans", pairs),
     ]
-    return Job("quick_bans", DATABASE, steps)
+    # A pair is written as soon as it is complete, so no result waits for an empty batch.
+    return Job("quick_bans", DATABASE, steps, Settings(spark={EMPTY_BATCHES: "false"}))
 
 
 def quick_bans_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import (
     DAY,
     as_seconds,
@@ -96,7 +97,7 @@ def ban_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bans per day and shift, with the automatic share and the date by which to review them."""
     return (
         logs.read(spark, data_dir, "ban_history")
-        .dropna(subset=["mtime"])
+        .where(filled("mtime"))
         .groupBy(
             local_date("mtime", logs.HOME_ZONE).alias("day"),
             (local_hour("mtime", logs.HOME_ZONE) / _SHIFT_HOURS).cast("int").alias("shift"),
@@ -122,7 +123,7 @@ def running_daily_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     first_window = F.min("window_start").over(Window.partitionBy("day", "role_id"))
     busy_windows = (
         logs.read(spark, data_dir, "ban_history")
-        .dropna(subset=["mtime"])
+        .where(filled("mtime"))
         .groupBy(window_start("mtime", BAN_WINDOW).alias("window_start"), "role_id")
         .count()
         .withColumn("day", local_date("window_start", _DASHBOARD_ZONE))

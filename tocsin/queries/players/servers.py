@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import local_date
 from tocsin.operators.graphs import follow_links
 from tocsin.operators.joins import join_skewed
@@ -19,7 +20,7 @@ def server_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     def roles_per_day(table: str, name: str) -> DataFrame:
         return (
             logs.read(spark, data_dir, table)
-            .dropna(subset=["server_id", "role_id", "mtime"])
+            .where(filled("server_id", "role_id", "mtime"))
             .groupBy("server_id", local_date("mtime", logs.HOME_ZONE).alias("day"))
             .agg(F.count_distinct("role_id").alias(name))
         )
@@ -45,13 +46,14 @@ def merged_server_bans(spark: SparkSession, data_dir: str) -> DataFrame:
         ["server_id"],
         [F.desc("valid_from"), F.desc("change_id")],
     )
-    merges = current.selectExpr("server_id AS node", "merged_into AS target").dropna()
-    bans = logs.read(spark, data_dir, "ban_history").selectExpr("server_id", "1 AS bans").dropna()
+    merges = current.where(filled("merged_into")).select("server_id", "merged_into")
+    bans = logs.read(spark, data_dir, "ban_history").where(filled("server_id"))
     servers = materialize(
-        bans.union(current.selectExpr("server_id", "0 AS bans"))
+        bans.selectExpr("server_id", "1 AS bans")
+        .union(current.selectExpr("server_id", "0 AS bans"))
         .groupBy("server_id")
         .agg(F.sum("bans").alias("bans"))
-        .join(follow_links(merges), F.col("server_id") == F.col("node"), "left")
+        .join(follow_links(merges.toDF("node", "target")), F.expr("server_id = node"), "left")
         .selectExpr(
             "server_id",
             "IF(node IS NULL, server_id, root) AS home_server_id",

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT 'ban_messages' AS topic,
-           unnest(['headers.app_id', 'headers.log_name', 'logs.mtime', 'logs.ban_key']) AS field_path
+           unnest(['headers.app_id', 'headers.log_name', 'logs.mtime',
+                   'logs.ban_key']) AS field_path
     UNION ALL
     SELECT 'error_messages',
            unnest(['headers.app_id', 'headers.log_name', 'logs.mtime', 'logs.related_app_id',

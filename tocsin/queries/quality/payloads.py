@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin import Sink, Target, Workspace, logs
+from tocsin import Sink, Target, logs
+from tocsin.plans.workspace import scratch_files
 from tocsin.sources.audits import field_presence, malformed, member_types
 from tocsin.sources.schemas import parse_columns
 
@@ -32,7 +33,7 @@ def quarantine_table(target: Target) -> Sink:
 
 def malformed_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table, filled with every message that would stop a strict job."""
-    table = quarantine_table(Workspace(spark).files("quarantine"))
+    table = quarantine_table(scratch_files(spark, "quarantine"))
     table.write(_of_all_topics(spark, data_dir, malformed).hint("rebalance"))
     return table.read(spark)
 

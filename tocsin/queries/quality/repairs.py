@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin import Sink, Target, Workspace, logs
+from tocsin import Sink, Target, logs
 from tocsin.functions.times import local_date_text, window_start
 from tocsin.operators.lateness import seconds_late, with_watermark
+from tocsin.plans.workspace import scratch_files
 from tocsin.queries.alarms.bans import BAN_WINDOW, archived_ban_counts
 
 
@@ -39,7 +40,7 @@ def corrections_table(target: Target) -> Sink:
 
 def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of corrections, after writing those of the ban archive to it."""
-    table = corrections_table(Workspace(spark).files("ban_corrections"))
+    table = corrections_table(scratch_files(spark, "ban_corrections"))
     table.write(corrected_windows(logs.read(spark, data_dir, "ban_history"), logs.HOME_ZONE))
     return table.read(spark)
 

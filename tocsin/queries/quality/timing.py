@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin import logs
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import (
     DAY,
     HOUR,
@@ -112,7 +113,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.unix_millis("received_at") - as_seconds("mtime") * 1000
     return (
         logs.read(spark, data_dir, "error_history")
-        .dropna(subset=["mtime"])
+        .where(filled("mtime"))
         .groupBy("child_app")
         .agg(
             F.count("*").alias("row_count"),

@@ -10,5 +10,6 @@ SELECT window_seconds, delay_seconds, count(mtime) AS late_records,
        count(DISTINCT floor(mtime / window_seconds)) AS windows_hit,
        count(mtime) / greatest((SELECT count(*) FROM records), 1) AS late_share
 FROM choices
-LEFT JOIN records ON (floor(mtime / window_seconds) + 1) * window_seconds <= high_mark - delay_seconds
+LEFT JOIN records
+  ON (floor(mtime / window_seconds) + 1) * window_seconds <= high_mark - delay_seconds
 GROUP BY window_seconds, delay_seconds

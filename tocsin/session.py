@@ -1,26 +1,26 @@
-"""Keeping one job's settings and view names apart from everybody else's."""
+"""Sharing a Spark application between jobs, each with its own settings and view names."""
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _OVERRIDE_LOCK = threading.RLock()
+_ACTIONS_AT_ONCE = 8
 
 
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session with the catalog and settings of `spark`, plus `settings`, and its own views."""
-    child = spark.newSession()
-    present = child.conf.getAll
+    """A copy of `spark`, with its views and functions, plus `settings`. Changes stay in it."""
     with _OVERRIDE_LOCK:
-        wanted = {**spark.conf.getAll, **settings}
-    for key, value in wanted.items():
-        if present.get(key) != value:
-            child.conf.set(key, value)
+        child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        child.conf.set(key, value)
     return child
 
 
@@ -49,3 +49,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Do `work`, which runs Spark actions, for several items at once, in the caller's job group."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tocsin.functions.nulls import filled
 from tocsin.functions.sqltext import literal, quoted
 from tocsin.sinks.keyed import DELETED, KeyedFiles, PrimaryKey
 from tocsin.sinks.relational import KeyedDatabaseTable
@@ -70,13 +71,13 @@ class Sink:
         """`rows` as the table takes them: renamed, converted and checked for nulls."""
         bound = self._bound(rows)
         if self.on_null == "drop":
-            return bound.where(~self._has_null())
+            return bound.where(filled(*self.required))
         complaint = F.concat(F.lit(f"{self.name} requires a value in "), self._null_columns())
-        return bound.where(F.when(self._has_null(), F.raise_error(complaint)).otherwise(True))
+        return bound.where(F.when(filled(*self.required), True).otherwise(F.raise_error(complaint)))
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The rows that the table refuses, each with the list of its `null_columns`."""
-        refused = self._bound(rows).where(self._has_null())
+        refused = self._bound(rows).where(~filled(*self.required))
         return refused.withColumn("null_columns", self._null_columns())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -97,9 +98,6 @@ class Sink:
             *(f"CAST({quoted(c.name)} AS {type_sql(c.dataType)}) {quoted(c.name)}" for c in schema)
         )
 
-    def _has_null(self) -> Column:
-        return F.expr(" OR ".join(["false", *(f"{quoted(n)} IS NULL" for n in self.required)]))
-
     def _null_columns(self) -> Column:
         names = (F.expr(f"IF({quoted(n)} IS NULL, {literal(n)}, NULL)") for n in self.required)
         return F.concat_ws(",", *names)

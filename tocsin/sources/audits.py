@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 from tocsin.functions.sqltext import literal, quoted
-from tocsin.sources.messages import field_paths, inspect, path_sql, presence_sql
-
-# A JSON string, with what follows its opening quote as the group.
-_STRING = r'"((?:[^"\\]++|\\.)*+")'
-_STRING_MARK = "$"
+from tocsin.sources.messages import absent_sql, field_paths, inspect, nulls_sql, path_sql
 
 
 def malformed(topic: DataFrame, schema: StructType) -> DataFrame:
@@ -23,20 +19,20 @@ def malformed(topic: DataFrame, schema: StructType) -> DataFrame:
 def field_presence(topic: DataFrame, schema: StructType) -> DataFrame:
     """Per declared field, in how many well-formed messages it is absent, null or filled."""
     fields = [
-        (literal(".".join(path)), path_sql("present", path), path_sql("message", path))
+        (literal(".".join(path)), absent_sql(path), path_sql("message", path))
         for path in field_paths(schema)
     ]
     tallies = ", ".join(
         f"""struct({name} AS field_path,
-                   count(*) - count({present}) AS absent_count,
-                   count({present}) - count({filled}) AS null_count,
-                   count({filled}) AS filled_count)"""
-        for name, present, filled in fields
+                   count_if({absent}) AS absent_count,
+                   count(*) - count_if({absent}) - count({value}) AS null_count,
+                   count({value}) AS filled_count)"""
+        for name, absent, value in fields
     )
     return (
         inspect(topic, schema)
         .where("fault IS NULL")
-        .selectExpr("message", f"inline(array(struct({presence_sql(schema)} AS present)))")
+        .selectExpr("message", f"inline(array(struct({nulls_sql(schema)} AS nulls)))")
         .agg(F.expr(f"array({tallies}) AS tallies"))
         .select(F.inline("tallies"))
     )
@@ -45,29 +41,33 @@ def field_presence(topic: DataFrame, schema: StructType) -> DataFrame:
 def member_types(topic: DataFrame, part: str) -> DataFrame:
     """Per `field_name` and `json_type` in the object `part`, its `messages` and `first_msg_id`.
 
-    Read as text, 2 and "2" look the same. So every string of the payload, names included, first
-    gets a mark after its opening quote, and a value's first character then tells its type.
+    Read as text, 2 and "2" look the same. So a space is first put after every quote. The JSON
+    stays valid, each name and string now begins with a space, and a value's first character
+    tells its type. Messages of the same shape are counted together before they are taken apart.
     """
-    marked = F.regexp_replace("payload", _STRING, f'"\\{_STRING_MARK}$1')
-    schema = StructType().add(_STRING_MARK + part, MapType(StringType(), StringType()))
-    members = (
-        inspect(topic.withColumn("payload", marked), schema)
+    spaced = topic.withColumn("payload", F.replace("payload", F.lit('"'), F.lit('" ')))
+    schema = StructType().add(f" {part}", MapType(StringType(), StringType()))
+    members = f"message.{quoted(schema.names[0])}"
+    shapes = (
+        inspect(spaced, schema)
         .where("fault IS NULL")
-        .select("msg_id", F.col(f"message.{quoted(_STRING_MARK + part)}").alias("members"))
-        .withColumn("names", F.map_keys("members"))
-        .withColumn("repeats", F.expr("size(names) > size(array_distinct(names))"))
-        .selectExpr("msg_id", "names", "repeats", "posexplode(members) AS (place, name, value)")
-        # Of a member that comes twice, the last counts, as it does when messages are decoded.
-        .where("NOT repeats OR NOT array_contains(slice(names, place + 2, size(names)), name)")
+        .groupBy(
+            F.expr(f"map_keys({members}) AS names"),
+            F.expr(f"transform(map_values({members}), value -> ascii(value)) AS initials"),
+        )
+        .agg(F.count("*").alias("messages"), F.min("msg_id").alias("first_msg_id"))
     )
-    json_type = f"""
-        CASE coalesce(left(value, 1), 'n')
-            WHEN '{_STRING_MARK}' THEN 'string' WHEN 'n' THEN 'null'
+    field_name = F.replace(F.substr("name", F.lit(2)), F.lit('" '), F.lit('"'))
+    json_type = F.expr("""
+        CASE coalesce(chr(initials[place]), 'n')
+            WHEN ' ' THEN 'string' WHEN 'n' THEN 'null'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-            WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number'
-        END AS json_type"""
+            WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number'
+        END""")
     return (
-        members.groupBy("name", F.expr(json_type))
-        .agg(F.count("*").alias("messages"), F.min("msg_id").alias("first_msg_id"))
-        .selectExpr("substr(name, 2) AS field_name", "json_type", "messages", "first_msg_id")
+        shapes.selectExpr("*", "posexplode(names) AS (place, name)")
+        # Of a member that comes twice, the last counts, as it does when messages are decoded.
+        .where("NOT array_contains(slice(names, place + 2, size(names)), name)")
+        .groupBy(field_name.alias("field_name"), json_type.alias("json_type"))
+        .agg(F.sum("messages").alias("messages"), F.min("first_msg_id").alias("first_msg_id"))
     )

@@ -33,6 +33,7 @@ _LOSSLESS = {
         **_MICROSECONDS,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
@@ -100,9 +101,8 @@ class Files:
         if self.partition_by:
             # Few files per folder, while adaptive execution still splits a large folder's rows.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.save(
-            self.path, self.format, "append", list(self.partition_by), **self._options()
-        )
+        writer = rows.write.options(**self._options())
+        writer.save(self.path, self.format, "append", list(self.partition_by))
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer whose commit log shows each row once, however often a batch is retried."""

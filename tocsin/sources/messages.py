@@ -57,8 +57,8 @@ def decode_sql(topic: str, schema: StructType, policy: Json) -> str:
     )
     record = f"struct({members})"
     if policy.fail_on_missing_field:
-        absent = " OR ".join(f"{path_sql('present', p)} IS NULL" for p in field_paths(schema))
-        incomplete = f"exists(array({presence_sql(schema)}), present -> {absent})"
+        absent = " OR ".join(absent_sql(path) for path in field_paths(schema))
+        incomplete = f"exists(array({nulls_sql(schema)}), nulls -> {absent})"
         record = _fail_if(incomplete, "'lacks a declared field'", record)
     if policy.on_malformed == "fail":
         record = _fail_if("fault IS NOT NULL", "'is malformed: ' || fault", record)
@@ -82,14 +82,20 @@ def path_sql(record: str, path: tuple[str, ...]) -> str:
     return ".".join([record, *map(quoted, path)])
 
 
-def presence_sql(schema: StructType) -> str:
-    """SQL for a copy of the message in which a field is null only if it is absent.
+def nulls_sql(schema: StructType) -> str:
+    """SQL for a second reading of the payload, in which explicit nulls have a value.
 
-    The parser reads an explicit null like an absent member, so nulls first become `{}`. Where
-    that happens inside a text, it changes nothing about which members exist.
+    The parser reads a null like an absent member, so nulls first become `{}`. Where that happens
+    inside a text, it changes nothing about which members exist.
     """
     without_nulls = "regexp_replace(payload, " + literal(r":\s*null") + ", ':{}')"
-    return f"from_json({without_nulls}, {literal(_outline_sql(schema))})"
+    reading = f"from_json({without_nulls}, {literal(_outline_sql(schema))})"
+    return f"CASE WHEN contains(payload, 'null') THEN {reading} END"
+
+
+def absent_sql(path: tuple[str, ...]) -> str:
+    """SQL for whether a field is absent, given the `message` and `nulls_sql` as `nulls`."""
+    return f"({path_sql('message', path)} IS NULL AND {path_sql('nulls', path)} IS NULL)"
 
 
 def _outline_sql(kind: DataType) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import window_start
 from tocsin.streaming.windows import EVENT_TIME, watched
 
@@ -20,14 +21,14 @@ def followed_within(
     arrive first, and a row is released once the watermark puts every partner out of reach.
 
     Time slots are part of the join key. That spreads a busy key over many tasks, and a row only
-    meets the rows of its key that are near it in time.
+    meets the rows of its key that are near it in time. A later row is kept in two slots.
     """
     slot = seconds + 1
 
     def side(rows: DataFrame, name: str, slots: int) -> DataFrame:
         at = F.unix_seconds(time)
-        reached = F.array(*(window_start(at, slot) + step * slot for step in range(slots)))
-        return rows.dropna(subset=[*keys, time]).select(
+        reached = F.array(*(window_start(at, slot) - step * slot for step in range(slots)))
+        return rows.where(filled(*keys, time)).select(
             *(column for column in rows.columns if column != time),
             at.alias(f"_{name}_seconds"),
             watched(rows, time, at, f"_{name}_time"),
@@ -35,8 +36,8 @@ def followed_within(
         )
 
     renamed = {key: f"_later_{key}" for key in (*keys, "_slot")}
-    left = side(earlier, "earlier", slots=2)
-    right = side(later, "later", slots=1).withColumnsRenamed(renamed)
+    left = side(earlier, "earlier", slots=1)
+    right = side(later, "later", slots=2).withColumnsRenamed(renamed)
     gap = "_later_seconds - _earlier_seconds"
     conditions = [
         *(f"{key} = {other}" for key, other in renamed.items()),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
 from tocsin.functions.times import as_seconds
 from tocsin.sources.connectors import Files
 from tocsin.sources.source import Source
@@ -45,7 +46,7 @@ def sessions(
     row's time plus the gap). A stream, which must not have a watermark yet, gives each session
     once, when event time has passed its end or the `end_of_input` source `ending` signals.
     """
-    timed = events.dropna(subset=[*keys, time]).withColumn(
+    timed = events.where(filled(*keys, time)).withColumn(
         "_time", F.timestamp_seconds(as_seconds(time) + _SHIFT)
     )
     if ending is not None and events.isStreaming:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.nulls import filled
 from tocsin.operators.ranking import top_per_key
 
 # A table that receives increments has this text column, for the last batch added to each row.
@@ -48,7 +49,7 @@ def group_moves(
         F.col("_was").isNull() | (F.struct(*version) > F.col("_was"))
     )
     steps = moved.selectExpr(f"stack(2, {group}, 1, _left, -1) AS ({group}, change)")
-    return steps.dropna().groupBy(group).agg(F.sum("change").alias("change"))
+    return steps.where(filled(group)).groupBy(group).agg(F.sum("change").alias("change"))
 
 
 def updated_leaders(
