@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -55,3 +56,10 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
 def feed(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory):
     """Makes folders that a test delivers rows to, given their columns."""
     return lambda columns: Feed(tmp_path_factory.mktemp("feed"), columns)
+
+
+@pytest.fixture
+def database_url(spark: SparkSession) -> str:
+    """A new Derby database in this process's memory, with its log file turned off."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from pathlib import Path
 from random import Random
 
@@ -25,12 +24,6 @@ def files(tmp_path):
     return Files(str(tmp_path / "table"))
 
 
-@pytest.fixture
-def database_url(spark):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["files", "database"])
 def target(request, files, database_url):
     return files if request.param == "files" else Jdbc(database_url, "results")

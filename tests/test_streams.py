@@ -64,7 +64,7 @@ def fail_after_applying(workspace, job):
         output.apply(*batch)
         raise RuntimeError("made-up failure")
 
-    failing = EachBatch(output.name, output.query, apply, output.reread)
+    failing = EachBatch(output.name, output.query, apply)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         workspace.run(replace(job, steps=[*declarations, failing]))
 

@@ -14,7 +14,7 @@ from tocsin.sources.schemas import type_sql
 # With at most this many chunks, the sample, the cuts and anything kept per chunk stay small.
 MAX_CHUNKS = 50_000
 ROWS_PER_CHUNK = 2_000_000
-_CHUNKS_PER_TASK = 4
+_CHUNKS_PER_TASK = 16
 _SAMPLES_PER_CHUNK = 16
 
 

@@ -77,7 +77,7 @@ def join_skewed(
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
-    """An inner or left join that keeps one copy of the keys: that of `left`."""
+    """An inner, left or semi join that keeps one copy of the keys: that of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
     match = F.expr(" AND ".join(f"{quoted(a)} = {quoted(b)}" for a, b in renamed.items()))
     if condition is not None:

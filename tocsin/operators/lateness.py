@@ -19,6 +19,17 @@ def with_watermark(records: DataFrame, arrival: str, time: str) -> DataFrame:
     return marked.withColumn("watermark", F.col("watermark").cast("long"))
 
 
+def with_pacemaker(records: DataFrame, arrival: str, time: str, sender: str) -> DataFrame:
+    """Like `with_watermark`, and with the `pacemaker`: the `sender` that first reached it."""
+    claim = F.struct(time, F.bitwise_not(arrival).alias("earliness"), sender)
+    claims = records.where(filled(time)).withColumn("_claim", claim)
+    return scan(claims, [], [arrival], lead=max_before("_claim")).select(
+        *records.columns,
+        F.col("lead")[time].cast("long").alias("watermark"),
+        F.col("lead")[sender].alias("pacemaker"),
+    )
+
+
 def seconds_late(time: str, window_seconds: Column | int) -> Column:
     """How long the record's window had been closed: negative if open, null for the first."""
     return F.col("watermark") - (window_start(time, window_seconds) + window_seconds)

@@ -8,6 +8,7 @@ by name. Other tables need a connection or a file listing at run time; `Scope` r
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,8 @@ from tocsin.sources.source import Source
 _DECLARATION = "tocsin declaration: "
 _STORED_SUFFIX = "__stored"
 
+_log = logging.getLogger(__name__)
+
 
 class Database:
     """The declared tables of one database."""
@@ -43,8 +46,10 @@ class Database:
         """Declare `table` and return the declaration in force: an existing one wins."""
         existing = self.declaration(table.name)
         if existing:
+            if _comment(existing) != _comment(table):
+                _log.warning("%s.%s keeps its earlier declaration", self.name, table.name)
             return existing
-        comment = literal(_DECLARATION + json.dumps(table_document(table)))
+        comment = literal(_comment(table))
         create = f"CREATE VIEW {self._qualified(table.name)} COMMENT {comment} AS"
         if not _is_file_source(table):
             self.spark.sql(f"{create} {_description_sql(table)}")
@@ -92,6 +97,10 @@ class Database:
         return f"{quoted(self.name)}.{quoted(name)}"
 
 
+def _comment(table: Table) -> str:
+    return _DECLARATION + json.dumps(table_document(table))
+
+
 def _is_file_source(table: Table) -> bool:
     """Partitioned folders are left out: the catalog would not notice new partitions."""
     return (

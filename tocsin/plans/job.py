@@ -98,14 +98,12 @@ class EachBatch:
     """Call `apply(rows, scope, batch)` with each batch of a query's changed rows.
 
     `batch` is a text that names the batch. After a failure the last batch comes again, under
-    the same name, and must then change nothing. Set `reread` if `apply` uses the rows more than
-    once; they are then cached instead of computed again.
+    the same name, and must then change nothing.
     """
 
     name: str
     query: Query
     apply: Callable[[DataFrame, Scope, str], None]
-    reread: bool = False
 
 
 @dataclass(frozen=True)

@@ -117,14 +117,8 @@ class Submission:
                 self._scope.sink(output.into).write(rows)
             case Show():
                 rows.show(output.rows, truncate=False)
-            case EachBatch(reread=False):
-                output.apply(rows, self._scope, batch)
             case EachBatch():
-                rows.persist()
-                try:
-                    output.apply(rows, self._scope, batch)
-                finally:
-                    rows.unpersist()
+                output.apply(rows, self._scope, batch)
 
     def _start_stream(self, output: Output, rows: DataFrame) -> None:
         settings = self.job.settings
@@ -137,12 +131,13 @@ class Submission:
             writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
 
         self._state.check_query(output.name, self._sql_behind(output))
-        defaults = stream_defaults(self._scope.spark, revising)
+        checkpoint = self._state.checkpoint(output.name)
+        defaults = stream_defaults(self._scope.spark, checkpoint, revising)
         with overridden(self._spark, defaults | settings.for_session()):
             stream = writer.start(
                 outputMode="update" if revising else "append",
                 queryName=stream_name(self.job.database, self.job.name, output.name),
-                checkpointLocation=self._state.checkpoint(output.name),
+                checkpointLocation=checkpoint,
             )
         self.streams.append(stream)
 

@@ -19,6 +19,7 @@ from tocsin.session import side_by_side
 from tocsin.sources.connectors import TOPIC_COLUMNS
 from tocsin.sources.messages import inspect
 from tocsin.sources.schemas import parse_columns
+from tocsin.storage import cached
 from tocsin.streaming.windows import EVENT_TIME, WINDOW, tumbling
 
 _OVERVIEW = (
@@ -68,11 +69,12 @@ def metrics_job(
             rows = rows.selectExpr(*keys, "date", "window_start", "count")
             scope.sink(sinks[number].name).write(rows)
 
-        (touched,) = changed.agg(F.collect_set("metric")).first()
-        side_by_side(scope.spark, write, touched)
+        with cached(changed):
+            (touched,) = changed.agg(F.collect_set("metric")).first()
+            side_by_side(scope.spark, write, touched)
 
     sources = [Source(f"raw_{name}", topic, TOPIC_COLUMNS) for name, topic in topics.items()]
-    steps = [*sources, *sinks, EachBatch("metrics", counts, store, reread=True)]
+    steps = [*sources, *sinks, EachBatch("metrics", counts, store)]
     # Members of a message may differ in nothing but case.
     settings = Settings(logs.HOME_ZONE, spark={"spark.sql.caseSensitive": "true"})
     return Job("metric_specs", "metrics", steps, settings)

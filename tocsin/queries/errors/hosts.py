@@ -26,6 +26,7 @@ from tocsin.functions.nulls import filled
 from tocsin.functions.times import HOUR, MINUTE
 from tocsin.plans.workspace import scratch_files
 from tocsin.queries.errors import DATABASE
+from tocsin.storage import cached
 from tocsin.streaming.sessions import (
     LOCAL_SESSION_MERGE,
     end_of_input,
@@ -115,13 +116,15 @@ def top_hosts_job(log: Connector, target: Target, places: int = 3) -> Job:
 
     def revise(changed: DataFrame, scope: Scope, _: str) -> None:
         board = scope.sink("top_hosts")
-        board.write(updated_leaders(board.read(), changed, "hour_start", "ip", "errors", places))
+        with cached(changed):
+            leaders = updated_leaders(board.read(), changed, "hour_start", "ip", "errors", places)
+            board.write(leaders)
 
     columns = "hour_start BIGINT, place INT, ip STRING, errors BIGINT"
     steps = [
         logs.archive("error_history", log),
         Sink("top_hosts", target, columns, key=["hour_start", "place"]),
-        EachBatch("top_hosts", totals, revise, reread=True),
+        EachBatch("top_hosts", totals, revise),
     ]
     return Job("top_hosts", DATABASE, steps, Settings(trigger_seconds=MINUTE))
 

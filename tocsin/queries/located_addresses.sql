@@ -1,8 +1,7 @@
 -- Every address of the logs that lies in a range, with its location.
 WITH addresses AS (
     SELECT ip, TRY_CAST(string_split(ip, '.') AS BIGINT[]) AS parts
-    FROM (SELECT ip FROM ban_history UNION SELECT ip FROM error_history
-          UNION SELECT ip FROM ban_log)
+    FROM (SELECT ip FROM archived_records UNION SELECT ip FROM ban_log)
     WHERE regexp_full_match(ip, '[0-9]{1,3}(\.[0-9]{1,3}){3}')
 )
 SELECT ip, concat(country, ',', region, ',', city) AS location

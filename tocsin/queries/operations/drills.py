@@ -130,6 +130,8 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         running = workspace.runner.running(workspace.database)
         if running != sorted(job.name for job in jobs):
             raise RuntimeError(f"a job has ended by itself; still running: {running}")
+        if workspace.runner.run_all(jobs):
+            raise RuntimeError("a second start of a running job was not refused")
         workspace.runner.stop_all(workspace.database)
 
     def described(job: Job, count: str) -> DataFrame:

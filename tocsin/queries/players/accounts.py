@@ -109,10 +109,18 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     An account is known by its first `msg_id`. Each is linked only to the first account of each
     of its devices, so a device with n accounts gives n links and not n squared.
     """
-    creations = logs.read(spark, data_dir, "role_creations").where(has_account())
-    accounts = materialize(creations.groupBy(*ACCOUNT).agg(F.min("msg_id").alias("node")), "nodes")
-    devices = creations.where(has_device()).select(*ACCOUNT, "device_id").distinct()
-    uses = join_skewed(devices, accounts, ACCOUNT).selectExpr("device_id", "node AS a")
+    pairs = materialize(
+        logs.read(spark, data_dir, "role_creations")
+        .where(has_account())
+        .groupBy(*ACCOUNT, F.when(has_device(), F.col("device_id")).alias("device_id"))
+        .agg(F.min("msg_id").alias("node")),
+        "account-devices",
+    )
+    accounts = materialize(pairs.groupBy(*ACCOUNT).agg(F.min("node").alias("node")), "accounts")
+    devices = pairs.where(filled("device_id")).drop("node")
+    uses = materialize(
+        join_skewed(devices, accounts, ACCOUNT).selectExpr("device_id", "node AS a"), "device-uses"
+    )
     first_users = uses.groupBy("device_id").agg(F.min("a").alias("b"))
     links = join_skewed(uses, first_users, ["device_id"]).select("a", "b")
 

@@ -24,6 +24,7 @@ from tocsin.operators.asof import join_as_of
 from tocsin.operators.ranking import first_per_key
 from tocsin.queries.players import DATABASE
 from tocsin.sources.replay import Cuts, TopicReplay
+from tocsin.storage import cached
 from tocsin.streaming.defaults import EMPTY_BATCHES
 from tocsin.streaming.pairing import followed_within
 from tocsin.streaming.upkeep import LAST_BATCH, group_moves, incremented
@@ -69,11 +70,12 @@ def headcount_job(log: Connector, roles: Target, target: Files) -> Job:
 
     def move(bans: DataFrame, scope: Scope, batch: str) -> None:
         reasons, headcount = scope.sink("role_reasons"), scope.sink("reason_headcount")
-        newest = first_per_key(bans, ["role_id"], [F.desc(name) for name in _RECENCY])
-        moves = group_moves(reasons.read(), newest, "role_id", "category", _RECENCY)
-        changes = moves.toDF("category", "banned_roles")
-        headcount.write(incremented(headcount.read(), changes, ["category"], "banned_roles", batch))
-        reasons.write(newest)
+        with cached(first_per_key(bans, ["role_id"], [*map(F.desc, _RECENCY)])) as newest:
+            moves = group_moves(reasons.read(), newest, "role_id", "category", _RECENCY)
+            changes = moves.toDF("category", "banned_roles")
+            counts = incremented(headcount.read(), changes, ["category"], "banned_roles", batch)
+            headcount.write(counts)
+            reasons.write(newest)
 
     reasoned_bans = """
         SELECT role_id, category, mtime, msg_id FROM ban_history
@@ -94,7 +96,7 @@ def headcount_job(log: Connector, roles: Target, target: Files) -> Job:
             key=["category"],
             remove_when="banned_roles <= 0",
         ),
-        EachBatch("reason_headcount", reasoned_bans, move, reread=True),
+        EachBatch("reason_headcount", reasoned_bans, move),
     ]
     return Job("reason_headcount", DATABASE, steps, Settings(trigger_seconds=MINUTE))
 

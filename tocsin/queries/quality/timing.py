@@ -20,7 +20,7 @@ from tocsin.functions.times import (
     parse_date,
     window_start,
 )
-from tocsin.operators.lateness import seconds_late, with_watermark
+from tocsin.operators.lateness import seconds_late, with_pacemaker, with_watermark
 
 # The whole years that 32-bit epoch seconds can hold from the epoch on.
 _PLAUSIBLE_YEARS = (1970, 2037)
@@ -108,6 +108,25 @@ def watermark_delay_costs(
     )
 
 
+def watermark_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts whose event times closed the minutes that other errors then missed.
+
+    With no allowed delay, one clock that runs ahead makes everybody's records late. This names
+    the hosts to repair, each with the records that it cost and how far ahead of them it was.
+    """
+    errors = logs.read(spark, data_dir, "error_history").select("msg_id", "mtime", "ip")
+    return (
+        with_pacemaker(errors, arrival="msg_id", time="mtime", sender="ip")
+        .where(seconds_late("mtime", MINUTE) >= 0)
+        .groupBy(F.col("pacemaker").alias("ip"))
+        .agg(
+            F.count("*").alias("records_lost"),
+            F.max(F.col("watermark") - F.col("mtime")).alias("max_lead_seconds"),
+            F.max("watermark").alias("last_watermark"),
+        )
+    )
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of each service's delivery delay, from sketches of bounded size."""
     delay = F.unix_millis("received_at") - as_seconds("mtime") * 1000

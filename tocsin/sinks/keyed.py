@@ -72,7 +72,6 @@ class KeyedFiles:
         self._folder = Folder(spark, path)
         self._columns = f"{columns_sql(schema)}, {DELETED} BOOLEAN, {_WRITE} BIGINT"
         self._key = key
-        self._written: set[_Span] = set()
         self._replaced_at: dict[_Span, float] = {}
 
     def read(self) -> DataFrame:
@@ -85,7 +84,8 @@ class KeyedFiles:
         spans = self._spans()
         number = max((span.last for span in spans), default=0) + 1
         span = _Span(number, number)
-        self._write(span, self._key.winners(rows).withColumn(_WRITE, F.lit(number).cast("long")))
+        numbered = self._key.winners(rows).withColumn(_WRITE, F.lit(number).cast("long"))
+        self._folder.write_table(span.name, numbered)
         current = self._current([*spans, span])
         if len(current) > MAX_OPEN_FOLDERS:
             self._merge(self._small_tail(current))
@@ -99,7 +99,7 @@ class KeyedFiles:
         current: list[_Span] = []
         for span in sorted(spans, key=lambda span: (-span.last, span.first)):
             replaced = current and span.last >= current[-1].first
-            if not replaced and self._folder.has(f"{span.name}/_SUCCESS"):
+            if not replaced and self._folder.has_table(span.name):
                 current.append(span)
         return current
 
@@ -108,11 +108,6 @@ class KeyedFiles:
         rows = self._spark.read.schema(self._columns).parquet(*paths)
         return self._key.winners(rows, F.desc(_WRITE)) if len(spans) > 1 else rows
 
-    def _write(self, span: _Span, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder / span.name, mode="errorifexists")
-        self._written.add(span)
-
     def _small_tail(self, current: Sequence[_Span]) -> Sequence[_Span]:
         """The newest folders, up to the first that outweighs them and is not worth rewriting."""
         sizes = [self._folder.bytes_in(span.name) for span in current]
@@ -122,12 +117,10 @@ class KeyedFiles:
         return current[:count]
 
     def _merge(self, spans: Sequence[_Span]) -> None:
-        self._write(_Span(spans[-1].first, spans[0].last), self._outcome(spans))
-        # Only folders that this very object wrote are ever removed.
+        self._folder.write_table(_Span(spans[-1].first, spans[0].last).name, self._outcome(spans))
         now = time.monotonic()
-        self._replaced_at.update(dict.fromkeys(self._written.intersection(spans), now))
-        self._written.difference_update(spans)
+        self._replaced_at.update(dict.fromkeys(spans, now))
         for span, since in list(self._replaced_at.items()):
             if now - since >= READER_GRACE_SECONDS:
-                self._folder.remove(span.name)
+                self._folder.discard_table(span.name)
                 del self._replaced_at[span]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors while it is used several times. What they lose is redone."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
@@ -52,6 +63,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -59,6 +71,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self / name)
 
+    @property
+    def is_local(self) -> bool:
+        return self._files.getScheme() == "file"
+
     def names(self) -> list[str]:
         """The folder's entries in order; none if it does not exist."""
         if not self._files.exists(self._root):
@@ -78,9 +94,21 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
-    def remove(self, name: str) -> None:
-        """Remove an entry. Only for entries that the caller itself wrote in this run."""
-        self._files.delete(self._child(name), True)
+    def write_table(self, name: str, rows: DataFrame) -> None:
+        """Write a new Parquet folder."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self / name, mode="errorifexists")
+        self._own.add(name)
+
+    def has_table(self, name: str) -> bool:
+        """Whether `write_table` got to the end of that folder."""
+        return self.has(f"{name}/_SUCCESS")
+
+    def discard_table(self, name: str) -> None:
+        """Remove a folder if this very object wrote it. Any other is left alone."""
+        if name in self._own:
+            self._files.delete(self._child(name), True)
+            self._own.remove(name)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tocsin.storage import is_single_machine
+from tocsin.storage import Folder, is_single_machine
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -26,12 +26,20 @@ _WHEN_REVISING = {
     # lags a batch behind, for the sake of chained operators that append.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
+_ON_LOCAL_DISK = {
+    # On a local disk, the default manager starts a process or two for every file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
-def stream_defaults(spark: SparkSession, revising: bool) -> dict[str, str]:
+def stream_defaults(spark: SparkSession, checkpoint: str, revising: bool) -> dict[str, str]:
     """The defaults that `spark` does not set itself, for a stream that revises rows or appends."""
     defaults = {**_DEFAULTS, **(_WHEN_REVISING if revising else {})}
     if is_single_machine(spark):
         # Spark never merges state partitions, and its default of 200 is meant for a cluster.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= _ON_LOCAL_DISK if Folder(spark, checkpoint).is_local else {}
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

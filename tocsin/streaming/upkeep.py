@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.nulls import filled
+from tocsin.operators.joins import join_lookup
 from tocsin.operators.ranking import top_per_key
 
 # A table that receives increments has this text column, for the last batch added to each row.
@@ -43,8 +44,10 @@ def group_moves(
     """The `change` in each `group`'s size when members' `arrivals` meet their `stored` rows.
 
     Both have one row per member, and a member is in the group of its row of greatest `version`.
+    A small batch is looked up in the stored rows without shuffling them.
     """
-    before = stored.select(member, F.struct(*version).alias("_was"), F.col(group).alias("_left"))
+    known = join_lookup(stored, arrivals.select(member), [member], "semi")
+    before = known.select(member, F.struct(*version).alias("_was"), F.col(group).alias("_left"))
     moved = arrivals.join(before, member, "left").where(
         F.col("_was").isNull() | (F.struct(*version) > F.col("_was"))
     )
