@@ -36,6 +36,7 @@ def rows(spark):
 
 def test_the_later_write_wins_and_repeating_it_changes_nothing(spark, target, rows):
     sink = Sink("t", target, COLUMNS, key=["name"])
+    assert_rows(sink.read(spark), [])
     sink.write(rows(("a", 5, "first"), ("b", 1, "stays")))
     for _ in range(2):
         sink.write(rows(("a", 1, None), ("c", None, "new")))
@@ -78,6 +79,15 @@ def test_a_database_table_is_read_in_parallel_with_filters_pushed(spark, databas
     assert "GreaterThan(version,90)" in plan_of(stored.where("version > 90"))
 
 
+@pytest.mark.parametrize("digest", [None, "digest"])
+def test_a_keyed_database_table_splits_its_reads_by_itself(spark, database_url, rows, digest):
+    sink = Sink("t", Jdbc(database_url, "results", key_digest=digest), COLUMNS, key=["version"])
+    written = [("", n, None) for n in range(-50, 50)]
+    sink.write(rows(*written))
+    assert_rows(sink.read(spark), written)
+    assert sink.read(spark).selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 @pytest.mark.parametrize("url", ["jdbc:postgresql:alarms", "jdbc:h2:alarms"])
 def test_upsert_statements_do_what_they_should_in_duckdb(url):
     key = PrimaryKey(["k"], ["v"])

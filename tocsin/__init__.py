@@ -17,7 +17,7 @@ from tocsin.plans.scope import Scope, select
 from tocsin.plans.state import QueryChanged
 from tocsin.plans.workspace import Workspace, backlog_result
 from tocsin.sinks.sink import Sink, Target
-from tocsin.sources.connectors import Connector, Files, Jdbc, Kafka
+from tocsin.sources.connectors import Connector, Files, Jdbc, Kafka, LogFiles
 from tocsin.sources.messages import Json
 from tocsin.sources.source import Source
 
@@ -34,6 +34,7 @@ __all__ = [
     "Json",
     "Kafka",
     "LocationFunction",
+    "LogFiles",
     "QueryChanged",
     "RunningTotals",
     "Scope",

@@ -74,10 +74,21 @@ def join_skewed(
     return _join(left, right, ["_digest", *keys], how, condition).drop("_digest")
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    Spark cannot split the right side of a left join. So the matches come from an inner join,
+    where it can split both, and the unmatched rows from a look at the right side's keys.
+    """
+    matched = join_skewed(left, right, keys)
+    unmatched = join_skewed(left, right.select(*keys).distinct(), keys, "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
-    """An inner, left or semi join that keeps one copy of the keys: that of `left`."""
+    """A join that keeps one copy of the keys: that of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
     match = F.expr(" AND ".join(f"{quoted(a)} = {quoted(b)}" for a, b in renamed.items()))
     if condition is not None:

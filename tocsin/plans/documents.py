@@ -21,11 +21,11 @@ from tocsin.plans.job import (
     View,
 )
 from tocsin.sinks.sink import Sink
-from tocsin.sources.connectors import Files, Jdbc, Kafka
+from tocsin.sources.connectors import Files, Jdbc, Kafka, LogFiles
 from tocsin.sources.messages import Json
 from tocsin.sources.source import Source
 
-_CONNECTORS = {"files": Files, "kafka": Kafka, "jdbc": Jdbc}
+_CONNECTORS = {"files": Files, "log_files": LogFiles, "kafka": Kafka, "jdbc": Jdbc}
 _STEPS = {
     "source": Source,
     "sink": Sink,

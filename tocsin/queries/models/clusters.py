@@ -1,8 +1,8 @@
 """Grouping differently worded errors that share a cause, so that one fault raises one alarm.
 
 Summaries that differ only in numbers form a signature. A signature is described twice: by the
-phrases of its wording and by the lines of its stack traces, rare ones weighing more. Traces show
-the cause better, so they decide wherever both signatures have some.
+phrases of its wording and by the lines of its stack traces, rare ones weighing more. Like traces
+join signatures whatever their wording, and like wording joins them unless their traces disagree.
 
 Signatures are not compared with each other pair by pair. Each is compared with the commonest
 bearer of each of its features, and follows the most similar one. The chains that form end in the
@@ -22,7 +22,9 @@ from tocsin.operators.joins import join_skewed
 from tocsin.operators.ranking import first_per_key
 from tocsin.storage import materialize
 
-MIN_SIMILARITY = 0.7
+MIN_SIMILARITY = 0.8
+# Below the threshold, so that equal wording needs some support from the traces.
+_WORDING_SHARE = 0.77
 # A line describes a signature if it is in at least one of this many of its traces.
 _TYPICAL_ONE_IN = 10
 
@@ -54,11 +56,19 @@ def _trace_features(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
-def _cosine(a: str, b: str) -> Column:
-    def mass(features: Column | str) -> Column:
-        return F.aggregate(features, F.lit(0.0), lambda total, item: total + item["weight"])
+def _mass(features: Column | str) -> Column:
+    return F.aggregate(features, F.lit(0.0), lambda total, item: total + item["weight"])
 
-    return F.try_divide(mass(F.array_intersect(a, b)), F.sqrt(mass(a) * mass(b)))
+
+def _similarity() -> Column:
+    """How well a leader accounts for a signature, from 0 to 1."""
+    shared_wording = _mass(F.array_intersect("wording", "leader_wording"))
+    wording = F.try_divide(shared_wording, F.sqrt(_mass("wording") * _mass("leader_wording")))
+    # A rare signature has shown only some of its fault's traces, so only its own lines count.
+    trace = F.try_divide(_mass(F.array_intersect("trace", "leader_trace")), _mass("trace"))
+    both_traced = (F.size("trace") > 0) & (F.size("leader_trace") > 0)
+    blend = _WORDING_SHARE * wording + (1 - _WORDING_SHARE) * trace
+    return F.when(both_traced, F.greatest(trace, blend)).otherwise(wording)
 
 
 def _closest_leaders(features: DataFrame, signatures: int) -> DataFrame:
@@ -76,10 +86,9 @@ def _closest_leaders(features: DataFrame, signatures: int) -> DataFrame:
     )
     candidates = weighted.where("id <> leader").select("id", "leader").distinct()
     leaders = profiles.toDF("leader", "leader_wording", "leader_trace")
-    similarity = F.coalesce(_cosine("trace", "leader_trace"), _cosine("wording", "leader_wording"))
     return (
         join_skewed(candidates.join(profiles, "id"), leaders, ["leader"])
-        .select("id", "leader", similarity.alias("similarity"))
+        .select("id", "leader", _similarity().alias("similarity"))
         .transform(first_per_key, ["id"], [F.desc("similarity"), "leader"])
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .selectExpr("id AS node", "leader AS target")

@@ -1,9 +1,8 @@
 WITH errors AS (
     SELECT *, floor(mtime / 300)::BIGINT * 300 AS window_start,
            max(mtime) OVER () AS final_watermark,
-           max(mtime) OVER (ORDER BY delivery
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
-    FROM error_log WHERE mtime IS NOT NULL
+           (SELECT max(mtime) FROM error_log WHERE delivery < message.delivery) AS watermark
+    FROM error_log message WHERE mtime IS NOT NULL
 )
 SELECT child_app, window_start, count(detail) AS cnt
 FROM errors

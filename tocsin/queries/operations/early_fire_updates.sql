@@ -1,8 +1,7 @@
 WITH bans AS (
     SELECT *, floor(mtime / 1800)::BIGINT * 1800 AS start,
-           max(mtime) OVER (ORDER BY delivery
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
-    FROM ban_log WHERE mtime IS NOT NULL
+           (SELECT max(mtime) FROM ban_log WHERE delivery < message.delivery) AS watermark
+    FROM ban_log message WHERE mtime IS NOT NULL
 )
 SELECT delivery,
        (sum(count(ban_key)) OVER (PARTITION BY start ORDER BY delivery))::BIGINT AS count_ban_key,

@@ -1,8 +1,7 @@
 WITH errors AS (
     SELECT *, floor(mtime / 60)::BIGINT * 60 AS start,
-           max(mtime) OVER (ORDER BY delivery
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
-    FROM error_log WHERE mtime IS NOT NULL
+           (SELECT max(mtime) FROM error_log WHERE delivery < message.delivery) AS watermark
+    FROM error_log message WHERE mtime IS NOT NULL
 )
 SELECT related_app_id, child_app, summary, level, ip, start AS mtime,
        timezone('Asia/Shanghai', to_timestamp(start))::DATE::VARCHAR AS mdate, count(detail) AS cnt

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,8 @@ from tocsin.session import side_by_side
 from tocsin.storage import scratch_path
 
 _BY_DAY = ["log_date"]
+# Logs as text shrink over tenfold. One task reads a whole compressed file, so files stay short.
+_AS_TEXT = {"compression": "gzip", "maxRecordsPerFile": "500000"}
 
 
 def error_ingest_job(topic: Connector, folder: str) -> Job:
@@ -45,34 +46,42 @@ def error_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read(spark)
 
 
-def export_errors(errors: DataFrame, folder: str, file_format: str) -> Sink:
-    """Write archived errors to a file table, and return the declaration that reads it."""
-    columns = f"{logs.COLUMNS['error_history']}, log_date STRING"
-    table = Sink(f"errors_{file_format}", Files(folder, file_format, _BY_DAY), columns)
-    table.write(errors.withColumn("log_date", local_date_text("mtime", logs.HOME_ZONE)))
-    return table
-
+def export_errors(errors: DataFrame, folder: str) -> dict[str, Sink]:
+    """Write archived errors as Parquet, CSV and JSON, and return each format's declaration.
 
-def file_table_round_trip(
-    spark: SparkSession, data_dir: str, formats: Sequence[str] = ("csv", "json", "parquet")
-) -> DataFrame:
+    The rows are shuffled into days only once. The text formats are made from the Parquet files.
+    """
+    spark = errors.sparkSession
+    columns = f"{logs.COLUMNS['error_history']}, log_date STRING"
+    tables = {
+        name: Sink(f"errors_{name}", Files(f"{folder}/{name}", name, _BY_DAY, options), columns)
+        for name, options in (("parquet", {}), ("csv", _AS_TEXT), ("json", _AS_TEXT))
+    }
+    parquet, *texts = tables.values()
+    dated = errors.withColumn("log_date", local_date_text("mtime", logs.HOME_ZONE))
+    # Rebalancing gives a day few files, yet splits a busy day over many tasks.
+    parquet.write(dated.hint("rebalance", *_BY_DAY))
+    side_by_side(spark, lambda text: text.write(parquet.read(spark)), texts)
+    return tables
+
+
+def _check_sums(errors: DataFrame) -> DataFrame:
+    characters = F.expr("coalesce(length(summary), 0) + coalesce(length(detail), 0)")
+    return errors.groupBy("log_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("detail").isNull()).alias("null_details"),
+        F.count_if(F.col("detail") == "").alias("empty_details"),
+        F.sum(characters).alias("text_chars"),
+        F.max("pid").alias("max_pid"),
+        F.unix_micros(F.max("received_at")).alias("max_received_us"),
+    )
+
+
+def file_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily check sums of the error archive as read back from an export in each format."""
     errors = logs.read(spark, data_dir, "error_history")
-
-    def check_sums(file_format: str) -> DataFrame:
-        table = export_errors(errors, scratch_path(spark, file_format), file_format)
-        characters = F.expr("coalesce(length(summary), 0) + coalesce(length(detail), 0)")
-        return (
-            table.read(spark)
-            .groupBy(F.lit(file_format).alias("file_format"), "log_date")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(F.col("detail").isNull()).alias("null_details"),
-                F.count_if(F.col("detail") == "").alias("empty_details"),
-                F.sum(characters).alias("text_chars"),
-                F.max("pid").alias("max_pid"),
-                F.unix_micros(F.max("received_at")).alias("max_received_us"),
-            )
-        )
-
-    return reduce(DataFrame.union, side_by_side(spark, check_sums, formats))
+    sums = (
+        _check_sums(table.read(spark)).select(F.lit(name).alias("file_format"), "*")
+        for name, table in export_errors(errors, scratch_path(spark, "exports")).items()
+    )
+    return reduce(DataFrame.union, sums)

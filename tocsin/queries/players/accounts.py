@@ -29,7 +29,7 @@ def unbanned_sibling_roles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_account() & F.col("role_id").isNotNull())
         .select(*ACCOUNT, "role_id")
         .distinct()
-        .join(bans.select("role_id").distinct(), "role_id", "anti")
+        .transform(join_skewed, bans.select("role_id").distinct(), ["role_id"], "anti")
         .transform(join_skewed, _banned_accounts(bans), ACCOUNT, "semi")
         .select(*ACCOUNT, "role_id")
     )

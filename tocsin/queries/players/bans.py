@@ -17,6 +17,7 @@ from tocsin.functions.times import (
     local_hour,
     window_start,
 )
+from tocsin.operators.joins import left_join_many
 from tocsin.operators.locations import IpLocations
 from tocsin.operators.sequences import following, previous, row_number, scan
 from tocsin.operators.subtotals import subtotals
@@ -40,16 +41,13 @@ def ban_role_join(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = logs.read(spark, data_dir, table).select("role_id", "msg_id", "mtime", "ip")
         return rows.distinct().toDF("role_id", f"{name}_msg_id", f"{name}_time", f"{name}_ip")
 
-    return (
-        records("ban_history", "ban")
-        .join(records("role_creations", "creation"), "role_id", "left")
-        .select(
-            "ban_msg_id",
-            "creation_msg_id",
-            "role_id",
-            (as_seconds("ban_time") - F.col("creation_time")).alias("age_seconds"),
-            F.expr("ban_ip = creation_ip AS same_ip"),
-        )
+    bans, creations = records("ban_history", "ban"), records("role_creations", "creation")
+    return left_join_many(bans, creations, ["role_id"]).select(
+        "ban_msg_id",
+        "creation_msg_id",
+        "role_id",
+        (as_seconds("ban_time") - F.col("creation_time")).alias("age_seconds"),
+        F.expr("ban_ip = creation_ip AS same_ip"),
     )
 
 

@@ -12,7 +12,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tocsin.functions.sqltext import quoted
 from tocsin.sinks.keyed import PrimaryKey
@@ -36,7 +36,12 @@ class KeyedDatabaseTable:
         self._dialect = dialect_for(database.url)
 
     def read(self) -> DataFrame:
-        return self._database.read(self._spark, self._schema)
+        """The table's rows, fetched in parallel by ranges of its key; none before a write."""
+        with closing(_Connection(self._spark, self._database)) as connection:
+            if not connection.has_table():
+                return self._spark.createDataFrame([], self._schema)
+            ranges = self._key_ranges(connection)
+        return self._database.read(self._spark, self._schema, ranges)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key, in one transaction. Repeating it changes nothing."""
@@ -60,6 +65,25 @@ class KeyedDatabaseTable:
             finally:
                 connection.execute(f"DROP TABLE {staging}")
 
+    def _key_ranges(self, connection: _Connection) -> list[str] | None:
+        """Conditions that split the table by its digest, or else by an integer key column."""
+        database = self._database
+        kinds = {name: self._schema[name].dataType for name in self._key.columns}
+        integers = [name for name, kind in kinds.items() if isinstance(kind, IntegralType)]
+        shares = range(1, database.max_connections)
+        if "partitionColumn" in database.options or not (database.key_digest or integers):
+            return None
+        column = self._dialect.quote(database.key_digest or integers[0])
+        if database.key_digest:
+            cuts = [f"'{256 * share // database.max_connections:02x}'" for share in shares]
+        else:
+            least = connection.number(f"SELECT MIN({column}) FROM {database.table}")
+            span = connection.number(f"SELECT MAX({column}) FROM {database.table}") - least + 1
+            cuts = [least + span * share // database.max_connections for share in shares]
+        starts = ["1 = 1", *(f"{column} >= {cut}" for cut in cuts)]
+        ends = [*(f"{column} < {cut}" for cut in cuts), "1 = 1"]
+        return [f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)]
+
     def _load(self, table: str, rows: DataFrame, match: Sequence[str]) -> None:
         properties = self._database.properties()
         text_keys = [name for name in match if rows.schema[name].dataType == StringType()]
@@ -87,5 +111,11 @@ class _Connection:
         with closing(self._connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
+    def number(self, query: str) -> int:
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(query)
+            result.next()
+            return result.getLong(1)
+
     def close(self) -> None:
         self._connection.close()

@@ -57,6 +57,19 @@ def _refuse_passwords(options: Mapping[str, str], address: str) -> None:
         raise ValueError("declarations are stored in the catalog; pass passwords through secrets")
 
 
+def _last_arrival(rows: DataFrame) -> int | None:
+    """The newest arrival time in epoch microseconds, None if nothing has arrived."""
+    if "received_at" not in rows.columns:
+        raise ValueError("files need a received_at column to have a newest position")
+    return rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
+
+
+def _arrived_after(rows: DataFrame, position: int | None) -> DataFrame:
+    if position is None:
+        return rows
+    return rows.where(F.col("received_at") > F.timestamp_micros(F.lit(position)))
+
+
 @dataclass(frozen=True)
 class Files:
     """A file or a folder of files. As a stream, it delivers each new file once."""
@@ -87,20 +100,12 @@ class Files:
         may_be_file = name.endswith(f".{self.format}") and not self.partition_by
         path = f"{parent}{slash}{{{name}}}" if may_be_file else self.path
         rows = spark.readStream.load(path, self.format, schema, **self.read_options())
-        if after is None:
-            return rows
-        return rows.where(F.col("received_at") > F.timestamp_micros(F.lit(after)))
+        return _arrived_after(rows, after)
 
     def end(self, spark: SparkSession, schema: StructType) -> int | None:
-        """The newest arrival time so far in epoch microseconds, None if nothing has arrived."""
-        if "received_at" not in schema.names:
-            raise ValueError(f"{self.path} has no received_at column, so it has no newest position")
-        return self.read(spark, schema).agg(F.unix_micros(F.max("received_at"))).first()[0]
+        return _last_arrival(self.read(spark, schema))
 
     def append(self, rows: DataFrame) -> None:
-        if self.partition_by:
-            # Few files per folder, while adaptive execution still splits a large folder's rows.
-            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.options(**self._options())
         writer.save(self.path, self.format, "append", list(self.partition_by))
 
@@ -110,6 +115,37 @@ class Files:
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
+@dataclass(frozen=True)
+class LogFiles:
+    """A folder of text files as a topic, one message per line. Files must appear whole.
+
+    A message arrives when its file was written, its key is the file's name, and it has no id.
+    """
+
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        lines = spark.read.options(**self.options).text(self.path)
+        return self._as_topic(lines).select(*schema.names)
+
+    def read_stream(self, spark: SparkSession, schema: StructType, after: int | None) -> DataFrame:
+        lines = spark.readStream.options(**self.options).text(self.path)
+        return _arrived_after(self._as_topic(lines), after).select(*schema.names)
+
+    def end(self, spark: SparkSession, schema: StructType) -> int | None:
+        return _last_arrival(self.read(spark, schema))
+
+    @staticmethod
+    def _as_topic(lines: DataFrame) -> DataFrame:
+        return lines.selectExpr(
+            "CAST(NULL AS BIGINT) AS msg_id",
+            "_metadata.file_modification_time AS received_at",
+            "_metadata.file_name AS msg_key",
+            "value AS payload",
+        )
+
+
 @dataclass(frozen=True)
 class Kafka:
     """A topic on a broker. Needs Spark's `spark-sql-kafka` package on the class path."""
@@ -159,9 +195,9 @@ class Jdbc:
     """A table in a relational database.
 
     `options` are those of Spark's JDBC source; `partitionColumn`, `lowerBound` and `upperBound`
-    make reads parallel. `key_digest` names an extra column that holds a hash of the primary key
-    and stands in for it. Use it when keys are long texts, or when the database would take texts
-    that differ in case or trailing spaces for equal.
+    make the reads of a source parallel. `key_digest` names an extra column that holds a hash of
+    a sink's key and stands in for it. Use it when keys are long texts, or when the database would
+    take texts that differ in case or trailing spaces for equal.
     """
 
     url: str
@@ -178,12 +214,15 @@ class Jdbc:
         options = {"numPartitions": str(self.max_connections), **self.options}
         return _with_secrets(options, self.secrets)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        rows = spark.read.jdbc(self.url, self.table, properties=self.properties())
+    def read(
+        self, spark: SparkSession, schema: StructType, parts: list[str] | None = None
+    ) -> DataFrame:
+        """The table, with one task for each of the SQL conditions in `parts`."""
+        rows = spark.read.jdbc(self.url, self.table, predicates=parts, properties=self.properties())
         return rows.select(*(F.col(quoted(c.name)).cast(c.dataType) for c in schema))
 
     def append(self, rows: DataFrame) -> None:
         rows.write.jdbc(self.url, self.table, "append", self.properties())
 
 
-Connector = Files | Kafka | Jdbc
+Connector = Files | LogFiles | Kafka | Jdbc
