@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import json
 import logging
 
 from tocsin import logs, select
-from tocsin.plans.metrics import read_metrics
+from tocsin.plans.metrics import Metric, read_metrics
 from tocsin.queries.alarms.specs import metric_spec_run, metrics_job
+from tocsin.sources.connectors import TOPIC_COLUMNS
 
 
 def test_executors_that_cannot_run_are_reported_with_the_reason(spark, awkward_dir, caplog):
@@ -31,3 +33,24 @@ def test_each_metric_has_its_own_table_with_the_declared_columns(spark, workspac
     stored = select(spark, workspace.database, "SELECT * FROM ops_metrics__metric_703")
     assert stored.columns == ["related_app_id", "level", "mdate", "mtime", "with_ip"]
     assert stored.count() > 0
+
+
+def test_each_metric_closes_its_own_windows_and_resumes_when_another_is_added(
+    spark, workspace, feed
+):
+    def metric(number: int, seconds: int) -> Metric:
+        columns = ("mdate", "mtime", "cnt")
+        return Metric(1, number, (1,), "bans", seconds, (), "mtime", "ops", f"t{number}", columns)
+
+    def counts_after(metrics: list[Metric], *times: int) -> list[dict]:
+        headers = {"app_id": 1, "log_name": "bans"}
+        topic.publish(*(json.dumps({"headers": headers, "logs": {"mtime": t}}) for t in times))
+        topics = {"ban_messages": topic.files}
+        job = metrics_job(metrics, topics, lambda m: workspace.files(m.table))
+        workspace.run(job)
+        return [dict(sink.read(spark).drop("mdate").collect()) for sink in job.sinks]
+
+    topic = feed(TOPIC_COLUMNS)
+    minutes, hours, added = metric(1, 60), metric(2, 3600), metric(3, 3600)
+    assert counts_after([minutes, hours], 10, 70) == [{0: 1, 60: 1}, {0: 2}]
+    assert counts_after([added, minutes, hours], 20, 80) == [{0: 2}, {0: 1, 60: 2}, {0: 4}]

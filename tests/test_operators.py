@@ -17,7 +17,7 @@ from tocsin.operators.chunks import Chunks
 from tocsin.operators.cooccurrence import shared_slots
 from tocsin.operators.frequent import frequent_values
 from tocsin.operators.graphs import connected_components, follow_links
-from tocsin.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, join_skewed
+from tocsin.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, join_skewed, left_join_many
 from tocsin.operators.ranking import page
 from tocsin.session import child_session
 
@@ -156,6 +156,13 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, limit, strategy):
     assert_rows(joined, [(0, None), (1, "one"), (2, None)])
 
 
+def test_dealing_out_crowded_keys_changes_no_row_of_a_left_join(spark, lopsided):
+    wanted = spark.createDataFrame([("hot",), ("rare",), ("cold 2",), ("gone",), (None,)], ["key"])
+    many = lopsided.union(spark.sql("SELECT 'rare', 0, 0, 0"))
+    joined = left_join_many(wanted, many, "key", crowded=["hot", "rare"])
+    assert rows_of(joined) == rows_of(wanted.join(many, "key", "left"))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     session = child_session(
         spark,

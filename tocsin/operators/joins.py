@@ -74,15 +74,20 @@ def join_skewed(
     return _join(left, right, ["_digest", *keys], how, condition).drop("_digest")
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+def left_join_many(left: DataFrame, right: DataFrame, key: str, crowded: list) -> DataFrame:
+    """A left join in which very many rows of `right` have each of the `crowded` values of `key`.
 
-    Spark cannot split the right side of a left join. So the matches come from an inner join,
-    where it can split both, and the unmatched rows from a look at the right side's keys.
+    Adaptive execution can only split the left side of a left join. So here a crowded key's rows
+    are dealt out to all tasks, and its rows of `left` are copied to each.
     """
-    matched = join_skewed(left, right, keys)
-    unmatched = join_skewed(left, right.select(*keys).distinct(), keys, "anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
+    hands = F.when(is_crowded, tasks).otherwise(1)
+    copied = left.withColumn("_hand", F.explode(F.sequence(F.lit(0), hands - 1)))
+    dealt = right.withColumns({"_hand": F.pmod(F.xxhash64("*"), hands), "_matched": F.lit(True)})
+    joined = copied.join(dealt, [key, "_hand"], "left")
+    # A crowded key has matches, even if some hand got none of them.
+    return joined.where(F.col("_matched") | ~is_crowded).drop("_hand", "_matched")
 
 
 def _join(

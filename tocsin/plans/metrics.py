@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Row
 
@@ -38,6 +39,11 @@ class Metric:
     def key_fields(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(self.group_fields))
 
+    @property
+    def fingerprint(self) -> int:
+        """What the metric's state is filed under. Only a change to this very metric alters it."""
+        return int.from_bytes(hashlib.sha256(repr(astuple(self)).encode()).digest()[:7])
+
 
 @dataclass(frozen=True)
 class Rejection:

@@ -46,14 +46,14 @@ def metrics_job(
     """Count `metrics` over the `topics`, named as in `logs.MESSAGES`, each into its own table.
 
     However many metrics there are, each topic is read and parsed once, and all counts share one
-    shuffle and one state.
+    shuffle and one state. Metrics may come and go between a stop and a resume.
     """
-    sinks = [metric_table(metric, target_of(metric)) for metric in metrics]
+    sinks = {metric.fingerprint: metric_table(metric, target_of(metric)) for metric in metrics}
     fields = sorted({name for m in metrics for name in (*m.group_fields, m.counted_field)})
 
     def counts(scope: Scope) -> DataFrame:
         messages = reduce(DataFrame.union, (_messages(scope, topic, fields) for topic in topics))
-        shares = ", ".join(_share_sql(number, m, fields) for number, m in enumerate(metrics))
+        shares = ", ".join(_share_sql(metric, fields) for metric in metrics)
         taken = messages.selectExpr(EVENT_TIME, f"inline(array({shares}))").where(filled("metric"))
         return (
             tumbling(taken, F.col("window_seconds"))
@@ -63,18 +63,18 @@ def metrics_job(
         )
 
     def store(changed: DataFrame, scope: Scope, _: str) -> None:
-        def write(number: int) -> None:
-            keys = (f"group[{at}]" for at in range(len(metrics[number].key_fields)))
-            rows = changed.where(F.col("metric") == number)
-            rows = rows.selectExpr(*keys, "date", "window_start", "count")
-            scope.sink(sinks[number].name).write(rows)
+        def write(fingerprint: int) -> None:
+            sink = sinks[fingerprint]
+            group = (f"group[{at}]" for at in range(len(sink.key) - 1))
+            rows = changed.where(F.col("metric") == fingerprint)
+            scope.sink(sink.name).write(rows.selectExpr(*group, "date", "window_start", "count"))
 
         with cached(changed):
             (touched,) = changed.agg(F.collect_set("metric")).first()
             side_by_side(scope.spark, write, touched)
 
     sources = [Source(f"raw_{name}", topic, TOPIC_COLUMNS) for name, topic in topics.items()]
-    steps = [*sources, *sinks, EachBatch("metrics", counts, store)]
+    steps = [*sources, *sinks.values(), EachBatch("metrics", counts, store)]
     # Members of a message may differ in nothing but case.
     settings = Settings(logs.HOME_ZONE, spark={"spark.sql.caseSensitive": "true"})
     return Job("metric_specs", "metrics", steps, settings)
@@ -99,14 +99,14 @@ def _messages(scope: Scope, topic: str, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _share_sql(number: int, metric: Metric, fields: Sequence[str]) -> str:
+def _share_sql(metric: Metric, fields: Sequence[str]) -> str:
     """What a message contributes to a metric; null if the metric does not take it."""
     apps = ", ".join(map(str, metric.app_ids)) or "NULL"
     log_name = "NULL" if metric.log_name is None else literal(metric.log_name)
     group = ", ".join(f"field_{fields.index(name)}" for name in metric.key_fields)
     return f"""
         CASE WHEN app_id IN ({apps}) AND log_name = {log_name} THEN struct(
-            {number} AS metric,
+            {metric.fingerprint}L AS metric,
             {metric.window_seconds}L AS window_seconds,
             CAST(array({group}) AS ARRAY<STRING>) AS group,
             field_{fields.index(metric.counted_field)} AS counted)

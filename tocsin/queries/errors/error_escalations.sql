@@ -8,7 +8,7 @@ numbered AS (
     SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY ip ORDER BY mtime, msg_id) AS run
     FROM marked
 )
-SELECT ip, first(msg_id ORDER BY mtime, msg_id) AS first_msg_id,
+SELECT ip, arg_min(msg_id, (mtime, msg_id)) AS first_msg_id,
        min(mtime) AS first_mtime, max(mtime) AS last_mtime,
        min(level) AS from_level, max(level) AS to_level, count(*) AS errors
 FROM numbered

@@ -13,6 +13,7 @@ from tocsin.queries.alarms import DATABASE
 from tocsin.queries.alarms.bans import BAN_SETTINGS, BAN_WINDOW
 from tocsin.queries.operations.drills import INTERRUPTIONS
 from tocsin.sources.replay import Cuts, TopicReplay, delivery_number
+from tocsin.streaming.defaults import ONE_WATERMARK
 from tocsin.streaming.windows import WINDOW, tumbling
 
 
@@ -75,7 +76,8 @@ def closed_windows_job(topic: Connector, target: Files) -> Job:
         Sink("closed_windows", target, "child_app STRING, window_start BIGINT, cnt BIGINT"),
         Insert("closed_windows", counts),
     ]
-    return Job("closed_windows", DATABASE, steps, Settings(logs.HOME_ZONE, early_results=False))
+    settings = Settings(early_results=False, spark=ONE_WATERMARK)
+    return Job("closed_windows", DATABASE, steps, settings)
 
 
 def closed_windows_only(

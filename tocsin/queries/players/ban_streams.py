@@ -25,7 +25,7 @@ from tocsin.operators.ranking import first_per_key
 from tocsin.queries.players import DATABASE
 from tocsin.sources.replay import Cuts, TopicReplay
 from tocsin.storage import cached
-from tocsin.streaming.defaults import EMPTY_BATCHES
+from tocsin.streaming.defaults import NO_EMPTY_BATCHES
 from tocsin.streaming.pairing import followed_within
 from tocsin.streaming.upkeep import LAST_BATCH, group_moves, incremented
 from tocsin.streaming.windows import EVENT_TIME
@@ -159,7 +159,7 @@ def quick_bans_job(
         Insert("quick_bans", pairs),
     ]
     # A pair is written as soon as it is complete, so no result waits for an empty batch.
-    return Job("quick_bans", DATABASE, steps, Settings(spark={EMPTY_BATCHES: "false"}))
+    return Job("quick_bans", DATABASE, steps, Settings(spark=NO_EMPTY_BATCHES))
 
 
 def quick_bans_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tocsin.functions.times import (
     local_hour,
     window_start,
 )
+from tocsin.operators.frequent import frequent_values
 from tocsin.operators.joins import left_join_many
 from tocsin.operators.locations import IpLocations
 from tocsin.operators.sequences import following, previous, row_number, scan
@@ -37,12 +38,15 @@ def ip_location_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def ban_role_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ban with the creation records of its role: how old it was, and whether it moved."""
 
-    def records(table: str, name: str) -> DataFrame:
-        rows = logs.read(spark, data_dir, table).select("role_id", "msg_id", "mtime", "ip")
-        return rows.distinct().toDF("role_id", f"{name}_msg_id", f"{name}_time", f"{name}_ip")
+    def records(log: DataFrame, name: str) -> DataFrame:
+        rows = log.select("role_id", "msg_id", "mtime", "ip").distinct()
+        return rows.toDF("role_id", f"{name}_msg_id", f"{name}_time", f"{name}_ip")
 
-    bans, creations = records("ban_history", "ban"), records("role_creations", "creation")
-    return left_join_many(bans, creations, ["role_id"]).select(
+    bans = records(logs.read(spark, data_dir, "ban_history"), "ban")
+    creations = logs.read(spark, data_dir, "role_creations")
+    # At most a thousand roles can each have a thousandth of the rows.
+    crowded = [row.role_id for row in frequent_values(creations, "role_id", 1000).collect()]
+    return left_join_many(bans, records(creations, "creation"), "role_id", crowded).select(
         "ban_msg_id",
         "creation_msg_id",
         "role_id",

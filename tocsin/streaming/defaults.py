@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 
 from tocsin.storage import Folder, is_single_machine
 
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# One watermark both closes a window and turns its late records away. By default the second lags
+# a batch behind, for the sake of chained operators that append.
+ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 _DEFAULTS = {
     # State lives on disk rather than on the heap, and a batch saves only what it changed.
@@ -19,13 +22,8 @@ _DEFAULTS = {
     # A second start on the same state fails instead of displacing the first.
     "spark.sql.streaming.stopActiveRunOnRestart": "false",
 }
-_WHEN_REVISING = {
-    # A batch without records can only close windows, which adds nothing to revised results.
-    EMPTY_BATCHES: "false",
-    # One watermark both closes a window and turns its late records away. By default the second
-    # lags a batch behind, for the sake of chained operators that append.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-}
+# A batch without records can only close windows, which adds nothing to revised results.
+_WHEN_REVISING = {**NO_EMPTY_BATCHES, **ONE_WATERMARK}
 _ON_LOCAL_DISK = {
     # On a local disk, the default manager starts a process or two for every file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
