@@ -15,6 +15,7 @@ from tocsin.sinks import keyed
 from tocsin.sinks.keyed import PrimaryKey
 from tocsin.sinks.sink import SinkTable
 from tocsin.sinks.upsert_sql import dialect_for
+from tocsin.storage import Folder
 
 COLUMNS = "name STRING, version INT, note STRING"
 
@@ -152,6 +153,18 @@ def test_merging_keeps_the_content_and_removes_only_its_own_folders(
     assert len(list(Path(files.path).iterdir())) <= 1 + keyed.MAX_OPEN_FOLDERS
 
 
+def test_a_write_that_another_job_has_merged_past_fails_loudly(spark, files, rows, monkeypatch):
+    write_table = Folder.write_table
+
+    def overtaken(folder, name, written):
+        write_table(folder, name, written)
+        folder.make("writes-0000000000-0000000009")
+
+    monkeypatch.setattr(Folder, "write_table", overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        Sink("t", files, COLUMNS, key=["name"]).write(rows(("a", 1, "")))
+
+
 def test_a_large_folder_is_not_rewritten_for_small_upserts(spark, files, rows, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_OPEN_FOLDERS", 2)
     table = SinkTable(spark, Sink("t", files, COLUMNS, key=["name"]))

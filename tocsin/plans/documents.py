@@ -9,17 +9,8 @@ from dataclasses import asdict
 from pathlib import Path
 from typing import Any
 
-from tocsin.plans.job import (
-    Insert,
-    Job,
-    LocationFunction,
-    RunningTotals,
-    Settings,
-    Show,
-    Step,
-    Table,
-    View,
-)
+from tocsin.plans.job import Insert, Job, LocationFunction, Settings, Show, Step, Table
+from tocsin.plans.views import AsOfJoin, FirstSightings, RunningTotals, View
 from tocsin.sinks.sink import Sink
 from tocsin.sources.connectors import Files, Jdbc, Kafka, LogFiles
 from tocsin.sources.messages import Json
@@ -30,6 +21,8 @@ _STEPS = {
     "source": Source,
     "sink": Sink,
     "view": View,
+    "as_of_join": AsOfJoin,
+    "first_sightings": FirstSightings,
     "running_totals": RunningTotals,
     "location_function": LocationFunction,
     "insert": Insert,

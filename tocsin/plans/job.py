@@ -10,15 +10,13 @@ from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame
 
+from tocsin.plans.views import Query, View
 from tocsin.sinks.sink import Sink
 from tocsin.sources.source import Source
 
 if TYPE_CHECKING:
     from tocsin.plans.scope import Scope
 
-# Spark SQL text, or a function that builds a DataFrame from the job's tables.
-Query = str | Callable[["Scope"], DataFrame]
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -41,34 +39,6 @@ class Settings:
     parallelism: int | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
 
-    def for_session(self) -> dict[str, str]:
-        settings = {"spark.sql.session.timeZone": self.time_zone}
-        if self.parallelism:
-            settings["spark.sql.shuffle.partitions"] = str(self.parallelism)
-        return {**settings, **self.spark}
-
-
-@dataclass(frozen=True)
-class View:
-    """Give a query a name for the steps that follow."""
-
-    name: str
-    query: Query
-
-
-@dataclass(frozen=True)
-class RunningTotals:
-    """A view of running aggregates per key, forgotten after the job's `idle_seconds`.
-
-    See `tocsin.streaming.idle.running_totals` for `measures` and `time`.
-    """
-
-    name: str
-    query: Query
-    keys: Sequence[str]
-    measures: Mapping[str, Sequence[str]]
-    time: str | None = None
-
 
 @dataclass(frozen=True)
 class LocationFunction:
@@ -117,7 +87,7 @@ class Show:
 
 Table = Source | Sink
 Output = Insert | EachBatch | Show
-Step = Table | View | RunningTotals | LocationFunction | Output
+Step = Table | View | LocationFunction | Output
 
 
 @dataclass(frozen=True)
@@ -150,5 +120,18 @@ class Job:
     def outputs(self) -> list[Output]:
         return [step for step in self.steps if isinstance(step, Output)]
 
+    @property
+    def views(self) -> list[View]:
+        return [step for step in self.steps if isinstance(step, View)]
+
+    @property
+    def spark_settings(self) -> dict[str, str]:
+        settings = {"spark.sql.session.timeZone": self.settings.time_zone}
+        if self.settings.parallelism:
+            settings["spark.sql.shuffle.partitions"] = str(self.settings.parallelism)
+        for view in self.views:
+            settings |= view.spark_settings
+        return {**settings, **self.settings.spark}
+
     def with_settings(self, **changes: Any) -> Job:
         return replace(self, settings=replace(self.settings, **changes))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.functions.sqltext import quoted
 from tocsin.plans.catalog import Database
-from tocsin.plans.job import Query, Settings, Table
+from tocsin.plans.job import Job, Settings, Table
+from tocsin.plans.views import Query
 from tocsin.session import adopt, child_session
 from tocsin.sinks.sink import Sink, SinkTable
 from tocsin.sources.source import Position, Source
@@ -22,16 +23,12 @@ class Scope:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        database: str,
-        settings: Settings,
-        start_of: Callable[[Source], Position] | None = None,
+        self, spark: SparkSession, job: Job, start_of: Callable[[Source], Position] | None = None
     ) -> None:
-        self.settings = settings
-        self.spark = child_session(spark, settings.for_session())
-        self.spark.catalog.setCurrentDatabase(database)
-        self._database = Database(self.spark, database)
+        self.settings = job.settings
+        self.spark = child_session(spark, job.spark_settings)
+        self.spark.catalog.setCurrentDatabase(job.database)
+        self._database = Database(self.spark, job.database)
         self._start_of = start_of
         self._declared: dict[str, Table | None] = {}
         self._views: set[str] = set()
@@ -90,4 +87,5 @@ class Scope:
 
 def select(spark: SparkSession, database: str, sql: str, time_zone: str = "UTC") -> DataFrame:
     """Answer a Spark SQL query over the declared tables of a database."""
-    return adopt(spark, Scope(spark, database, Settings(time_zone)).query(sql))
+    scope = Scope(spark, Job("ad hoc", database, steps=(), settings=Settings(time_zone)))
+    return adopt(spark, scope.query(sql))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -10,25 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tocsin.operators.locations import IpLocations
 from tocsin.plans.catalog import Database
-from tocsin.plans.job import (
-    EachBatch,
-    Insert,
-    Job,
-    LocationFunction,
-    Output,
-    RunningTotals,
-    Show,
-    Step,
-    View,
-)
+from tocsin.plans.job import EachBatch, Insert, Job, LocationFunction, Output, Show, Step
 from tocsin.plans.scope import Scope
 from tocsin.plans.state import SavedState
+from tocsin.plans.views import View
 from tocsin.session import adopt, overridden
 from tocsin.sinks.sink import Sink
 from tocsin.sources.connectors import Files
 from tocsin.sources.source import Source
 from tocsin.streaming.defaults import stream_defaults
-from tocsin.streaming.idle import running_totals
 
 
 def stream_name(database: str, job: str, output: str) -> str:
@@ -59,7 +50,7 @@ class Submission:
         self._state = state
         self._backlog_only = backlog_only
         Database(spark, job.database).create()
-        self._scope = Scope(spark, job.database, job.settings, state and state.start_of)
+        self._scope = Scope(spark, job, state and state.start_of)
 
     def start(self) -> Submission:
         """Apply the steps. The first error ends the run and stops the streams it has started."""
@@ -91,15 +82,7 @@ class Submission:
             case Source() | Sink():
                 scope.declare(step)
             case View():
-                scope.create_view(step.name, scope.query(step.query))
-            case RunningTotals():
-                idle = self.job.settings.idle_seconds
-                if idle is None:
-                    raise ValueError(f"{step.name} needs the job setting idle_seconds")
-                rows = scope.query(step.query)
-                scope.create_view(
-                    step.name, running_totals(rows, step.keys, step.measures, idle, step.time)
-                )
+                scope.create_view(step.name, step.rows(scope))
             case LocationFunction():
                 IpLocations(scope.table(step.ranges)).register(step.name)
             case Insert() | EachBatch() | Show():
@@ -133,7 +116,7 @@ class Submission:
         self._state.check_query(output.name, self._sql_behind(output))
         checkpoint = self._state.checkpoint(output.name)
         defaults = stream_defaults(self._scope.spark, checkpoint, revising)
-        with overridden(self._spark, defaults | settings.for_session()):
+        with overridden(self._spark, defaults | self.job.spark_settings):
             stream = writer.start(
                 outputMode="update" if revising else "append",
                 queryName=stream_name(self.job.database, self.job.name, output.name),
@@ -142,10 +125,15 @@ class Submission:
         self.streams.append(stream)
 
     def _sql_behind(self, output: Output) -> str:
-        """The SQL text, as far as there is any, of the output and of the job's views."""
-        views = [step for step in self.job.steps if isinstance(step, View | RunningTotals)]
-        queries = (step.query for step in (*views, output))
-        return "\n".join(" ".join(query.split()) for query in queries if isinstance(query, str))
+        """The SQL of the output and of the job's views, and those views' other fields."""
+        lines = []
+        for step in (*self.job.views, output):
+            if isinstance(step, View):
+                fields = {name: value for name, value in vars(step).items() if name != "query"}
+                lines.append(f"-- {json.dumps(fields)}")
+            if isinstance(step.query, str):
+                lines.append(" ".join(step.query.split()))
+        return "\n".join(lines)
 
     def _stream_writer(
         self, output: Output, sink: Sink | None, rows: DataFrame

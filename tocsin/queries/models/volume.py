@@ -12,38 +12,60 @@ from tocsin.queries.models import TRAINING_END
 from tocsin.storage import materialize
 
 TRAINING_WEEKS = 3
-_HOURS_PER_DAY = DAY // HOUR
-# For the daily rhythm, an hour counts at most this many times its service's usual hour.
+_TRAINING_DAYS = TRAINING_WEEKS * WEEK // DAY
+# For the common rhythms, an hour counts at most this many times its service's usual hour.
 _BURST_LIMIT = 3
-# How an hour's errors are shared with its neighbours, by distance, to smooth the rhythm.
-_SMOOTHING = "map(-2, 1, -1, 2, 0, 3, 1, 2, 2, 1)"
 
 
-def forecast_week(hourly: DataFrame, start: int) -> DataFrame:
-    """Forecast the week from `start` from the weeks before, for each service seen in them.
+def _placed(hourly: DataFrame, start: int) -> DataFrame:
+    """Add the `hour` of the day and the `day` of the week, both counted from `start`."""
+    since = F.pmod(F.col("window_start") - start, F.lit(WEEK))
+    return hourly.withColumns({"hour": F.floor(since % DAY / HOUR), "day": F.floor(since / DAY)})
 
-    The forecast is the service's mean volume times the daily rhythm of all services together.
-    Bursts cannot be foreseen, so they raise the mean but are kept out of the rhythm.
-    """
-    training = hourly.where(F.col("window_start").between(start - TRAINING_WEEKS * WEEK, start - 1))
-    hour_of_day = f"pmod(window_start div {HOUR} + distance, {_HOURS_PER_DAY})"
+
+def _rhythm(training: DataFrame, period: str) -> DataFrame:
+    """Each hour's or day's share of all services' errors, bursts aside. At most 24 rows."""
     usual = F.avg("errors").over(Window.partitionBy("child_app"))
     weights = (
         training.withColumn("calm", F.least("errors", F.ceil(_BURST_LIMIT * usual)))
-        .selectExpr("*", f"explode({_SMOOTHING}) AS (distance, closeness)")
-        .groupBy(F.expr(f"{hour_of_day} AS hour_of_day"))
-        .agg(F.expr("sum(calm * closeness) AS weight"))
+        .groupBy(period)
+        .agg(F.sum("calm").alias("weight"))
+    )
+    share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
+    return F.broadcast(weights.select(period, share.alias(f"{period}_share")))
+
+
+def forecast_week(hourly: DataFrame, start: int) -> DataFrame:
+    """Forecast the week from `start` from the weeks before, for each service seen in them.
+
+    A service keeps its mean weekly volume. What it does on most days, such as a nightly peak,
+    stays at its hour. The rest cannot be foreseen and follows the rhythm of all services.
+    """
+    training = _placed(hourly, start).where(
+        F.col("window_start").between(start - TRAINING_WEEKS * WEEK, start - 1)
+    )
+    # Days on which the hour was empty have no row, so the median is counted from the top.
+    median = F.get(F.sort_array(F.collect_list("errors"), asc=False), _TRAINING_DAYS // 2)
+    services = (
+        training.groupBy("child_app", "hour")
+        .agg(F.sum("errors").alias("errors"), F.coalesce(median, F.lit(0)).alias("habit"))
+        .groupBy("child_app")
+        .agg(
+            (F.sum("errors") / _TRAINING_DAYS).alias("per_day"),
+            F.sum("habit").alias("habitual"),
+            F.expr("map_from_entries(collect_list((hour, habit))) AS habits"),
+        )
     )
-    rhythm = weights.withColumn("share", F.col("weight") / weights.agg(F.sum("weight")).scalar())
+    on_a_mean_day = F.expr("""
+        coalesce(habits[hour], 0) * per_day / greatest(habitual, per_day)
+        + greatest(per_day - habitual, 0) * coalesce(hour_share, 0)""")
+    forecast = on_a_mean_day * F.coalesce("day_share", F.lit(0)) * (WEEK // DAY)
     hours = F.expr(f"sequence({start}L, {start + WEEK - HOUR}L, {HOUR}L)")
     return (
-        training.groupBy("child_app")
-        .agg((F.sum("errors") / (TRAINING_WEEKS * WEEK // DAY)).alias("per_day"))
-        .withColumn("window_start", F.explode(hours))
-        .withColumn("hour_of_day", F.expr(f"pmod(window_start div {HOUR}, {_HOURS_PER_DAY})"))
-        # The rhythm has one row per hour of the day.
-        .join(F.broadcast(rhythm), "hour_of_day", "left")
-        .selectExpr("child_app", "window_start", "per_day * coalesce(share, 0) AS forecast")
+        _placed(services.withColumn("window_start", F.explode(hours)), start)
+        .join(_rhythm(training, "hour"), "hour", "left")
+        .join(_rhythm(training, "day"), "day", "left")
+        .select("child_app", "window_start", forecast.alias("forecast"))
     )
 
 

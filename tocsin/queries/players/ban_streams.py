@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin import (
+    AsOfJoin,
     Connector,
     EachBatch,
     Files,
@@ -20,7 +21,6 @@ from tocsin import (
     logs,
 )
 from tocsin.functions.times import HOUR, MINUTE, utc
-from tocsin.operators.asof import join_as_of
 from tocsin.operators.ranking import first_per_key
 from tocsin.queries.players import DATABASE
 from tocsin.sources.replay import Cuts, TopicReplay
@@ -120,15 +120,18 @@ def versioned_bans_job(log: Connector, versions: Connector, target: Files) -> Jo
         "msg_id BIGINT, server_id BIGINT, mtime INT, change_id BIGINT, server_version STRING,"
         " status STRING"
     )
-    sink = Sink("versioned_bans", target, columns)
-
-    def tagged(scope: Scope) -> DataFrame:
-        bans, changes = scope.table("ban_history"), scope.table("server_versions")
-        joined = join_as_of(bans, changes, ["server_id"], "mtime", "valid_from", "change_id")
-        return joined.select(*sink.schema.names)
-
-    sources = [logs.archive("ban_history", log), logs.lookup("server_versions", versions)]
-    return Job("versioned_bans", DATABASE, [*sources, sink, Insert(sink.name, tagged)])
+    bans = "SELECT msg_id, server_id, mtime FROM ban_history"
+    tagged = "SELECT msg_id, server_id, mtime, change_id, server_version, status FROM tagged"
+    steps = [
+        logs.archive("ban_history", log),
+        logs.lookup("server_versions", versions),
+        AsOfJoin(
+            "tagged", bans, "server_versions", ["server_id"], "mtime", "valid_from", "change_id"
+        ),
+        Sink("versioned_bans", target, columns),
+        Insert("versioned_bans", tagged),
+    ]
+    return Job("versioned_bans", DATABASE, steps)
 
 
 def ban_server_asof(spark: SparkSession, data_dir: str) -> DataFrame:

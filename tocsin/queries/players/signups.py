@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin import Connector, Insert, Job, Scope, Settings, Sink, Target, backlog_result, logs
+from tocsin import (
+    Connector,
+    FirstSightings,
+    Insert,
+    Job,
+    Scope,
+    Settings,
+    Sink,
+    Target,
+    backlog_result,
+    logs,
+)
 from tocsin.functions.players import ACCOUNT, has_account
 from tocsin.functions.times import MINUTE, local_date_text
 from tocsin.queries.players import DATABASE
-from tocsin.streaming.distinct import COUNTING_FIRST_SIGHTINGS, first_sightings
-from tocsin.streaming.windows import WINDOW, sliding
 
 
 def new_accounts_job(log: Connector, target: Target) -> Job:
@@ -46,21 +55,20 @@ def new_accounts_by_upf(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_bursts_job(log: Connector, target: Target, min_accounts: int = 5) -> Job:
     """Raise an alarm when `min_accounts` create roles from one address within ten minutes."""
 
-    def alarms(scope: Scope) -> DataFrame:
-        creations = scope.table("role_creations").where(has_account() & (F.col("ip") != ""))
-        windowed = sliding(creations, 10 * MINUTE, every=5 * MINUTE)
-        return (
-            first_sightings(windowed, "ip", *ACCOUNT)
-            .groupBy("ip", *WINDOW)
-            .count()
-            .where(F.col("count") >= min_accounts)
-            .drop("closes_at")
-        )
+    def signups(scope: Scope) -> DataFrame:
+        return scope.table("role_creations").where(has_account() & (F.col("ip") != ""))
 
+    alarms = f"""
+        SELECT ip, window_start, count(*) FROM accounts_seen
+        GROUP BY ip, window_start, closes_at HAVING count(*) >= {min_accounts}"""
     columns = "ip STRING, window_start BIGINT, accounts BIGINT"
-    sink = Sink("signup_bursts", target, columns, key=["ip", "window_start"])
-    steps = [logs.archive("role_creations", log), sink, Insert(sink.name, alarms)]
-    return Job("signup_bursts", DATABASE, steps, Settings(spark=COUNTING_FIRST_SIGHTINGS))
+    steps = [
+        logs.archive("role_creations", log),
+        FirstSightings("accounts_seen", signups, ["ip", *ACCOUNT], 10 * MINUTE, 5 * MINUTE),
+        Sink("signup_bursts", target, columns, key=["ip", "window_start"]),
+        Insert("signup_bursts", alarms),
+    ]
+    return Job("signup_bursts", DATABASE, steps)
 
 
 def signup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,12 +81,14 @@ class KeyedFiles:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Readers see all of them or none."""
-        spans = self._spans()
-        number = max((span.last for span in spans), default=0) + 1
+        number = max((span.last for span in self._spans()), default=0) + 1
         span = _Span(number, number)
         numbered = self._key.winners(rows).withColumn(_WRITE, F.lit(number).cast("long"))
         self._folder.write_table(span.name, numbered)
-        current = self._current([*spans, span])
+        spans = self._spans()
+        if any(other.first < number < other.last for other in spans):
+            raise RuntimeError(f"another job merged {self._folder.path} during this write; retry")
+        current = self._current(spans)
         if len(current) > MAX_OPEN_FOLDERS:
             self._merge(self._small_tail(current))
 
