@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tests.support import assert_rows
 from tocsin import (
     AlreadyRunning,
     Database,
+    Files,
     Insert,
     Jdbc,
     Job,
@@ -27,6 +29,7 @@ from tocsin import (
     parse_job,
     select,
 )
+from tocsin.plans.documents import step_from
 from tocsin.queries.alarms.bans import ban_alarm_job
 from tocsin.sources.connectors import TOPIC_COLUMNS
 
@@ -56,7 +59,7 @@ def job(workspace, topic, counts):
 
 
 def tick(topic, *times):
-    topic.publish(*({"mtime": time} for time in times))
+    topic.publish(*({"mtime": seconds} for seconds in times))
 
 
 def test_a_live_job_revises_open_windows_and_drops_late_records(
@@ -152,6 +155,52 @@ def test_a_job_leaves_the_callers_session_as_it_was(spark, workspace, job, topic
     assert session() == before
 
 
+def test_two_inserts_can_share_a_keyed_sink(spark, workspace, job, topic, counts):
+    tick(topic, 60)
+    second = Insert("COUNTS", "SELECT -1, count(*) FROM Ticks", name="total")
+    workspace.run(replace(job, steps=[*job.steps, second]))
+    assert_rows(counts.read(spark), [(60, 1), (-1, 1)])
+
+
+def test_a_busy_job_stops_between_batches_and_loses_nothing(spark, workspace, job, topic, counts):
+    for _ in range(6):
+        tick(topic, 60)
+    one_by_one = replace(topic.files, options={"maxFilesPerTrigger": "1"})
+    slow = replace(job, steps=[replace(job.steps[0], connector=one_by_one), *job.steps[1:]])
+    (stream,) = workspace.runner.run(slow).streams
+    while stream.isActive and not Path(counts.connector.path.removeprefix("file:")).exists():
+        time.sleep(0.01)
+    workspace.runner.stop(slow)
+    assert stream.exception() is None and stream.lastProgress is not None
+    workspace.run(slow)
+    assert_rows(counts.read(spark), [(60, 6)])
+
+
+def test_an_appended_table_refuses_writers_whose_rows_would_not_show(spark, workspace, job, topic):
+    def copy_to(folder: str) -> Job:
+        sink = Sink("copies", workspace.files(folder), "mtime INT")
+        copy = Insert("copies", "SELECT logs.mtime FROM ticks")
+        return replace(job, steps=[job.steps[0], sink, copy])
+
+    tick(topic, 60)
+    workspace.run(copy_to("first"))
+    with pytest.raises(ValueError, match="a folder of its own"):
+        workspace.run(copy_to("first"), "batch")
+    for folder, force in (("second", False), ("first", True)):
+        with pytest.raises(ValueError, match="anew together"):
+            workspace.runner.rebuild(copy_to(folder), force=force)
+    workspace.runner.rebuild(copy_to("first"), "backlog").wait()
+    workspace.runner.rebuild(copy_to("second"), "backlog", force=True, start_at="earliest").wait()
+    for folder in ("first", "second"):
+        assert_rows(copy_to(folder).sinks[0].read(spark), [(60,)])
+
+
+def test_partition_columns_keep_their_declared_place(spark, tmp_path):
+    spark.sql("SELECT 1 AS n, '007' AS day").write.partitionBy("day").parquet(f"{tmp_path}/t")
+    source = Source("t", Files(f"{tmp_path}/t", partition_by=["day"]), "day STRING, n INT")
+    assert_rows(source.read(spark), [("007", 1)])
+
+
 def test_a_view_name_must_be_free(workspace, job):
     with pytest.raises(ValueError, match="already"):
         workspace.run(replace(job, steps=[View("v", "SELECT 1"), View("V", "SELECT 2")]), "batch")
@@ -213,3 +262,9 @@ def test_job_text_is_filled_in_and_checked():
         parse_job(text)
     with pytest.raises(ValueError, match="not 'upsert'"):
         parse_job(text.replace("insert", "upsert"), {"target": "t"})
+
+
+def test_options_in_job_text_may_be_numbers():
+    connector = {"kind": "files", "path": "/logs", "options": {"maxFilesPerTrigger": 5}}
+    source = step_from({"kind": "source", "name": "t", "columns": "n INT", "connector": connector})
+    assert source.connector.options == {"maxFilesPerTrigger": "5"}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin import Job, JobRunner, parse_job, read_job, select
 from tocsin.plans.runner import MODES
-from tocsin.plans.submission import wait_for
 from tocsin.sources.source import START_POINTS
+from tocsin.streaming.control import wait_for
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

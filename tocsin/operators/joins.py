@@ -1,4 +1,4 @@
-"""Joins that never broadcast an unmeasured table and never leave a hot key to one task."""
+"""Joins that broadcast only what has been measured, and that let hot keys be split."""
 
 from __future__ import annotations
 

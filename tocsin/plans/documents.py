@@ -50,8 +50,9 @@ def parse_job(text: str, variables: Mapping[str, str] | None = None) -> Job:
 
 def step_from(document: Mapping[str, Any]) -> Step:
     fields = dict(document)
-    if "connector" in fields:
-        fields["connector"] = _built(fields["connector"], _CONNECTORS)
+    if connector := fields.get("connector"):
+        options = {name: str(value) for name, value in connector.get("options", {}).items()}
+        fields["connector"] = _built({**connector, "options": options}, _CONNECTORS)
     if fields.get("json") is not None:
         fields["json"] = Json(**fields["json"])
     return _built(fields, _STEPS)

@@ -14,6 +14,7 @@ from tocsin.plans.job import Job
 from tocsin.plans.state import SavedState
 from tocsin.plans.submission import Submission, stream_name
 from tocsin.storage import shared_root
+from tocsin.streaming.control import stop_between_batches
 
 MODES = ("stream", "backlog", "batch")
 
@@ -89,14 +90,12 @@ class JobRunner:
 
     def stop(self, job: Job) -> None:
         """Stop the job, if it runs, with its open windows and read positions saved."""
-        for stream in self._streams(job.database, job.name):
-            stream.stop()
+        stop_between_batches(self._streams(job.database, job.name))
 
     def stop_all(self, database: str) -> None:
         """Stop all of the database's jobs in that way."""
         for name in self.running(database):
-            for stream in self._streams(database, name):
-                stream.stop()
+            stop_between_batches(self._streams(database, name))
 
     def drop_tables(self, job: Job) -> None:
         """Drop the declarations of the job's tables. Their data and the saved state stay."""

@@ -60,6 +60,7 @@ class Scope:
 
     def sink(self, name: str) -> SinkTable:
         """A declared sink, to write to and to read as it is at that moment."""
+        name = name.lower()
         if name not in self._sinks:
             declared = self._declaration(name)
             if not isinstance(declared, Sink):

@@ -35,10 +35,12 @@ class SavedState:
         if start_at not in (None, *START_POINTS):
             raise ValueError(f"start_at is one of {START_POINTS}, not {start_at!r}")
         starts = Folder(spark, f"{root}/{job.database}/{job.name}")
-        found = (re.fullmatch(r"start-(\d+)", name) for name in starts.names())
-        newest = max((int(match[1]) for match in found if match), default=0)
+        names = [name for name in starts.names() if re.fullmatch(r"start-\d+", name)]
+        # An attempt that failed before any stream began has no state to resume.
+        resumable = [] if fresh else [name for name in names if starts.has(f"{name}/outputs")]
+        number = max((int(name.removeprefix("start-")) for name in names), default=0) + 1
         self._spark = spark
-        self._folder = Folder(spark, starts / f"start-{max(newest + fresh, 1):04d}")
+        self._folder = Folder(spark, starts / max(resumable, default=f"start-{number:04d}"))
         self._start_at = start_at
         self._accept_changes = accept_changes
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,9 +15,11 @@ from tocsin.plans.scope import Scope
 from tocsin.plans.state import SavedState
 from tocsin.plans.views import View
 from tocsin.session import adopt, overridden
+from tocsin.sinks.appended import stream_appender
 from tocsin.sinks.sink import Sink
 from tocsin.sources.connectors import Files
 from tocsin.sources.source import Source
+from tocsin.streaming.control import stop_between_batches, wait_for
 from tocsin.streaming.defaults import stream_defaults
 
 
@@ -27,17 +28,6 @@ def stream_name(database: str, job: str, output: str) -> str:
     return f"{database}/{job}/{output}"
 
 
-def wait_for(streams: Sequence[StreamingQuery]) -> None:
-    """Block until all streams have ended. If one fails, stop the others and raise."""
-    try:
-        waiting = streams
-        while waiting:
-            waiting = [stream for stream in waiting if not stream.awaitTermination(1)]
-    finally:
-        for stream in streams:
-            stream.stop()
-
-
 class Submission:
     """One run of a job: a stream if it has saved `state`, otherwise a batch."""
 
@@ -73,8 +63,7 @@ class Submission:
 
     def stop(self) -> None:
         """Stop the streams. Their state is saved with every batch, so they can be resumed."""
-        for stream in self.streams:
-            stream.stop()
+        stop_between_batches(self.streams)
 
     def _apply(self, step: Step) -> None:
         scope = self._scope
@@ -104,17 +93,17 @@ class Submission:
                 output.apply(rows, self._scope, batch)
 
     def _start_stream(self, output: Output, rows: DataFrame) -> None:
+        self._state.check_query(output.name, self._sql_behind(output))
+        checkpoint = self._state.checkpoint(output.name)
         settings = self.job.settings
         sink = self._scope.sink(output.into).sink if isinstance(output, Insert) else None
         revising = settings.early_results and (sink is None or bool(sink.key))
-        writer = self._stream_writer(output, sink, rows)
+        writer = self._stream_writer(output, sink, rows, checkpoint)
         if self._backlog_only:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
 
-        self._state.check_query(output.name, self._sql_behind(output))
-        checkpoint = self._state.checkpoint(output.name)
         defaults = stream_defaults(self._scope.spark, checkpoint, revising)
         with overridden(self._spark, defaults | self.job.spark_settings):
             stream = writer.start(
@@ -136,18 +125,19 @@ class Submission:
         return "\n".join(lines)
 
     def _stream_writer(
-        self, output: Output, sink: Sink | None, rows: DataFrame
+        self, output: Output, sink: Sink | None, rows: DataFrame, checkpoint: str
     ) -> DataStreamWriter:
-        # Streams start in the caller's session, where its listeners and `spark.streams` see them.
+        """A writer in the caller's session, where listeners and `spark.streams` will see it."""
         if sink:
+            # Rows that do not fit the sink fail the start, not only the first batch.
             accepted = sink.accepted(rows)
             if not sink.key and isinstance(sink.connector, Files):
-                return sink.connector.append_stream(adopt(self._spark, accepted))
+                return stream_appender(sink.connector, adopt(self._spark, accepted), checkpoint)
         writer = adopt(self._spark, rows).writeStream
         if isinstance(output, Show):
             return writer.format("console").options(numRows=output.rows, truncate=False)
 
-        origin = uuid.uuid5(uuid.NAMESPACE_URL, self._state.checkpoint(output.name)).hex[:12]
+        origin = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
 
         def write(batch: DataFrame, number: int) -> None:
             # Back in the job's session, a batch is written with adaptive execution, which Spark

@@ -1,8 +1,8 @@
 """Grouping differently worded errors that share a cause, so that one fault raises one alarm.
 
 Summaries that differ only in numbers form a signature. A signature is described twice: by the
-phrases of its wording and by the lines of its stack traces, rare ones weighing more. Like traces
-join signatures whatever their wording, and like wording joins them unless their traces disagree.
+phrases of its wording and by the lines of its stack traces, rare ones weighing more. Similar traces
+join signatures whatever their wording; similar wording joins them unless their traces disagree.
 
 Signatures are not compared with each other pair by pair. Each is compared with the commonest
 bearer of each of its features, and follows the most similar one. The chains that form end in the
@@ -27,6 +27,7 @@ MIN_SIMILARITY = 0.8
 _WORDING_SHARE = 0.77
 # A line describes a signature if it is in at least one of this many of its traces.
 _TYPICAL_ONE_IN = 10
+_WEIGHT_BITS = 18
 
 
 def _wording_features(signatures: DataFrame) -> DataFrame:
@@ -56,8 +57,14 @@ def _trace_features(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
-def _mass(features: Column | str) -> Column:
-    return F.aggregate(features, F.lit(0.0), lambda total, item: total + item["weight"])
+def _item(feature: str, weight: str) -> Column:
+    """A feature's hash and weight as one number, because lists of numbers intersect quickly."""
+    return F.shiftleft(F.xxhash64(feature), _WEIGHT_BITS) + F.ceil(F.col(weight) * 100)
+
+
+def _mass(items: Column | str) -> Column:
+    weights = F.transform(items, lambda item: item.bitwiseAND(2**_WEIGHT_BITS - 1))
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
 
 
 def _similarity() -> Column:
@@ -79,10 +86,10 @@ def _closest_leaders(features: DataFrame, signatures: int) -> DataFrame:
         F.expr("min((-errors, id)).id AS leader"),
     )
     weighted = materialize(join_skewed(features, bearers, feature), "signature-features")
-    item = F.struct(F.xxhash64("feature").alias("feature"), "weight")
+    item = _item("feature", "weight")
     profiles = weighted.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.when(~F.col("in_trace"), item))).alias("wording"),
-        F.sort_array(F.collect_list(F.when(F.col("in_trace"), item))).alias("trace"),
+        F.collect_list(F.when(~F.col("in_trace"), item)).alias("wording"),
+        F.collect_list(F.when(F.col("in_trace"), item)).alias("trace"),
     )
     candidates = weighted.where("id <> leader").select("id", "leader").distinct()
     leaders = profiles.toDF("leader", "leader_wording", "leader_trace")

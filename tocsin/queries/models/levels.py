@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tocsin import logs
 from tocsin.functions import errortext
-from tocsin.operators.joins import join_skewed
+from tocsin.operators.joins import join_lookup
 from tocsin.queries.models import TRAINING_END
 from tocsin.queries.models.fitting import fitted
 from tocsin.storage import materialize
@@ -69,4 +69,5 @@ def error_level_prediction(
     answers = predicted_levels(
         materialize(examples, "level-examples"), asked.select(*_WORDING).distinct()
     )
-    return join_skewed(asked, answers, _WORDING).select("msg_id", "level", "predicted_level")
+    answered = join_lookup(asked, materialize(answers, "level-answers"), _WORDING)
+    return answered.select("msg_id", "level", "predicted_level")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tocsin.functions.nulls import filled
 from tocsin.functions.sqltext import literal, quoted
+from tocsin.sinks.appended import append
 from tocsin.sinks.keyed import DELETED, KeyedFiles, PrimaryKey
 from tocsin.sinks.relational import KeyedDatabaseTable
 from tocsin.sources.connectors import Files, Jdbc
@@ -130,5 +131,7 @@ class SinkTable:
         with self._turn:
             if self._keyed:
                 self._keyed.upsert(rows)
+            elif isinstance(self.sink.connector, Files):
+                append(self.sink.connector, rows)
             else:
                 self.sink.connector.append(rows)

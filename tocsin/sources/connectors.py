@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tocsin.functions.sqltext import quoted
@@ -79,7 +78,7 @@ class Files:
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def _options(self) -> dict[str, str]:
+    def write_options(self) -> dict[str, str]:
         return {**_LOSSLESS.get(self.format, {}), **self.options}
 
     def read_options(self) -> dict[str, str]:
@@ -88,7 +87,7 @@ class Files:
             # With a null marker that no file holds, only an unquoted empty field is null and
             # "" stays the empty string.
             defaults["nullValue"] = uuid.uuid4().hex
-        return {**defaults, **self._options()}
+        return {**defaults, **self.write_options()}
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.load(self.path, self.format, schema, **self.read_options())
@@ -105,15 +104,6 @@ class Files:
     def end(self, spark: SparkSession, schema: StructType) -> int | None:
         return _last_arrival(self.read(spark, schema))
 
-    def append(self, rows: DataFrame) -> None:
-        writer = rows.write.options(**self._options())
-        writer.save(self.path, self.format, "append", list(self.partition_by))
-
-    def append_stream(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer whose commit log shows each row once, however often a batch is retried."""
-        writer = rows.writeStream.format(self.format).options(path=self.path, **self._options())
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
-
 
 @dataclass(frozen=True)
 class LogFiles:

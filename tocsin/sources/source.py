@@ -58,10 +58,13 @@ class Source:
 
     def select_sql(self, stored: str) -> str:
         """A query for the declared columns, given the name of a table of the stored rows."""
+        declared = parse_columns(self.columns)
         if self.json:
-            stored = f"({decode_sql(stored, parse_columns(self.columns), self.json)})"
+            rows = decode_sql(stored, declared, self.json)
+        else:
+            rows = f"SELECT {', '.join(map(quoted, declared.names))} FROM {stored}"
         computed = (f"{sql} AS {quoted(name)}" for name, sql in self.computed.items())
-        return f"SELECT {', '.join(['*', *computed])} FROM {stored}"
+        return f"SELECT {', '.join(['*', *computed])} FROM ({rows})"
 
     def read(self, spark: SparkSession) -> DataFrame:
         return select_from(self.connector.read(spark, self.stored_schema), self.select_sql)

@@ -30,9 +30,10 @@ def running_totals(
     """Aggregate per key, starting again after more than `idle_seconds` without a record.
 
     `measures` maps a result column to "sum", "min" or "max" and an integer SQL expression, as in
-    `{"errors": ("sum", "1")}`. Idleness is measured on the watermarked event time column `time`,
-    or without one on the wall clock. The result also has `first_seen` and `last_seen`, in epoch
-    seconds. A stream gives a key's row whenever the key has new records.
+    `{"errors": ("sum", "1")}`; a sum of nothing but nulls is 0. Idleness is measured on the
+    watermarked event time column `time`, or without one on the wall clock. The result also has
+    `first_seen` and `last_seen`, in epoch seconds. A stream gives a key's row whenever the key
+    has new records.
     """
     unknown = {how for how, _ in measures.values()} - set(_NEUTRAL)
     if unknown:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.nulls import filled
 from tocsin.functions.times import as_seconds
+from tocsin.sinks.appended import append
 from tocsin.sources.connectors import Files
 from tocsin.sources.source import Source
 
@@ -28,7 +29,7 @@ def end_of_input(name: str, signals: Files) -> Source:
 
 def signal_end_of_input(spark: SparkSession, signals: Files) -> None:
     """Close all sessions once the job has read what is in its log. Anything later is late."""
-    signals.append(spark.sql("SELECT current_timestamp() AS received_at"))
+    append(signals, spark.sql("SELECT current_timestamp() AS received_at"))
 
 
 def sessions(
