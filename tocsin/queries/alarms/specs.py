@@ -88,7 +88,7 @@ def _messages(scope: Scope, topic: str, fields: Sequence[str]) -> DataFrame:
     schema = StructType([declared["headers"], StructField("logs", StructType([*known, *further]))])
     return (
         inspect(scope.table(f"raw_{topic}"), schema)
-        .where("fault IS NULL")
+        .where("well_formed")
         .selectExpr(
             f"timestamp_seconds(try_cast(message.logs.mtime AS INT)) AS {EVENT_TIME}",
             "try_cast(message.headers.app_id AS INT) AS app_id",

@@ -12,7 +12,7 @@ from tocsin.sources.messages import absent_sql, field_paths, inspect, nulls_sql,
 
 def malformed(topic: DataFrame, schema: StructType) -> DataFrame:
     """The `msg_id`, `reason` and unchanged `payload` of each malformed message."""
-    faulty = inspect(topic, schema).where("fault IS NOT NULL")
+    faulty = inspect(topic, schema).where("NOT well_formed")
     return faulty.select("msg_id", F.col("fault").alias("reason"), "payload")
 
 
@@ -31,7 +31,7 @@ def field_presence(topic: DataFrame, schema: StructType) -> DataFrame:
     )
     return (
         inspect(topic, schema)
-        .where("fault IS NULL")
+        .where("well_formed")
         .selectExpr("message", f"inline(array(struct({nulls_sql(schema)} AS nulls)))")
         .agg(F.expr(f"array({tallies}) AS tallies"))
         .select(F.inline("tallies"))
@@ -50,7 +50,7 @@ def member_types(topic: DataFrame, part: str) -> DataFrame:
     members = f"message.{quoted(schema.names[0])}"
     shapes = (
         inspect(spaced, schema)
-        .where("fault IS NULL")
+        .where("well_formed")
         .groupBy(
             F.expr(f"map_keys({members}) AS names"),
             F.expr(f"transform(map_values({members}), value -> ascii(value)) AS initials"),

@@ -39,7 +39,7 @@ class Json:
 
 
 def inspect(topic: DataFrame, schema: StructType) -> DataFrame:
-    """Every row of `topic`, with its `message` (scalars as text) and its `fault`.
+    """Every row of `topic`, with its `message` (scalars as text), `well_formed` and `fault`.
 
     The fault is null for a well-formed message. Otherwise it is the first that applies of
     'empty', 'not_object', 'bad_envelope' (a nested part has the wrong shape), 'bad_integer'
@@ -61,11 +61,11 @@ def decode_sql(topic: str, schema: StructType, policy: Json) -> str:
         incomplete = f"exists(array({nulls_sql(schema)}), nulls -> {absent})"
         record = _fail_if(incomplete, "'lacks a declared field'", record)
     if policy.on_malformed == "fail":
-        record = _fail_if("fault IS NOT NULL", "'is malformed: ' || fault", record)
+        record = _fail_if("NOT well_formed", "'is malformed: ' || fault", record)
     return f"""
         SELECT msg_id, received_at, msg_key, inline(array({record}))
         FROM ({_inspect_sql(topic, schema)})
-        {"WHERE fault IS NULL" if policy.on_malformed == "skip" else ""}
+        {"WHERE well_formed" if policy.on_malformed == "skip" else ""}
     """
 
 
@@ -105,28 +105,40 @@ def _outline_sql(kind: DataType) -> str:
     return f"STRUCT<{members}>"
 
 
-def _inspect_sql(topic: str, schema: StructType) -> str:
+def _parse_sql(*columns: str) -> str:
+    """SQL that reads the payload as the list `items`. `misfit` is set if anything went wrong."""
     # The parser stops after the first value. Inside a list that must end in null, anything that
     # trails the payload is a syntax error or a surplus element.
     framed = """concat('{"items":[', payload, ',null]}')"""
-    as_text = type_sql(with_leaves(schema, lambda _: StringType()))
-    parsed = (
-        f"from_json({framed}, {literal(f'items ARRAY<{as_text}>, misfit STRING')},"
-        f" map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit'))"
-    )
+    schema = literal(", ".join([*columns, "misfit STRING"]))
+    return f"from_json({framed}, {schema}, map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit'))"
+
+
+def _inspect_sql(topic: str, schema: StructType) -> str:
+    parsed = _parse_sql(f"items ARRAY<{type_sql(with_leaves(schema, lambda _: StringType()))}>")
+    # In a declared field, the parser may read on after a syntax error as it does after a wrong
+    # shape. Read without any declared field, a misfit can only be the former.
+    bad_syntax = f"{_parse_sql()}.misfit IS NOT NULL"
     one_object = "size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1) IS NULL"
     # inline(array(x)) is x, except that the optimizer cannot copy it into later filters:
-    # each payload is parsed exactly once.
-    return f"""
+    # a well-formed payload is parsed exactly once.
+    checked = f"""
         SELECT msg_id, received_at, msg_key, payload, get(items, 0) AS message,
-               CASE WHEN ({one_object}) IS NOT TRUE
-                    THEN IF(payload RLIKE {_NOT_BLANK}, 'not_object', 'empty')
+               CASE WHEN ({one_object}) IS NOT TRUE THEN 'not_object'
                     WHEN misfit IS NOT NULL THEN 'bad_envelope'
                     WHEN {_unreadable_sql("get(items, 0)", schema, True)} THEN 'bad_integer'
                     WHEN {_unreadable_sql("get(items, 0)", schema, False)} THEN 'bad_value'
-               END AS fault
+               END AS finding
         FROM (SELECT msg_id, received_at, msg_key, payload, inline(array({parsed})) FROM {topic})
     """
+    return f"""
+        SELECT * EXCEPT (finding), finding IS NULL AS well_formed,
+               CASE WHEN (payload RLIKE {_NOT_BLANK}) IS NOT TRUE THEN 'empty'
+                    WHEN finding = 'bad_envelope' AND {bad_syntax} THEN 'not_object'
+                    ELSE finding
+               END AS fault
+        FROM ({checked})
+    """
 
 
 def _unreadable_sql(value: str, kind: DataType, integers: bool) -> str:
