@@ -105,6 +105,20 @@ def _executor(number: int | None, unit: str, length: int, group: list | None, **
     }
 
 
+CLASHING_OR_INVALID_EXECUTORS = [
+    _executor(1, "minute", 7, ["level", "mtime", "level"]),
+    _executor(1, "hour", 1, [], calculate_field="Level"),
+    _executor(2, "day", 1, []),
+    _executor(None, "hour", 1, []),
+    _executor(3, "hour", 1, None),
+    None,
+]
+ODDLY_NAMED_EXECUTORS = [
+    _executor(4, "hour", 5, ["ip"], store=None, result_field_name="a `b`.c"),
+    _executor(5, "minute", 1, ["it's.absent"]),
+]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     dice = _Dice(seed)
 
@@ -177,18 +191,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             *((4, 0, 4, None, 1, "ticket"), (5, 1, 5, 2, 1, "never"), (6, 1, 1, 5, None, "off")),
         ],
         "metric_specs": [
-            (1, [1, 1, None], "errors", True, [
-                _executor(1, "minute", 7, ["level", "mtime", "level"]),
-                _executor(1, "hour", 1, [], calculate_field="Level"),
-                _executor(2, "day", 1, []),
-                _executor(None, "hour", 1, []),
-                _executor(3, "hour", 1, None),
-                None,
-            ]),
-            (2, [2, 1], "other", True, [
-                _executor(4, "hour", 5, ["ip"], store=None, result_field_name="a `b`.c"),
-                _executor(5, "minute", 1, ["it's.absent"]),
-            ]),
+            (1, [1, 1, None], "errors", True, CLASHING_OR_INVALID_EXECUTORS),
+            (2, [2, 1], "other", True, ODDLY_NAMED_EXECUTORS),
             (3, None, None, True, [_executor(6, "hour", 1, [])]),
             (4, [1], "bans", None, [_executor(7, "hour", 1, [])]),
         ],

@@ -13,6 +13,7 @@ from tests.support import assert_rows, plan_of
 from tocsin import Files, Jdbc, Sink
 from tocsin.sinks import keyed
 from tocsin.sinks.keyed import PrimaryKey
+from tocsin.sinks.relational import KeyedDatabaseTable
 from tocsin.sinks.sink import SinkTable
 from tocsin.sinks.upsert_sql import dialect_for
 from tocsin.storage import Folder
@@ -71,6 +72,30 @@ def test_a_key_digest_keeps_long_and_padded_keys_apart(spark, database_url, rows
     assert_rows(sink.read(spark), [(name, 2, "") for name in names])
 
 
+def test_keys_that_the_database_confuses_fail_the_write(database_url, rows):
+    sink = Sink("t", Jdbc(database_url, "results"), COLUMNS, key=["name"])
+    with pytest.raises(RuntimeError, match="key_digest"):
+        sink.write(rows(("a", 1, ""), ("a ", 2, "")))
+
+
+def test_rows_staged_twice_by_a_retried_task_are_merged_once(
+    spark, database_url, rows, monkeypatch
+):
+    load, retried = KeyedDatabaseTable._load, []
+
+    def load_with_a_retry(table, name, staged, match):
+        load(table, name, staged, match)
+        if not retried and not staged.isEmpty():
+            retried.append(name)
+            load(table, name, staged, match)
+
+    monkeypatch.setattr(KeyedDatabaseTable, "_load", load_with_a_retry)
+    sink = Sink("t", Jdbc(database_url, "results"), COLUMNS, key=["name"])
+    sink.write(rows(("a", 1, "")))
+    assert retried
+    assert_rows(sink.read(spark), [("a", 1, "")])
+
+
 def test_a_database_table_is_read_in_parallel_with_filters_pushed(spark, database_url, rows):
     split = {"partitionColumn": "version", "lowerBound": "0", "upperBound": "80"}
     sink = Sink("t", Jdbc(database_url, "results", split), COLUMNS, key=["name"])

@@ -141,6 +141,15 @@ def test_idle_counts_are_the_same_in_a_batch(spark, workspace, awkward_dir, targ
     assert_rows(job.sinks[0].read(spark), hosts.idle_state_counts(spark, awkward_dir).collect())
 
 
+def test_idle_counts_do_not_depend_on_how_a_hosts_rows_are_portioned(errors, target, after):
+    times = [*range(0, 500, 100), *range(601, 3000, 100)]
+    for portion in range(3):
+        errors.deliver(*(("busy", seconds) for seconds in times[portion::3]))
+    job = hosts.host_counts_job(errors.files, target, idle_seconds=100)
+    in_pairs = job.with_settings(spark={"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    assert_rows(after(in_pairs), [("busy", 24, 601, 2901)])
+
+
 @pytest.mark.parametrize("idle_seconds, count, remembered", [(1, 1, 1), (3600, 2, 2)])
 def test_the_wall_clock_forgets_keys(
     errors, target, after, state_of, idle_seconds, count, remembered

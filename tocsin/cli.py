@@ -16,6 +16,7 @@ from tocsin.streaming.control import wait_for
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out a command, in the session that `spark-submit` has configured."""
     options = _parser().parse_args(arguments)
     options.command(SparkSession.builder.getOrCreate(), options)
 

@@ -49,6 +49,7 @@ def parse_job(text: str, variables: Mapping[str, str] | None = None) -> Job:
 
 
 def step_from(document: Mapping[str, Any]) -> Step:
+    """The step that a document with a `kind` describes."""
     fields = dict(document)
     if connector := fields.get("connector"):
         options = {name: str(value) for name, value in connector.get("options", {}).items()}

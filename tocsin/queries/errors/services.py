@@ -122,6 +122,7 @@ _HOURLY_KEY = ["child_app", "hour_start"]
 
 
 def hourly_errors_table(target: Target) -> Sink:
+    """One row per service and hour, which also names the last batch that was added to it."""
     columns = f"child_app STRING, hour_start BIGINT, cnt BIGINT, {LAST_BATCH} STRING"
     return Sink("hourly_errors", target, columns, _HOURLY_KEY)
 

@@ -22,6 +22,7 @@ from tocsin import (
     read_job,
     select,
 )
+from tocsin.session import side_by_side
 from tocsin.streaming.windows import EVENT_TIME
 
 SERIOUS_ERRORS_JOB = Path(__file__).with_name("serious_errors.toml")
@@ -56,14 +57,15 @@ def submit_job(
     """The sink of a job file over the error topic, once run as a batch and once as a stream."""
     topic = logs.files(data_dir, "error_messages")
 
-    def result(run_mode: str, mode: str) -> DataFrame:
+    def result(run_mode: str) -> DataFrame:
         with Workspace(spark) as workspace:
             job = read_job(job_file, {"topic": topic.path, "target": workspace.files("sink").path})
-            workspace.run(job, mode)
+            workspace.run(job, "backlog" if run_mode == "stream" else "batch")
             (sink,) = job.sinks
             return sink.read(spark).select(F.lit(run_mode).alias("run_mode"), "*")
 
-    return result("batch", "batch").union(result("stream", "backlog"))
+    as_batch, as_stream = side_by_side(spark, result, ["batch", "stream"])
+    return as_batch.union(as_stream)
 
 
 def adhoc_select(spark: SparkSession, data_dir: str, sql: str = SENDERS_OVERVIEW) -> DataFrame:

@@ -75,6 +75,7 @@ def daily_devices_table(target: Target) -> Sink:
 
 
 def daily_device_sketches(creations: DataFrame, zone: str) -> DataFrame:
+    """The rows of `daily_devices_table` for the days that `creations` covers."""
     return (
         creations.where(filled("upf", "mtime"))
         .where(has_device())

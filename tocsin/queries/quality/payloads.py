@@ -28,6 +28,7 @@ def _of_all_topics(
 
 
 def quarantine_table(target: Target) -> Sink:
+    """Malformed messages, kept unchanged so that they can be repaired and sent again."""
     return Sink("quarantine", target, "topic STRING, msg_id BIGINT, reason STRING, payload STRING")
 
 

@@ -34,6 +34,7 @@ def corrected_windows(bans: DataFrame, zone: str) -> DataFrame:
 
 
 def corrections_table(target: Target) -> Sink:
+    """One row per half hour whose streamed count was too low."""
     columns = "mtime BIGINT, mdate STRING, on_time_count BIGINT, count_ban_key BIGINT"
     return Sink("ban_corrections", target, columns, key=["mtime"])
 

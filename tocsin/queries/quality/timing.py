@@ -25,7 +25,7 @@ from tocsin.operators.lateness import seconds_late, with_pacemaker, with_waterma
 # The whole years that 32-bit epoch seconds can hold from the epoch on.
 _PLAUSIBLE_YEARS = (1970, 2037)
 # A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def date_text_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ _PAIRING = "_pairing"
 
 
 def append(files: Files, rows: DataFrame) -> None:
+    """Add a batch job's rows to the table."""
     if Folder(rows.sparkSession, files.path).has(_COMMIT_LOG):
         raise ValueError(f"a stream appends to {files.path}; give the batch a folder of its own")
     writer = rows.write.options(**files.write_options())

@@ -21,6 +21,7 @@ from tocsin.sources.connectors import Jdbc
 
 # The length of text key columns in tables that the library creates; an index needs a limit.
 KEY_TEXT_LENGTH = 255
+_STAGING_ATTEMPTS = 3
 
 
 class KeyedDatabaseTable:
@@ -58,7 +59,7 @@ class KeyedDatabaseTable:
                 connection.execute(self._dialect.unique_index(target, match))
             self._load(staging, rows.limit(0), match)
             try:
-                self._load(staging, rows, match)
+                self._stage(connection, staging, rows, match)
                 connection.execute(
                     self._dialect.upsert(target, staging, rows.columns, match, self._key)
                 )
@@ -84,6 +85,22 @@ class KeyedDatabaseTable:
         ends = [*(f"{column} < {cut}" for cut in cuts), "1 = 1"]
         return [f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)]
 
+    def _stage(
+        self, connection: _Connection, staging: str, rows: DataFrame, match: Sequence[str]
+    ) -> None:
+        """Fill the staging table, anew if a task was lost after its commit and so wrote twice."""
+        key = ", ".join(map(self._dialect.quote, match))
+        repeats = f"SELECT {key} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1"
+        doubled = f"SELECT COUNT(*) FROM ({repeats}) repeats"
+        for _ in range(_STAGING_ATTEMPTS):
+            self._load(staging, rows, match)
+            if self._dialect.takes_repeats or not connection.number(doubled):
+                return
+            connection.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(
+            f"{self._database.table} takes different keys for equal; give it a key_digest"
+        )
+
     def _load(self, table: str, rows: DataFrame, match: Sequence[str]) -> None:
         properties = self._database.properties()
         text_keys = [name for name in match if rows.schema[name].dataType == StringType()]

@@ -11,6 +11,9 @@ from tocsin.sinks.keyed import PrimaryKey
 class Dialect:
     """Standard SQL. In every statement, `s` is the staging table and `t` the target."""
 
+    # Whether the statement copes with a row that is staged twice.
+    takes_repeats = False
+
     def quote(self, name: str) -> str:
         return '"' + name.replace('"', '""') + '"'
 
@@ -47,10 +50,13 @@ class Dialect:
 
 
 class PostgreSql(Dialect):
+    """INSERT ... ON CONFLICT."""
+
+    takes_repeats = True
+
     def upsert(
         self, table: str, staging: str, names: Sequence[str], match: Sequence[str], key: PrimaryKey
     ) -> str:
-        # DISTINCT, because a task that is retried after its commit stages its rows twice.
         return (
             f"INSERT INTO {table} AS t ({self._each('{0}', names)})"
             f" SELECT DISTINCT {self._each('{0}', names)} FROM {staging}"
@@ -61,6 +67,10 @@ class PostgreSql(Dialect):
 
 
 class MySql(Dialect):
+    """INSERT ... ON DUPLICATE KEY UPDATE, which MariaDB understands too."""
+
+    takes_repeats = True
+
     def quote(self, name: str) -> str:
         return "`" + name.replace("`", "``") + "`"
 

@@ -79,6 +79,7 @@ def field_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
 
 
 def path_sql(record: str, path: tuple[str, ...]) -> str:
+    """SQL for the field of the struct column `record` at one of `field_paths`."""
     return ".".join([record, *map(quoted, path)])
 
 

@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
 _ROWS_MERGED_AT_ONCE = 500_000
+_MERGES = {"sum": np.add, "min": np.minimum, "max": np.maximum}
 
 
 class IdleTotals:
@@ -49,10 +50,12 @@ class IdleTotals:
         if state.hasTimedOut:
             state.remove()
             return
-        parts = [frame[list(self.merges)].to_numpy(np.int64) for frame in slots]
-        if state.exists:
-            parts.append(np.array([state.get], np.int64))
-        totals = self._since_last_pause(np.concatenate(parts))
+        # Memory holds one row per stretch between two pauses, however many slots arrive.
+        stretches = np.array([state.get] if state.exists else [], np.int64)
+        for frame in slots:
+            arrived = frame[list(self.merges)].to_numpy(np.int64)
+            stretches = self._joined(np.vstack([stretches, arrived]) if stretches.size else arrived)
+        totals = tuple(stretches[-1].tolist())
         state.update(totals)
         if self.on_wall_clock:
             state.setTimeoutDuration((self.idle_seconds + 1) * 1000)
@@ -61,10 +64,10 @@ class IdleTotals:
             state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame([(*key, *totals)], columns=[*self.keys, *self.merges])
 
-    def _since_last_pause(self, parts: np.ndarray) -> tuple[int, ...]:
+    def _joined(self, parts: np.ndarray) -> np.ndarray:
+        """The parts in order of time, with those merged that no pause separates."""
         parts = parts[np.argsort(parts[:, 0])]
         pauses = parts[1:, 0] - np.maximum.accumulate(parts[:-1, 1])
-        restarts = np.flatnonzero(pauses > self.idle_seconds)
-        current = parts[restarts[-1] + 1 :] if restarts.size else parts
-        columns = zip(self.merges.values(), current.T, strict=True)
-        return tuple(int(getattr(values, how)()) for how, values in columns)
+        starts = np.flatnonzero(np.append(True, pauses > self.idle_seconds))
+        columns = zip(self.merges.values(), parts.T, strict=True)
+        return np.column_stack([_MERGES[how].reduceat(values, starts) for how, values in columns])
