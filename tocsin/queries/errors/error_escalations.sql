@@ -5,7 +5,7 @@ WITH marked AS (
     WINDOW host AS (PARTITION BY ip ORDER BY mtime, msg_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY ip ORDER BY mtime, msg_id) AS run
+    SELECT *, sum(IF(breaks, 1, 0)) OVER (PARTITION BY ip ORDER BY mtime, msg_id) AS run
     FROM marked
 )
 SELECT ip, arg_min(msg_id, (mtime, msg_id)) AS first_msg_id,

@@ -4,5 +4,5 @@ WITH marked AS (
 )
 SELECT ip, min(mtime)::BIGINT AS session_start, max(mtime)::BIGINT + 300 AS session_end,
        count(*) AS errors, max(level) AS max_level
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY ip ORDER BY mtime) AS run FROM marked)
+FROM (SELECT *, sum(IF(breaks, 1, 0)) OVER (PARTITION BY ip ORDER BY mtime) AS run FROM marked)
 GROUP BY ip, run
