@@ -76,6 +76,11 @@ class Folder:
     def is_local(self) -> bool:
         return self._files.getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The folder's entries in order; none if it does not exist."""
         if not self._files.exists(self._root):
