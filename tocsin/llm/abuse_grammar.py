@@ -44,7 +44,7 @@ _REPORTED = 0.2
 # Over how many words a target, an intent or a negator acts.
 _REACH = 4
 
-_STEM_LETTERS = 5
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
 _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r'\w+|["“”„«»,:]')
 _CLAUSE_END = re.compile(r'[.!?;]+["“”»]?|\n')
@@ -121,15 +121,15 @@ def _normalized(text: str) -> str:
     return unicodedata.normalize("NFKC", text).lower().replace("’", "'").replace("n't", " not")
 
 
-def _stem(word: str) -> str:
-    """What the inflected forms of a word share. A short word is its own stem."""
-    return word[:_STEM_LETTERS] + "*" if len(word) >= _STEM_LETTERS else word
+def _terms_of(words: Collection[str]) -> set[str]:
+    """The words and their stems: the beginnings that their inflected forms may share."""
+    lengths = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    return {word[:n] + "*" for n in lengths for word in words if len(word) > n}.union(words)
 
 
 def terms_in(text: str) -> set[str]:
     """All words and stems of a text, as a lexicon would name them."""
-    words = set(_WORD.findall(_normalized(text)))
-    return words.union(map(_stem, words))
+    return _terms_of(set(_WORD.findall(_normalized(text))))
 
 
 class Grammar:
@@ -159,7 +159,7 @@ class Grammar:
         """Paths that reach the same state with the same match are added up as they go."""
         paths = {(0, frozenset()): 1.0}
         for word in words:
-            terms = self._terms & {word, _stem(word)}
+            terms = self._terms & _terms_of([word])
             abusive = "violence" if word in VIOLENCE else "insult"
             symbol = self._classes.get(word, abusive if terms else "other")
             longer = defaultdict(float)
