@@ -31,6 +31,8 @@ FAULTS = {
         *("null", "5", '"text"', "[]", "[{}]", "{'logs':{}}", '{"logs":{"number":1}', "\x0b"),
         *("{} {}", "{},{}", "{}]", "{}}", "{},null", '{"a":1,}', '{"a":NaN}', '{"a":01}'),
         *('{"a":"raw\ttab"}', '{"a":"\\q"}', "{/* note */}", '{"logs":"text"', "\ufeff{}"),
+        *("{},null]} junk", '{},null],"x":[1', '{},{}],"x":[1', '1],"items":[{}', "{},{}]}"),
+        *("{1.5:2}", '{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":1e}', '{"a":--1.5}'),
     ],
     "bad_envelope": ['{"logs":""}', '{"logs":"{}"}', '{"logs":[{}]}', '{"logs":0}'],
     "bad_integer": [
@@ -69,6 +71,14 @@ def test_text_is_kept_whole_and_other_values_become_compact_json(spark, topic):
     )
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark, topic):
+    numbers = ["12345678.5", "0.12345678901234567890123", "1e999", "-1.50", "2E+3"]
+    texts = [*numbers, '{"t":1711900799.25,"a":[1,0.10,"0.10 \\" 1.0"]}']
+    topic.publish(*(f'{{"x":-7, "logs": {{"text": {text} }}}}' for text in texts))
+    decoded = Source("t", topic.files, MESSAGE, Json()).read(spark)
+    assert_rows(decoded.select("logs.text"), zip(texts))
+
+
 def test_other_types_and_collections_are_checked_and_converted(spark, topic):
     columns = (
         "on BOOLEAN, price DECIMAL(5,2), day DATE, ids ARRAY<BIGINT>, rates MAP<STRING,DOUBLE>"

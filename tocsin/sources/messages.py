@@ -8,6 +8,7 @@ topic's view in the catalog.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,13 @@ from tocsin.sources.schemas import type_sql, with_leaves
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _INTEGER = literal(r"\A-?[0-9]+\z")
 _NOT_BLANK = literal(r"[^ \t\r\n]")
+# Marks what the decoder adds to a payload. Senders cannot know it, so they cannot imitate it.
+_MARK = f"mark{secrets.token_hex(12)}"
+# All up to the next number with a fraction or an exponent, outside strings, and that number.
+_NEXT_FRACTION = literal(
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
 
 
 @dataclass(frozen=True)
@@ -27,11 +35,13 @@ class Json:
     """How strictly a source reads its messages.
 
     `on_malformed` is "fail" or "skip". With `fail_on_missing_field`, a declared field that is
-    absent fails the read; otherwise it is null. Undeclared fields are always ignored.
+    absent fails the read; otherwise it is null. Undeclared fields are always ignored. With
+    `keep_payload`, the table also has each message's `payload` as it arrived.
     """
 
     on_malformed: str = "fail"
     fail_on_missing_field: bool = False
+    keep_payload: bool = False
 
     def __post_init__(self) -> None:
         if self.on_malformed not in ("fail", "skip"):
@@ -62,8 +72,9 @@ def decode_sql(topic: str, schema: StructType, policy: Json) -> str:
         record = _fail_if(incomplete, "'lacks a declared field'", record)
     if policy.on_malformed == "fail":
         record = _fail_if("NOT well_formed", "'is malformed: ' || fault", record)
+    payload = "payload," if policy.keep_payload else ""
     return f"""
-        SELECT msg_id, received_at, msg_key, inline(array({record}))
+        SELECT msg_id, received_at, msg_key, {payload} inline(array({record}))
         FROM ({_inspect_sql(topic, schema)})
         {"WHERE well_formed" if policy.on_malformed == "skip" else ""}
     """
@@ -106,29 +117,51 @@ def _outline_sql(kind: DataType) -> str:
     return f"STRUCT<{members}>"
 
 
-def _parse_sql(*columns: str) -> str:
-    """SQL that reads the payload as the list `items`. `misfit` is set if anything went wrong."""
-    # The parser stops after the first value. Inside a list that must end in null, anything that
-    # trails the payload is a syntax error or a surplus element.
-    framed = """concat('{"items":[', payload, ',null]}')"""
+def _parse_sql(payload: str, *columns: str) -> str:
+    """SQL that reads the payload as the first of a list. `misfit` is set if anything went wrong."""
+    # The parser stops after the first value. Inside a list whose second item must bear the mark,
+    # anything that trails the payload is a syntax error or pushes that item out of its place.
+    framed = f"""concat('{{"{_MARK}":[', {payload}, ',{{"{_MARK}":""}}]}}')"""
     schema = literal(", ".join([*columns, "misfit STRING"]))
     return f"from_json({framed}, {schema}, map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit'))"
 
 
+def _unmarked_sql(value: str, kind: DataType) -> str:
+    """SQL for `value` with each fraction in it bare again. In an integer, it is wrong anyway."""
+    if isinstance(kind, StructType):
+        members = (
+            f"{_unmarked_sql(f'{value}.{quoted(m.name)}', m.dataType)} AS {quoted(m.name)}"
+            for m in kind
+        )
+        return f"IF({value} IS NULL, NULL, struct({', '.join(members)}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, item -> {_unmarked_sql('item', kind.elementType)})"
+    if isinstance(kind, MapType):
+        return f"transform_values({value}, (key, item) -> {_unmarked_sql('item', kind.valueType)})"
+    if isinstance(kind, IntegralType):
+        return value
+    bare = f"""replace(replace(replace({value}, '"{_MARK}'), '{_MARK}"'), '{_MARK}')"""
+    return f"IF(contains({value}, '{_MARK}'), {bare}, {value})"
+
+
 def _inspect_sql(topic: str, schema: StructType) -> str:
-    parsed = _parse_sql(f"items ARRAY<{type_sql(with_leaves(schema, lambda _: StringType()))}>")
+    # The parser would print a fraction anew, as a double. In marked quotes it keeps its digits.
+    payload = f"""regexp_replace(payload, {_NEXT_FRACTION}, '$1"{_MARK}$2{_MARK}"')"""
+    item = with_leaves(schema, lambda _: StringType()).add(_MARK, StringType())
+    parsed = _parse_sql(payload, f"{_MARK} ARRAY<{type_sql(item)}>")
     # In a declared field, the parser may read on after a syntax error as it does after a wrong
     # shape. Read without any declared field, a misfit can only be the former.
-    bad_syntax = f"{_parse_sql()}.misfit IS NOT NULL"
-    one_object = "size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1) IS NULL"
+    bad_syntax = f"{_parse_sql('payload')}.misfit IS NOT NULL"
+    first, closing = f"get({_MARK}, 0)", f"get({_MARK}, 1).{_MARK}"
+    one_object = f"size({_MARK}) = 2 AND {first} IS NOT NULL AND {closing} IS NOT NULL"
     # inline(array(x)) is x, except that the optimizer cannot copy it into later filters:
     # a well-formed payload is parsed exactly once.
     checked = f"""
-        SELECT msg_id, received_at, msg_key, payload, get(items, 0) AS message,
+        SELECT msg_id, received_at, msg_key, payload, {_unmarked_sql(first, schema)} AS message,
                CASE WHEN ({one_object}) IS NOT TRUE THEN 'not_object'
                     WHEN misfit IS NOT NULL THEN 'bad_envelope'
-                    WHEN {_unreadable_sql("get(items, 0)", schema, True)} THEN 'bad_integer'
-                    WHEN {_unreadable_sql("get(items, 0)", schema, False)} THEN 'bad_value'
+                    WHEN {_unreadable_sql(first, schema, True)} THEN 'bad_integer'
+                    WHEN {_unreadable_sql(first, schema, False)} THEN 'bad_value'
                END AS finding
         FROM (SELECT msg_id, received_at, msg_key, payload, inline(array({parsed})) FROM {topic})
     """
@@ -153,7 +186,7 @@ def _unreadable_sql(value: str, kind: DataType, integers: bool) -> str:
         return _unreadable_sql(f"map_values({value})", ArrayType(kind.valueType), integers)
     if isinstance(kind, StringType) or isinstance(kind, IntegralType) != integers:
         return "false"
-    readable = f"try_cast({value} AS {type_sql(kind)}) IS NOT NULL"
+    readable = f"try_cast({_unmarked_sql(value, kind)} AS {type_sql(kind)}) IS NOT NULL"
     if integers:
         readable = f"{value} RLIKE {_INTEGER} AND {readable}"
     return f"({value} IS NOT NULL AND NOT ({readable}))"
