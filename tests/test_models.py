@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import comb
+from random import Random
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,6 +122,42 @@ def test_clusters_follow_traces_and_otherwise_wording(spark):
     )
 
 
+def _pair_f1(causes: list, groups: list) -> float:
+    def pairs(labels) -> int:
+        return sum(comb(size, 2) for size in Counter(labels).values())
+
+    return 2 * pairs(zip(causes, groups)) / (pairs(causes) + pairs(groups))
+
+
+def test_clusters_find_causes_better_than_messages_do(spark):
+    # The errors are made up: 40 causes, each with three wordings and one noisy stack.
+    dice = Random(3)
+
+    def names(count: int) -> list[str]:
+        return ["".join(dice.choices(ascii_lowercase, k=6)) for _ in range(count)]
+
+    words, framework, errors = names(60), names(12), []
+    for cause in range(40):
+        messages = [" ".join(dice.sample(words, 4)) for _ in range(3)]
+        stack = names(7) + dice.sample(framework, 5)
+        for _ in range(75):
+            message, realm = dice.choice(messages), dice.choice(words)
+            frames = [frame for frame in stack if dice.random() < 0.9] + names(1)
+            detail = dice.choice([None, "gave up", "\n at ".join([message, *frames])])
+            errors.append((cause, message, f"<{message}>: realm: {realm}", detail))
+    errors += [(-1, "disk write failed", f"[{tag}] <disk write failed>", None) for tag in "ab"]
+    longer = "disk write failed while the journal was being rotated on the standby"
+    errors += [(-2, longer, f"<{longer}>", None)] * 9
+
+    rows = [(number, *error[2:]) for number, error in enumerate(errors)]
+    found = cluster_errors(spark.createDataFrame(rows, "msg_id INT, summary STRING, detail STRING"))
+    cluster_of = dict(found.select("signature", "cluster_id").collect())
+    causes, messages, summaries, _ = zip(*errors)
+    clusters = [cluster_of[summary] for summary in summaries]
+    assert len(set(zip(messages, clusters))) == len(set(messages))
+    assert _pair_f1(causes, clusters) > 0.95 > 0.6 > _pair_f1(causes, messages)
+
+
 def test_clusters_hold_every_error_once(spark, tables):
     signatures = """
         SELECT regexp_replace(summary, '[0-9]+', '#', 'g'), count(*) FROM error_history

@@ -1,12 +1,12 @@
 """Grouping differently worded errors that share a cause, so that one fault raises one alarm.
 
-Summaries that differ only in numbers form a signature. A signature is described twice: by the
-phrases of its wording and by the lines of its stack traces, rare ones weighing more. Similar traces
-join signatures whatever their wording; similar wording joins them unless their traces disagree.
+Summaries that differ only in numbers form a signature. Signatures with the same message form a
+kind, unless their stack traces have no line in common.
 
-Signatures are not compared with each other pair by pair. Each is compared with the commonest
-bearer of each of its features, and follows the most similar one. The chains that form end in the
-leaders of the clusters, whose number need not be known beforehand.
+A kind is then described twice: by the phrases of its whole summaries and notes, and by the lines
+of its traces. Each weighs more the more often the kind shows it and the fewer other kinds do.
+Similar traces join kinds whatever their wording, and a kind without traces joins the one that is
+worded most like it. Kinds meet in bands of weighted minimum hashes, not pair by pair.
 """
 
 from __future__ import annotations
@@ -17,118 +17,145 @@ from pyspark.sql import functions as F
 from tocsin import logs
 from tocsin.functions import errortext
 from tocsin.functions.nulls import filled
-from tocsin.operators.graphs import follow_links
+from tocsin.operators.graphs import connected_components
 from tocsin.operators.joins import join_skewed
 from tocsin.operators.ranking import first_per_key
 from tocsin.storage import materialize
 
-MIN_SIMILARITY = 0.8
-# Below the threshold, so that equal wording needs some support from the traces.
-_WORDING_SHARE = 0.77
-# A line describes a signature if it is in at least one of this many of its traces.
-_TYPICAL_ONE_IN = 10
-_WEIGHT_BITS = 18
+MIN_SIMILARITY = 0.7
+_BANDS = 16
+_FEATURE = ["in_trace", "feature"]
 
 
-def _wording_features(signatures: DataFrame) -> DataFrame:
-    """Single words and pairs of words, from the message if the summary sets one apart."""
-    text = F.coalesce(errortext.message(F.col("signature")), "signature")
-    phrases = "transform(words, (word, at) -> concat_ws(' ', word, get(words, at + 1)))"
-    return signatures.withColumn("words", errortext.words(text)).selectExpr(
-        "id", "errors", "false AS in_trace", f"explode(array_union(words, {phrases})) AS feature"
-    )
+def _features(texts: DataFrame) -> DataFrame:
+    """For each signature, in how many of its errors each phrase and each trace line is `seen`."""
+
+    def phrases(words: str) -> Column:
+        pairs = f"transform({words}, (word, at) -> concat_ws(' ', word, get({words}, at + 1)))"
+        return F.concat(words, F.expr(pairs))
 
+    def tagged(items: Column, in_trace: bool) -> Column:
+        tag = F.lit(in_trace).alias("in_trace")
+        distinct = F.array_distinct(items)
+        return F.transform(distinct, lambda item: F.struct(tag, F.xxhash64(item).alias("feature")))
 
-def _trace_features(texts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The code locations and opening lines that are typical of each signature's traces."""
-    opening = errortext.single_spaced(F.substring_index("trace", "\n", 1))
-    lines = (
-        texts.withColumn("frames", errortext.stack_frames(F.col("trace")))
-        .withColumn("lines", F.array_union(F.array(errortext.signature(opening)), "frames"))
-        .selectExpr("*", "posexplode(IF(size(frames) > 0, lines, NULL)) AS (place, feature)")
-        .groupBy("signature", "feature")
-        .agg(F.sum("errors").alias("seen"), F.expr("sum(IF(place = 0, errors, 0)) AS opened"))
+    trace = F.when(F.col("is_traced"), F.col("detail")).otherwise("")
+    lines = F.array_remove(F.transform(F.split(trace, "\n"), errortext.single_spaced), "")
+    worded = texts.withColumns(
+        {
+            "words": errortext.words(F.col("signature")),
+            "noted": errortext.words(F.when(~F.col("is_traced"), F.col("detail"))),
+        }
     )
-    traces = lines.groupBy("signature").agg(F.sum("opened").alias("traces"))
+    wording = F.concat(phrases("words"), phrases("noted"))
     return (
-        join_skewed(lines, traces.join(signatures, "signature"), ["signature"])
-        .where(f"seen * {_TYPICAL_ONE_IN} >= traces")
-        .selectExpr("id", "errors", "true AS in_trace", "feature")
+        worded.select("*", F.inline(F.concat(tagged(wording, False), tagged(lines, True))))
+        .groupBy("signature", *_FEATURE)
+        .agg(F.sum("errors").alias("seen"))
     )
 
 
-def _item(feature: str, weight: str) -> Column:
-    """A feature's hash and weight as one number, because lists of numbers intersect quickly."""
-    return F.shiftleft(F.xxhash64(feature), _WEIGHT_BITS) + F.ceil(F.col(weight) * 100)
+def _kinds(signatures: DataFrame, features: DataFrame) -> DataFrame:
+    """`signatures` with the `kind` of each."""
 
+    def to_commonest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        commonest = rows.groupBy(*keys).agg(F.expr("min((-errors, id)).id AS b"))
+        return join_skewed(rows, commonest, keys)
 
-def _mass(items: Column | str) -> Column:
-    weights = F.transform(items, lambda item: item.bitwiseAND(2**_WEIGHT_BITS - 1))
-    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+    sharing_a_line = to_commonest(features.where("in_trace"), ["message", "feature"])
+    without_traces = to_commonest(signatures, ["message"]).where("NOT is_traced")
+    links = sharing_a_line.selectExpr("id AS a", "b").union(without_traces.select("id", "b"))
+    return materialize(_labelled(signatures, "id", links, "kind"), "error-kinds")
 
 
-def _similarity() -> Column:
-    """How well a leader accounts for a signature, from 0 to 1."""
-    shared_wording = _mass(F.array_intersect("wording", "leader_wording"))
-    wording = F.try_divide(shared_wording, F.sqrt(_mass("wording") * _mass("leader_wording")))
-    # A rare signature has shown only some of its fault's traces, so only its own lines count.
-    trace = F.try_divide(_mass(F.array_intersect("trace", "leader_trace")), _mass("trace"))
-    both_traced = (F.size("trace") > 0) & (F.size("leader_trace") > 0)
-    blend = _WORDING_SHARE * wording + (1 - _WORDING_SHARE) * trace
-    return F.when(both_traced, F.greatest(trace, blend)).otherwise(wording)
+def _profiles(features: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The `weight` of each kind's features. Its wording and its traces are unit vectors."""
+    shown = join_skewed(features, kinds.select("id", "kind"), ["id"])
+    shown = shown.groupBy("kind", *_FEATURE).agg(F.sum("seen").alias("seen"))
+    rarity = F.log1p(kinds.where("id = kind").count() / F.count("*")).alias("rarity")
+    weighted = join_skewed(shown, shown.groupBy(*_FEATURE).agg(rarity), _FEATURE)
+    weighted = materialize(weighted.withColumn("weight", F.expr("seen * rarity")), "kind-features")
+    lengths = weighted.groupBy("kind", "in_trace").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    unit = join_skewed(weighted, lengths, ["kind", "in_trace"])
+    return materialize(unit.selectExpr("kind", *_FEATURE, "weight / norm AS weight"), "profiles")
 
 
-def _closest_leaders(features: DataFrame, signatures: int) -> DataFrame:
-    """Each signature's link (`node`, `target`) to a commoner one, if one is similar enough."""
-    feature = ["in_trace", "feature"]
-    bearers = features.groupBy(*feature).agg(
-        F.pow(F.log1p(signatures / F.count("*")), 2).alias("weight"),
-        F.expr("min((-errors, id)).id AS leader"),
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) of kinds. Each band draws another of a bucket's kinds to meet the rest."""
+    uniform = "(pmod(xxhash64(feature, band, {0}), 1000000007) + 1) / 1000000008"
+    least = f"min_by(feature, -ln({uniform}) / weight)"
+    buckets = (
+        profiles.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
+        .groupBy("kind", "in_trace", "band")
+        .agg(F.expr(f"xxhash64(in_trace, band, {least.format(0)}, {least.format(1)}) AS bucket"))
     )
-    weighted = materialize(join_skewed(features, bearers, feature), "signature-features")
-    item = _item("feature", "weight")
-    profiles = weighted.groupBy("id").agg(
-        F.collect_list(F.when(~F.col("in_trace"), item)).alias("wording"),
-        F.collect_list(F.when(F.col("in_trace"), item)).alias("trace"),
+    drawn = buckets.groupBy("bucket").agg(F.expr("min_by(kind, xxhash64(kind, band)) AS drawn"))
+    pairs = join_skewed(buckets, drawn, ["bucket"]).where("kind <> drawn")
+    return pairs.selectExpr("least(kind, drawn) AS a", "greatest(kind, drawn) AS b").distinct()
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """The candidates that are similar enough, by the cosines of their profiles."""
+    of_a, of_b = (profiles.toDF(side, *_FEATURE, f"{side}_weight") for side in "ab")
+    shared = join_skewed(join_skewed(_candidates(profiles), of_a, ["a"]), of_b, ["b", *_FEATURE])
+    cosines = shared.groupBy("a", "b").agg(
+        F.expr("round(sum(IF(in_trace, a_weight * b_weight, 0)), 9) AS traces"),
+        F.expr("round(sum(IF(in_trace, 0, a_weight * b_weight)), 9) AS wording"),
     )
-    candidates = weighted.where("id <> leader").select("id", "leader").distinct()
-    leaders = profiles.toDF("leader", "leader_wording", "leader_trace")
-    return (
-        join_skewed(candidates.join(profiles, "id"), leaders, ["leader"])
-        .select("id", "leader", _similarity().alias("similarity"))
-        .transform(first_per_key, ["id"], [F.desc("similarity"), "leader"])
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-        .selectExpr("id AS node", "leader AS target")
+    cosines = materialize(cosines, "kind-similarities")
+    by_traces = cosines.where(f"greatest(traces, (traces + wording) / 2) >= {MIN_SIMILARITY}")
+    # With one link only, a kind without traces cannot bridge two kinds whose traces disagree.
+    by_wording = (
+        cosines.where(f"wording >= {MIN_SIMILARITY}")
+        .selectExpr("stack(2, a, b, b, a) AS (kind, other)", "wording")
+        .join(profiles.where("in_trace").select("kind").distinct(), "kind", "anti")
+        .transform(first_per_key, ["kind"], [F.desc("wording"), "other"])
     )
+    return by_traces.select("a", "b").union(by_wording.select("kind", "other"))
+
+
+def _labelled(rows: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
+    """`rows` with the least node that `links` connect theirs to."""
+    joined = join_skewed(rows, connected_components(links).toDF(node, label), [node], "left")
+    return joined.withColumn(label, F.coalesce(label, node))
 
 
 def cluster_errors(errors: DataFrame) -> DataFrame:
-    """One row per signature, with its cluster's id, leading signature and size.
+    """One row per signature, with its cluster's id, commonest signature and size.
 
-    A cluster's id is the first `msg_id` of its commonest signature.
+    A cluster's id is its first `msg_id`.
     """
-    trace = F.when(F.col("detail").contains(errortext.STACK_ENTRY_MARKER), F.col("detail"))
-    texts = materialize(
+    texts = (
         errors.where(filled("summary"))
-        .groupBy(errortext.signature(F.col("summary")).alias("signature"), trace.alias("trace"))
-        .agg(F.min("msg_id").alias("id"), F.count("*").alias("errors")),
-        "error-texts",
-    )
-    signatures = materialize(
-        texts.groupBy("signature").agg(F.min("id").alias("id"), F.sum("errors").alias("errors")),
-        "signatures",
+        .groupBy(
+            errortext.signature(F.col("summary")).alias("signature"),
+            errortext.signature(F.coalesce("detail", F.lit(""))).alias("detail"),
+        )
+        .agg(F.min("msg_id").alias("id"), F.count("*").alias("errors"))
+        .withColumn("is_traced", F.size(errortext.stack_frames(F.col("detail"))) > 0)
     )
-    features = _wording_features(signatures).union(_trace_features(texts, signatures))
-    roots = follow_links(_closest_leaders(features, signatures.count()))
-    members = signatures.join(roots, F.col("id") == F.col("node"), "left").selectExpr(
-        "signature", "errors", "coalesce(root, id) AS cluster_id", "root IS NULL AS leads"
+    texts = materialize(texts, "error-texts")
+    signature = F.col("signature")
+    words = F.concat_ws(" ", errortext.words(F.coalesce(errortext.message(signature), signature)))
+    signatures = texts.groupBy("signature").agg(
+        F.min("id").alias("id"),
+        F.sum("errors").alias("errors"),
+        F.bool_or("is_traced").alias("is_traced"),
+        F.when(words != "", words).otherwise(signature).alias("message"),
     )
+    signatures = materialize(signatures, "signatures")
+    features = join_skewed(_features(texts), signatures, ["signature"]).drop("signature")
+    features = materialize(features, "signature-features")
+
+    kinds = _kinds(signatures, features)
+    members = _labelled(kinds, "kind", _links(_profiles(features, kinds)), "cluster_id")
     clusters = members.groupBy("cluster_id").agg(
-        F.max(F.when(F.col("leads"), F.col("signature"))).alias("cluster_signature"),
+        F.expr("min((-errors, id, signature)).signature AS cluster_signature"),
         F.count("*").alias("cluster_signatures"),
         F.sum("errors").alias("cluster_errors"),
     )
-    return join_skewed(members.drop("leads"), clusters, ["cluster_id"])
+    listed = members.select("signature", "errors", "cluster_id")
+    return join_skewed(listed, clusters, ["cluster_id"])
 
 
 def error_summary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

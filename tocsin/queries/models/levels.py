@@ -17,15 +17,16 @@ from tocsin.storage import materialize
 MILDEST, FATAL = 1, 5
 # What is predicted when there is nothing to learn from.
 _UNINFORMED_LEVEL = 3
-_WORDING = ["service", "signature"]
+_WORDING = ["service", "signature", "detail_words"]
 
 
 def _with_features(wordings: DataFrame) -> DataFrame:
-    """The words of the summary, and as terms of their own its tag, its message and the service."""
+    """The words of the summary and of the detail, its tag, its message and the service."""
     text = F.col("signature")
     traits = {"tag": errortext.tag(text), "message": errortext.message(text), "in": "service"}
     named = (F.concat_ws(" ", F.lit(f"{name}:"), value) for name, value in traits.items())
-    terms = wordings.withColumn("terms", F.concat(errortext.words(text), F.array(*named)))
+    words = F.concat(errortext.words(text), F.split("detail_words", " "))
+    terms = wordings.withColumn("terms", F.concat(words, F.array(*named)))
     hasher = HashingTF(numFeatures=2**13, binary=True, inputCol="terms", outputCol="features")
     return hasher.transform(terms)
 
@@ -48,9 +49,10 @@ def error_level_prediction(
 ) -> DataFrame:
     """A predicted level for each error from `cut` on, without a time, or without a usable level.
 
-    Numbers in a summary say nothing about its level. So the model learns from, and is asked
-    about, each service's signatures once, however many errors share them.
+    Numbers in a text say nothing about its level. So the model learns from, and is asked about,
+    each wording of a service's summaries and details once, however many errors share it.
     """
+    detail_words = F.sort_array(F.array_distinct(errortext.words(F.col("detail"))))
     teaches = F.col("level").between(MILDEST, FATAL) & (F.col("mtime") < cut)
     errors = materialize(
         logs.read(spark, data_dir, "error_history")
@@ -59,6 +61,7 @@ def error_level_prediction(
             "level",
             F.coalesce("child_app", F.lit("")).alias("service"),
             F.coalesce(errortext.signature(F.col("summary")), F.lit("")).alias("signature"),
+            F.concat_ws(" ", detail_words).alias("detail_words"),
             F.coalesce(teaches, F.lit(False)).alias("teaches"),
         )
         .distinct(),
