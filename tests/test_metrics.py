@@ -3,6 +3,8 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.sql import functions as F
+
 from tocsin import logs, select
 from tocsin.plans.metrics import Metric, read_metrics
 from tocsin.queries.alarms.specs import metric_spec_run, metrics_job
@@ -54,3 +56,10 @@ def test_each_metric_closes_its_own_windows_and_resumes_when_another_is_added(
     minutes, hours, added = metric(1, 60), metric(2, 3600), metric(3, 3600)
     assert counts_after([minutes, hours], 10, 70) == [{0: 1, 60: 1}, {0: 2}]
     assert counts_after([added, minutes, hours], 20, 80) == [{0: 2}, {0: 1, 60: 2}, {0: 4}]
+
+
+def test_any_number_of_metrics_is_read(spark, sample_dir):
+    spec = logs.read(spark, sample_dir, "metric_specs").where("spec_id = 2")
+    many = spec.withColumn("executors", F.array_repeat(F.col("executors")[0], 2_100))
+    metrics, _ = read_metrics(many)
+    assert len({metric.table for metric in metrics}) == 2_100

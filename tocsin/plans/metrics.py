@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Row
 from tocsin.functions.times import HOUR, MINUTE
 
 UNIT_SECONDS = {"minute": MINUTE, "hour": HOUR}
-# Specs are written by hand and each metric becomes a table; more than this is a mistake.
-MAX_METRICS = 2_000
 
 
 @dataclass(frozen=True)
@@ -65,10 +63,8 @@ def read_metrics(specs: DataFrame) -> tuple[list[Metric], list[Rejection]]:
         .selectExpr("spec_id", "app_ids", "log_name", "posexplode(executors) AS (place, executor)")
         .select("spec_id", "app_ids", "log_name", "place", "executor.*")
         .orderBy("spec_id", "place")
-        .take(MAX_METRICS + 1)
+        .collect()
     )
-    if len(executors) > MAX_METRICS:
-        raise ValueError(f"over {MAX_METRICS} metrics are enabled; spread them over several jobs")
     metrics, rejections = [], []
     tables: dict[str, set[str]] = {}
     for executor in executors:
