@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.support import assert_rows, plan_of
-from tocsin import Insert, Job, LocationFunction, Settings, Sink, Source, logs
+from tocsin import Insert, Job, LocationFunction, Settings, Sink, Source, logs, select
 from tocsin.operators.joins import BROADCAST_LIMIT_SETTING
 from tocsin.operators.locations import IpLocations
 from tocsin.session import child_session
@@ -76,6 +76,17 @@ def test_both_forms_work_on_a_stream(spark, workspace, feed, limit):
     workspace.run(Job("locate", "any", steps, Settings(spark=limit)))
     for sink in sinks:
         assert_rows(sink.read(spark), [("0.0.0.1", "a,b,c")] * 2 + [("bad", None)])
+    assert_rows(select(spark, workspace.database, "SELECT ip2location('0.0.0.2')"), [("a,b,c",)])
+
+
+def test_the_shuffled_function_spreads_a_hot_address_and_gathers_no_ranges(spark):
+    settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"}
+    session = child_session(spark, settings)
+    IpLocations(session.createDataFrame([(1, 2, "a", "b", "c")], RANGE_COLUMNS)).register()
+    hosts = session.range(1_600, numPartitions=16).selectExpr("IF(id < 0, '', '0.0.0.1') AS ip")
+    located = hosts.selectExpr("ip2location(ip)")
+    assert "Aggregate" not in plan_of(located)
+    assert max(located.rdd.glom().map(len).collect()) <= 800
 
 
 def test_a_taken_name_is_left_alone(spark):

@@ -6,12 +6,13 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of, write_tables
 from tocsin.queries.alarms import errors, thresholds
 from tocsin.queries.errors import reports, texts, trends
 from tocsin.queries.operations import user_sql
 from tocsin.queries.players import accounts, bans, servers
 from tocsin.queries.quality import payloads, repairs, timing
+from tocsin.session import child_session
 
 # For each query, the most table scans and shuffles that it may take.
 BUDGETS = {
@@ -20,7 +21,6 @@ BUDGETS = {
     reports.local_day_counts: (1, 2),
     reports.error_rollup: (1, 2),
     reports.service_error_stats: (1, 2),
-    reports.top_summaries_per_service: (1, 2),
     reports.noisiest_sources_page: (1, 1),
     errors.not_null_rejects: (1, 1),
     thresholds.alarm_rule_hits: (2, 2),
@@ -57,6 +57,38 @@ def test_scans_read_only_what_is_needed(spark, sample_dir):
     assert "PushedFilters: [IsNotNull(child_app), IsNotNull(mtime)]" in plan
 
 
-def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
-    plan = plan_of(reports.top_summaries_per_service(spark, sample_dir))
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
+@pytest.fixture
+def small_tasks(spark):
+    """A session that treats a few kilobytes as a cluster would treat gigabytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    return child_session(spark, settings)
+
+
+def largest_task(rows) -> int:
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+def test_a_service_with_nothing_but_ties_is_ranked_by_many_tasks(small_tasks, tmp_path):
+    summaries = ["top", "top", *(f"{number:05d}" for number in range(5_000))]
+    errors = [{"child_app": "api", "summary": summary} for summary in summaries]
+    data_dir = write_tables(tmp_path, {"error_history": errors})
+    ranked = reports.top_summaries_per_service(small_tasks, data_dir)
+    ties = (("api", f"{number:05d}", 1, 2, 2, number + 2) for number in range(5_000))
+    assert_rows(ranked, [("api", "top", 2, 1, 1, 1), *ties])
+    assert largest_task(ranked) < 5_000 / 3
+
+
+def test_a_role_with_very_many_creations_is_joined_by_many_tasks(small_tasks, tmp_path):
+    tables = {
+        "role_creations": [{"msg_id": n, "role_id": 0 if n % 4 else n} for n in range(40_000)],
+        "ban_history": [{"msg_id": 1, "role_id": 0}, {"msg_id": 2, "role_id": -1}],
+    }
+    joined = bans.ban_role_join(small_tasks, write_tables(tmp_path, tables))
+    assert joined.count() == 30_002
+    assert largest_task(joined) < 30_000 / 3

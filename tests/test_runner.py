@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,7 @@ from tocsin import (
     Sink,
     Source,
     View,
+    Workspace,
     logs,
     parse_job,
     select,
@@ -113,13 +115,76 @@ def test_a_forced_start_keeps_the_earlier_state_beside_its_own(spark, tmp_path,
 
 
 def test_saved_state_is_not_resumed_under_other_sql_unasked(spark, workspace, job, topic, counts):
-    tick(topic, 60)
+    tick(topic, 1, 2, 3)
     workspace.run(job)
-    changed = replace(job, steps=[*job.tables, Insert("counts", per_window("1 hour"))])
+    tick(topic, 4)
+    hourly = replace(job, steps=[*job.tables, Insert("counts", per_window("1 hour"))])
+    for start in (workspace.runner.run, workspace.runner.rebuild):
+        with pytest.raises(QueryChanged):
+            start(hourly, "backlog")
+    assert_rows(counts.read(spark), [(0, 3)])
+
+    reworded = replace(job, steps=[*job.tables, Insert("counts", per_window("60 seconds"))])
+    workspace.runner.rebuild(reworded, "backlog", accept_changes=True).wait()
+    assert_rows(counts.read(spark), [(0, 4)])
+    workspace.run(reworded)
     with pytest.raises(QueryChanged):
-        workspace.run(changed)
-    workspace.runner.rebuild(changed, "backlog").wait()
-    workspace.run(changed)
+        workspace.run(job)
+
+
+def test_a_start_at_the_latest_goes_by_position_not_by_time(spark, workspace, job, topic, counts):
+    moment, payload = datetime(2024, 4, 1, tzinfo=UTC), '{"logs":{"mtime":60}}'
+    topic.deliver((1, moment, None, payload))
+    workspace.run(job, start_at="latest")
+    topic.deliver((2, moment, None, payload), (3, moment.replace(year=2020), None, payload))
+    workspace.run(job)
+    assert_rows(counts.read(spark), [(60, 2)])
+
+
+def test_a_qualified_source_is_streamed_or_refused(spark, workspace, job, topic):
+    name = f"{workspace.database}.ticks"
+    sink = Sink("copies", workspace.files("copies"), "origin STRING, mtime INT")
+    sql = f"SELECT '{name}', {name}.logs.mtime FROM `{workspace.database}` . TICKS"
+    for seconds in (1, 2):
+        tick(topic, seconds)
+        workspace.run(replace(job, steps=[job.steps[0], sink, Insert("copies", sql)]))
+    assert_rows(sink.read(spark), [(name, 1), (name, 2)])
+
+    hidden = Insert("copies", lambda scope: scope.spark.table(name).select("msg_key", "msg_id"))
+    with pytest.raises(ValueError, match="only once"):
+        workspace.run(replace(job, steps=[hidden]))
+
+
+def test_a_view_serves_later_jobs_of_any_database_with_its_event_time(spark, workspace, job, topic):
+    def define(condition: str) -> None:
+        view = View("recent", f"SELECT etime, 1 AS recent FROM ticks WHERE {condition}")
+        workspace.run(replace(job, steps=[job.steps[0], view]), "batch")
+
+    define("logs.mtime > 5")
+    tick(topic, 1, 10, 70)
+    assert_rows(select(spark, workspace.database, "SELECT sum(recent) FROM recent"), [(2,)])
+    with Workspace(spark) as elsewhere:
+        closed = Sink("closed", elsewhere.files("closed"), "start INT, ticks INT")
+        sql = per_window("1 minute").replace("ticks", f"{workspace.database}.recent")
+        reader = replace(job, steps=[closed, Insert("closed", sql)])
+        elsewhere.run(reader)
+        assert_rows(closed.read(spark), [(0, 1)])
+        define("true")
+        with pytest.raises(QueryChanged):
+            elsewhere.run(reader)
+
+
+def test_a_filter_that_can_turn_false_does_not_pass_unnoticed(workspace, job, caplog):
+    def run(condition: str) -> None:
+        insert = Insert("counts", f"{per_window('1 minute')} HAVING {condition}")
+        workspace.run(replace(job, steps=[*job.tables, insert]), force=True)
+
+    with pytest.raises(ValueError, match="remove_when"):
+        run("count(*) < 2")
+    run("2 <= count(*) AND min(logs.mtime) < 5 AND window.start IS NOT NULL")
+    assert "remove_when" not in caplog.text
+    run("avg(logs.mtime) > 2")
+    assert "remove_when" in caplog.text
 
 
 def test_the_first_error_ends_the_submission(spark, workspace, job):

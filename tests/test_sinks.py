@@ -8,15 +8,17 @@ from random import Random
 import duckdb
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, plan_of
-from tocsin import Files, Jdbc, Sink
+from tocsin import Files, Jdbc, Kafka, Sink
 from tocsin.sinks import keyed
 from tocsin.sinks.keyed import PrimaryKey
 from tocsin.sinks.relational import KeyedDatabaseTable
 from tocsin.sinks.sink import SinkTable
 from tocsin.sinks.upsert_sql import dialect_for
 from tocsin.storage import Folder
+from tocsin.streaming.upkeep import group_moves, incremented
 
 COLUMNS = "name STRING, version INT, note STRING"
 
@@ -56,6 +58,60 @@ def test_an_older_version_never_replaces_a_newer(spark, target, rows):
     )
 
 
+def test_a_row_removes_its_key_unless_it_is_older(spark, target, rows):
+    sink = Sink("t", target, COLUMNS, ["name"], ["version"], remove_when="note = 'gone'")
+    sink.write(rows(("a", 5, None), ("b", 5, "stays"), ("c", 5, "gone")))
+    for _ in range(2):
+        sink.write(rows(("a", 6, "gone"), ("b", 4, "gone"), ("d", 1, "new")))
+        assert_rows(sink.read(spark), [("b", 5, "stays"), ("d", 1, "new")])
+
+
+def test_upkeep_shuffles_only_the_stored_rows_of_the_batchs_keys(spark, files):
+    columns = "member BIGINT, team INT, version INT, last_batch STRING"
+    table = SinkTable(spark, Sink("t", files, columns, key=["member"]))
+    for version in (1, 2):
+        table.write(spark.range(1_000).selectExpr("id", "id % 3", str(version), "'earlier'"))
+    batch = spark.range(7, 9).selectExpr("id AS member", "5 AS team", "3 AS version")
+    moves = group_moves(table, batch, "member", "team", ["version"])
+    added = incremented(table, batch.drop("team"), ["member"], "version", "next")
+    for rows in (moves, added):
+        above_the_scan = plan_of(rows).split("FileScan")[0]
+        assert above_the_scan.rindex("LeftSemi, BuildRight") > above_the_scan.rindex("Exchange")
+        assert "GreaterThanOrEqual(member,7)" in plan_of(rows)
+    assert_rows(moves, [(5, 2), (1, -1), (2, -1)])
+    assert_rows(added, [(7, 5, "next"), (8, 5, "next")])
+
+
+def test_folders_of_earlier_runs_are_listed_for_expiry(spark, files, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_OPEN_FOLDERS", 2)
+    sink = Sink("t", files, COLUMNS, key=["name"])
+    for name in "abcd":
+        sink.write(rows((name, 1, "")))
+    table = keyed.KeyedFiles(spark, files.path, sink.schema, PrimaryKey(["name"]))
+    replaced = {Path(path).name for path in table.replaced_folders()}
+    needed = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert len(needed) == 2
+    assert replaced == {path.name for path in Path(files.path).iterdir()} - needed
+
+
+def test_a_topic_sink_publishes_json_messages(spark, files, monkeypatch):
+    columns = "msg_key STRING, logs STRUCT<text STRING, number INT>"
+    written = spark.sql("SELECT 'k', ('a \"b\"', NULL)")
+    sink = Sink("t", files, columns, topic=True)
+    sink.write(written)
+    assert sink.read(spark).collect() == [("k", ('a "b"', None))]
+
+    # The broker is made up, and a list stands in for it.
+    sent = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **how: sent.append((how, writer._df.collect()))
+    )
+    Sink("t", Kafka("broker.invalid:9092", "out"), columns, topic=True).write(written)
+    ((how, records),) = sent
+    assert (how["format"], how["topic"]) == ("kafka", "out")
+    assert records == [("k", '{"logs":{"text":"a \\"b\\"","number":null}}')]
+
+
 def test_the_oldest_row_can_be_kept_by_several_version_columns(spark, target):
     columns = "name STRING, time INT, arrival INT"
     sink = Sink("t", target, columns, ["name"], ["time", "arrival"], keep_oldest=True)
@@ -64,16 +120,21 @@ def test_the_oldest_row_can_be_kept_by_several_version_columns(spark, target):
     assert_rows(sink.read(spark), [("a", 4, 9), ("b", 5, 4), ("c", 5, 5)])
 
 
-def test_a_key_digest_keeps_long_and_padded_keys_apart(spark, database_url, rows):
+@pytest.mark.parametrize("digest", [None, "digest"])
+def test_a_key_digest_keeps_long_and_padded_keys_apart(spark, database_url, rows, digest):
     names = ["a", "a ", "A", "x" * 5000 + "1", "x" * 5000 + "2"]
-    sink = Sink("t", Jdbc(database_url, "results", key_digest="digest"), COLUMNS, key=["name"])
+    sink = Sink("t", Jdbc(database_url, "results", key_digest=digest), COLUMNS, key=["name"])
     for version in (1, 2):
         sink.write(rows(*((name, version, "") for name in names)))
     assert_rows(sink.read(spark), [(name, 2, "") for name in names])
 
 
-def test_keys_that_the_database_confuses_fail_the_write(database_url, rows):
+def test_keys_that_an_existing_table_confuses_fail_the_write(spark, database_url, rows):
+    own_types = {"createTableColumnTypes": "name VARCHAR(900)"}
+    rows().write.jdbc(database_url, "results", properties=own_types)
     sink = Sink("t", Jdbc(database_url, "results"), COLUMNS, key=["name"])
+    sink.write(rows(("x" * 800, 1, "")))
+    assert_rows(sink.read(spark), [("x" * 800, 1, "")])
     with pytest.raises(RuntimeError, match="key_digest"):
         sink.write(rows(("a", 1, ""), ("a ", 2, "")))
 
@@ -83,11 +144,11 @@ def test_rows_staged_twice_by_a_retried_task_are_merged_once(
 ):
     load, retried = KeyedDatabaseTable._load, []
 
-    def load_with_a_retry(table, name, staged, match):
-        load(table, name, staged, match)
+    def load_with_a_retry(table, name, staged):
+        load(table, name, staged)
         if not retried and not staged.isEmpty():
             retried.append(name)
-            load(table, name, staged, match)
+            load(table, name, staged)
 
     monkeypatch.setattr(KeyedDatabaseTable, "_load", load_with_a_retry)
     sink = Sink("t", Jdbc(database_url, "results"), COLUMNS, key=["name"])

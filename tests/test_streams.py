@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
+from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tocsin import EachBatch, logs
+from tocsin import EachBatch, Insert, Jdbc, Job, RunningTotals, Settings, Sink, Source, logs
 from tocsin.queries.alarms.bans import banned_players_job, deduplicated_bans_job
 from tocsin.queries.alarms.errors import error_alarm_job
 from tocsin.queries.errors import hosts, services
 from tocsin.queries.operations.drills import crash_after_write
 from tocsin.queries.operations.exports import error_ingest_job
 from tocsin.queries.players import ban_streams, signups
+from tocsin.queries.players.watchlist import watchlist_job
+from tocsin.sinks import keyed
 from tocsin.sources.connectors import TOPIC_COLUMNS
 from tocsin.storage import Folder
 from tocsin.streaming.sessions import signal_end_of_input
@@ -57,6 +61,20 @@ def state_of(spark, workspace):
     return read
 
 
+@pytest.fixture
+def remembered(spark, workspace, monkeypatch):
+    """The hosts in the state of a job's running totals, which is compacted at every write."""
+    monkeypatch.setattr(keyed, "MAX_OPEN_FOLDERS", 1)
+
+    def read(job):
+        start = f"{workspace.runner.state_root}/{workspace.database}/{job.name}/start-0001"
+        state = Folder(spark, f"{start}/outputs/{job.outputs[0].name}/totals")
+        newest = max(name for name in state.names() if name.startswith("writes-0000000001"))
+        return {row.ip for row in spark.read.parquet(state / newest).select("key.ip").collect()}
+
+    return read
+
+
 def fail_after_applying(workspace, job):
     *declarations, output = job.steps
 
@@ -123,7 +141,7 @@ def test_known_accounts_survive_a_restart_and_yield_to_an_earlier_creation(feed,
     assert_rows(after(job).select("account_name", "msg_id"), [("a", 1), ("b", 4)])
 
 
-def test_idle_hosts_start_again_and_leave_the_state(errors, target, after, state_of):
+def test_idle_hosts_start_again_and_leave_the_state(errors, target, after, remembered):
     job = hosts.host_counts_job(errors.files, target, idle_seconds=100)
     errors.deliver(("steady", 1000), ("pausing", 1000), ("gone", 990))
     after(job)
@@ -132,7 +150,7 @@ def test_idle_hosts_start_again_and_leave_the_state(errors, target, after, state
     errors.deliver(("steady", 1150))
     expected = [("steady", 4, 950, 1150), ("pausing", 1, 1101, 1101), ("gone", 1, 990, 990)]
     assert_rows(after(job), expected)
-    assert_rows(state_of(job).select("key.ip"), [("steady",), ("pausing",)])
+    assert remembered(job) == {"steady", "pausing"}
 
 
 def test_idle_counts_are_the_same_in_a_batch(spark, workspace, awkward_dir, target):
@@ -146,21 +164,98 @@ def test_idle_counts_do_not_depend_on_how_a_hosts_rows_are_portioned(errors, tar
     for portion in range(3):
         errors.deliver(*(("busy", seconds) for seconds in times[portion::3]))
     job = hosts.host_counts_job(errors.files, target, idle_seconds=100)
-    in_pairs = job.with_settings(spark={"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    assert_rows(after(in_pairs), [("busy", 24, 601, 2901)])
+    assert_rows(after(job), [("busy", 24, 601, 2901)])
 
 
-@pytest.mark.parametrize("idle_seconds, count, remembered", [(1, 1, 1), (3600, 2, 2)])
-def test_the_wall_clock_forgets_keys(
-    errors, target, after, state_of, idle_seconds, count, remembered
-):
+@pytest.mark.parametrize("idle_seconds, count", [(1, 1), (3600, 2)])
+def test_the_wall_clock_forgets_keys(errors, target, after, remembered, idle_seconds, count):
     job = hosts.host_totals_job(errors.files, target, idle_seconds)
     errors.deliver(("back", 5), ("gone", None))
     after(job)
     time.sleep(2)
     errors.deliver(("back", 5))
-    assert_rows(after(job), [("back", count, None, 5), ("gone", 1, None, None)])
-    assert state_of(job).count() == remembered
+    assert_rows(after(job), [("back", count, None, 5, None), ("gone", 1, None, None, None)])
+    errors.deliver(("back", 5))
+    after(job)
+    assert len(remembered(job)) == count
+
+
+def test_running_totals_keep_their_types_through_a_repeated_batch(feed, target, after, monkeypatch):
+    sales = feed("shop STRING, price DECIMAL(6,2), share DOUBLE, note STRING")
+    measures = {
+        "price": ("sum", "price"),
+        "share": ("sum", "share"),
+        "mean": ("avg", "price"),
+        "first": ("min", "note"),
+        "notes": ("count", "note"),
+    }
+    columns = "shop STRING, price DECIMAL(9,2), share DOUBLE, mean DOUBLE, first STRING, notes INT"
+    steps = [
+        Source("sales", sales.files, sales.columns),
+        Sink("totals", target, columns, key=["shop"]),
+        RunningTotals("totals", "SELECT * FROM sales", ["shop"], measures),
+    ]
+    job = Job("sales", "any", steps, Settings(idle_seconds=3600))
+    sales.deliver(("a", Decimal("0.10"), 0.75, "y"))
+    after(job)
+    sales.deliver(("a", Decimal("0.40"), 0.75, None), ("a", None, None, "x"))
+    upsert = keyed.KeyedFiles.upsert
+
+    def fail_after_saving_state(table, rows, unique=False, keep=None):
+        upsert(table, rows, unique, keep)
+        if keep is not None:
+            raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(keyed.KeyedFiles, "upsert", fail_after_saving_state)
+        after(job)
+    assert_rows(after(job), [("a", Decimal("0.50"), 1.5, 0.25, "x", 2)])
+
+
+def test_an_idle_time_refuses_state_that_it_cannot_bound(workspace, errors, target):
+    def run(sql: str) -> None:
+        sink = Sink("counts", target, "ip STRING, errors INT", key=["ip"])
+        steps = [logs.archive("error_history", errors.files), sink, Insert("counts", sql)]
+        workspace.run(Job("counts", "any", steps, Settings(idle_seconds=1)))
+
+    counts = "SELECT ip, count(*) FROM error_history GROUP BY ip"
+    for sql in (counts, "SELECT DISTINCT ip, 1 FROM error_history"):
+        with pytest.raises(ValueError, match="RunningTotals"):
+            run(sql)
+    run(f"{counts}, window(etime, '1 hour')")
+
+
+@pytest.mark.parametrize(
+    "job_for, expected",
+    [
+        (banned_players_job, [(0, "1970-01-01", 2, 2)]),
+        (deduplicated_bans_job, [(0, "1970-01-01", 2, 0)]),
+        (partial(signups.signup_bursts_job, min_accounts=2), [("x", 300, 2), ("x", 600, 2)]),
+    ],
+    ids=["players", "bans", "bursts"],
+)
+def test_final_distinct_counts_include_values_seen_in_several_batches(
+    feed, target, after, job_for, expected
+):
+    log = feed("pid BIGINT, role_id BIGINT, upf INT, account_name STRING, ip STRING, mtime INT")
+    job = job_for(log.files, target).with_settings(early_results=False)
+    log.deliver((1, 1, 1, "a", "x", 610))
+    assert_rows(after(job), [])
+    log.deliver((1, 1, 1, "a", "x", 610), (2, 2, 1, "b", "x", 620), (3, 3, 1, "c", "x", 9000))
+    assert_rows(after(job), expected)
+
+
+def test_the_watchlist_in_a_database_follows_both_logs(feed, workspace, database_url, after):
+    creations, bans = (feed("role_id BIGINT, device_id STRING") for _ in range(2))
+    memory = workspace.files("pairs").path
+    job = watchlist_job(creations.files, bans.files, memory, Jdbc(database_url, "watched"))
+    creations.deliver((1, "d"), (2, "d"), (3, "0-0"))
+    bans.deliver((9, "d"), (9, "0-0"))
+    assert_rows(after(job), [(1, "d", 1), (2, "d", 1)])
+    creations.deliver((4, "d"), (9, "d"))
+    bans.deliver((1, None), (8, "d"))
+    fail_after_applying(workspace, job)
+    assert_rows(after(job), [(2, "d", 2), (4, "d", 2)])
 
 
 def test_an_incident_is_written_once_when_it_is_over(spark, feed, errors, target, after):

@@ -98,13 +98,14 @@ def test_sql_on_a_stream_appends_what_is_final(spark, workspace, feed, sql, expe
     assert_rows(sink.read(spark), expected)
 
 
-def test_a_streaming_select_goes_to_the_console(workspace, feed):
+@pytest.mark.parametrize("mode", ["backlog", "batch"])
+def test_a_select_step_delivers_its_whole_result(spark, workspace, feed, tmp_path, capsys, mode):
     errors = feed("ip STRING")
-    errors.deliver(("a",), ("b",))
-    steps = [logs.archive("error_history", errors.files), Show("SELECT ip FROM error_history")]
-    running = workspace.runner.run(Job("look", workspace.database, steps), "backlog")
-    running.wait()
-    assert running.streams[0].recentProgress[0].sink.numOutputRows == 2
+    errors.deliver(*((str(number),) for number in range(100)))
+    show = Show("SELECT ip, ip, NULL FROM error_history", folder=str(tmp_path))
+    workspace.run(Job("look", "any", [logs.archive("error_history", errors.files), show]), mode)
+    assert "All 100 rows" in capsys.readouterr().out
+    assert_rows(spark.read.parquet(f"{tmp_path}/*"), [(str(n), str(n), None) for n in range(100)])
 
 
 @pytest.mark.parametrize(

@@ -2,11 +2,11 @@
 
 from tocsin.plans.catalog import Database
 from tocsin.plans.documents import parse_job, read_job
-from tocsin.plans.job import EachBatch, Insert, Job, LocationFunction, Settings, Show
+from tocsin.plans.job import EachBatch, Insert, Job, LocationFunction, RunningTotals, Settings, Show
 from tocsin.plans.runner import AlreadyRunning, JobRunner
 from tocsin.plans.scope import Scope, select
 from tocsin.plans.state import QueryChanged
-from tocsin.plans.views import AsOfJoin, FirstSightings, RunningTotals, View
+from tocsin.plans.views import AsOfJoin, FirstSightings, View
 from tocsin.plans.workspace import Workspace, backlog_result
 from tocsin.sinks.sink import Sink, Target
 from tocsin.sources.connectors import Connector, Files, Jdbc, Kafka, LogFiles

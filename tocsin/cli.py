@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin import Job, JobRunner, parse_job, read_job, select
 from tocsin.plans.runner import MODES
+from tocsin.sinks.results import PREVIEW_ROWS, deliver
 from tocsin.sources.source import START_POINTS
+from tocsin.storage import scratch_path
 from tocsin.streaming.control import wait_for
 
 
@@ -29,8 +31,8 @@ def _parser() -> argparse.ArgumentParser:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a value for ${NAME}"
     )
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the result to this new Parquet folder")
-    result.add_argument("--rows", type=int, default=50, help="otherwise, print this many rows")
+    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    result.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to print too")
 
     parser = argparse.ArgumentParser(prog="tocsin", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -39,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--mode", choices=MODES, default="stream")
     run.add_argument("--force", action="store_true", help="ignore saved state and start anew")
     run.add_argument("--start-at", choices=START_POINTS, help="where to start without state")
-    run.add_argument("--rebuild", action="store_true", help="put changed definitions into force")
+    run.add_argument("--rebuild", action="store_true", help="put changed tables into force")
+    run.add_argument("--accept-changes", action="store_true", help="resume under changed SQL")
     run.add_argument("--state-root", help="the folder for saved state")
     run.set_defaults(command=_run)
 
@@ -73,7 +76,7 @@ def _jobs(options: argparse.Namespace) -> list[Job]:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     runner = JobRunner(spark, options.state_root)
     start = runner.rebuild if options.rebuild else runner.run
-    how = {"force": options.force, "start_at": options.start_at}
+    how = {name: getattr(options, name) for name in ("force", "start_at", "accept_changes")}
     submissions = [start(job, options.mode, **how) for job in _jobs(options)]
     wait_for([stream for submission in submissions for stream in submission.streams])
 
@@ -93,7 +96,4 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(options.rows, truncate=False)
+    deliver(rows, options.output or scratch_path(rows.sparkSession, "result"), options.rows)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
 
 
 def quoted(name: str) -> str:
@@ -27,3 +30,17 @@ def select_from(frame: DataFrame, query: Callable[[str], str]) -> DataFrame:
         return spark.sql(query(name))
     finally:
         spark.catalog.dropTempView(name)
+
+
+def table_names(spark: SparkSession, sql: str) -> set[tuple[str, ...]]:
+    """The tables that Spark's parser finds in a query, each as its parts in lower case."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    names = re.findall(r"'UnresolvedRelation \[(.*?)\]", plan)
+    return {tuple(name.lower().split(", ")) for name in names}
+
+
+def with_table_renamed(sql: str, parts: Sequence[str], name: str) -> str:
+    """`sql` with `name` in place of a qualified name, except in strings and comments."""
+    qualified = r"\s*\.\s*".join(rf"`?{re.escape(part)}\b`?" for part in parts)
+    pattern = rf"(?is)({_STRING_OR_COMMENT})|(?<![\w.`]){qualified}"
+    return re.sub(pattern, lambda found: found[1] or quoted(name), sql)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin.functions.times import utc
 from tocsin.sources.connectors import TOPIC_COLUMNS, Connector, Files
 from tocsin.sources.messages import Json
 from tocsin.sources.schemas import parse_columns
@@ -16,6 +17,8 @@ from tocsin.streaming.windows import EVENT_TIME
 
 # The operator's local time, in which days are counted.
 HOME_ZONE = "Asia/Shanghai"
+# Where replays of an archive cut it into two deliveries.
+MID_ARCHIVE = (utc("2024-03-18 00:00:00"),)
 
 _HEADERS = "headers STRUCT<app_id: INT, log_name: STRING>"
 _ARCHIVED = "msg_id BIGINT, received_at TIMESTAMP, pid BIGINT"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tocsin.functions.sqltext import quoted
 
@@ -74,20 +74,18 @@ def join_skewed(
     return _join(left, right, ["_digest", *keys], how, condition).drop("_digest")
 
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str, crowded: list) -> DataFrame:
-    """A left join in which very many rows of `right` have each of the `crowded` values of `key`.
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that agree with a row of `keys`. If those are few, `rows` is not shuffled.
 
-    Adaptive execution can only split the left side of a left join. So here a crowded key's rows
-    are dealt out to all tasks, and its rows of `left` are copied to each.
+    The range of each integer column of `keys` goes to the scan, which can then skip whole files.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
-    hands = F.when(is_crowded, tasks).otherwise(1)
-    copied = left.withColumn("_hand", F.explode(F.sequence(F.lit(0), hands - 1)))
-    dealt = right.withColumns({"_hand": F.pmod(F.xxhash64("*"), hands), "_matched": F.lit(True)})
-    joined = copied.join(dealt, [key, "_hand"], "left")
-    # A crowded key has matches, even if some hand got none of them.
-    return joined.where(F.col("_matched") | ~is_crowded).drop("_hand", "_matched")
+    keys = keys.distinct()
+    integers = [quoted(c.name) for c in keys.schema if isinstance(c.dataType, IntegralType)]
+    bounds = (F.array(F.min(name), F.max(name)) for name in integers)
+    size, *ranges = keys.agg(total_bytes(keys), *bounds).first()
+    for name, (least, greatest) in zip(integers, ranges, strict=True):
+        rows = rows.where(F.col(name).between(least, greatest))
+    return join_lookup(rows, keys, keys.columns, "semi", size=size)
 
 
 def _join(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.addresses import ipv4_number, ipv4_number_sql
 from tocsin.functions.sqltext import quoted
-from tocsin.operators.joins import fits_broadcast, join_lookup, total_bytes
+from tocsin.operators.joins import STREAM_SALTS, fits_broadcast, join_lookup, total_bytes
+from tocsin.storage import materialize
 
 # Addresses that differ only in their last 12 bits share a block.
 _BLOCK_BITS = 12
@@ -63,21 +64,34 @@ class IpLocations:
         """Make the lookup callable in the SQL of the ranges' session, on tables and streams.
 
         The function is written in SQL, so Spark plans each call as a join and no row visits
-        Python. Returns False, and changes nothing, if a function of that name exists.
+        Python. The ranges of each block are gathered once, here. If they are too many to
+        broadcast, each block is listed several times and a hot address spread over the copies.
+
+        Returns False, and changes nothing, if a function of that name exists.
         """
         spark = self._listed.sparkSession
         if spark.catalog.functionExists(name):
             return False
         helper = f"tocsin_ranges_{uuid.uuid4().hex}"
-        strategy = "broadcast" if fits_broadcast(spark, self._bytes) else "merge"
-        self._listed.hint(strategy).createTempView(helper)
+        fits = fits_broadcast(spark, self._bytes)
+        copies = 1 if fits else STREAM_SALTS
+        lists = (
+            self._listed.groupBy("_block")
+            .agg(F.expr("collect_list((_lo, _hi, _location)) AS _spans"))
+            .withColumn("_copy", F.explode(F.lit(list(range(copies)))))
+            .selectExpr(f"_block * {copies} + _copy AS _list", "_spans")
+        )
+        stored = materialize(lists, "address-blocks")
+        stored.hint("broadcast" if fits else "shuffle_hash").createTempView(helper)
+        block = f"shiftright(address, {_BLOCK_BITS})"
+        wanted = block if fits else f"{block} * {copies} + spark_partition_id() % {copies}"
         spark.sql(f"""
-            CREATE TEMPORARY FUNCTION {helper}_in(block BIGINT)
-            RETURN (SELECT collect_list((_lo, _hi, _location)) FROM {helper} WHERE _block = block)
+            CREATE TEMPORARY FUNCTION {helper}_in(wanted BIGINT)
+            RETURN (SELECT _spans FROM {helper} WHERE _list = wanted)
         """)
         spark.sql(f"""
             CREATE TEMPORARY FUNCTION {helper}_at(address BIGINT) RETURNS STRING
-            RETURN get(filter({helper}_in(shiftright(address, {_BLOCK_BITS})),
+            RETURN get(filter({helper}_in({wanted}),
                               span -> span._lo <= address AND address <= span._hi), 0)._location
         """)
         spark.sql(f"""

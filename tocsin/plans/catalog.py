@@ -1,8 +1,8 @@
-"""Table declarations, kept in Spark's catalog.
+"""Declarations of tables, views and functions, kept in Spark's catalog.
 
-A declared table is a view whose comment holds the declaration. With a Hive metastore it outlives
-the application. The view of a file source is a real query, so any Spark SQL client can read it
-by name. Other tables need a connection or a file listing at run time; `Scope` reads those.
+Each is a view whose comment holds the declaration. With a Hive metastore it outlives the
+application. The view of a file source is a real query, so any Spark SQL client can read it by
+name. The others need a connection or a file listing at run time; `Scope` reads those.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from tocsin.functions.sqltext import literal, quoted
-from tocsin.plans.documents import step_from, table_document
-from tocsin.plans.job import Table
+from tocsin.plans.documents import declaration_document, step_from
+from tocsin.plans.job import Declaration, LocationFunction, Table
+from tocsin.plans.views import View
 from tocsin.sources.connectors import Files
 from tocsin.sources.schemas import columns_sql, type_sql
 from tocsin.sources.source import Source
@@ -26,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 
 class Database:
-    """The declared tables of one database."""
+    """The declarations of one database."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
@@ -42,10 +44,12 @@ class Database:
             )
         return self
 
-    def declare(self, table: Table) -> Table:
+    def declare(self, table: Table | LocationFunction) -> Declaration:
         """Declare `table` and return the declaration in force: an existing one wins."""
         existing = self.declaration(table.name)
         if existing:
+            if isinstance(existing, View):
+                raise ValueError(f"{table.name} is already the name of a view")
             if _comment(existing) != _comment(table):
                 _log.warning("%s.%s keeps its earlier declaration", self.name, table.name)
             return existing
@@ -70,8 +74,16 @@ class Database:
             raise
         return table
 
-    def declaration(self, name: str) -> Table | None:
-        """The stored declaration, or None if no declared table has that name."""
+    def store_view(self, view: View, schema: StructType) -> None:
+        """Keep the view's SQL, in place of an earlier definition. Any other namesake is refused."""
+        verb = "CREATE OR REPLACE" if isinstance(self.declaration(view.name), View) else "CREATE"
+        self.spark.sql(
+            f"{verb} VIEW {self._qualified(view.name)} COMMENT {literal(_comment(view))}"
+            f" AS {_refusal_sql(view.name, schema)}"
+        )
+
+    def declaration(self, name: str) -> Declaration | None:
+        """The stored declaration, or None if nothing is declared under that name."""
         if not self.spark.catalog.tableExists(self._qualified(name)):
             return None
         comment = self.spark.catalog.getTable(self._qualified(name)).description or ""
@@ -80,7 +92,7 @@ class Database:
         return step_from(json.loads(comment.removeprefix(_DECLARATION)))
 
     def view_names(self) -> list[str]:
-        """The names of the database's views, among which are all declared tables."""
+        """The names of the database's views, among which are all declarations."""
         views = self.spark.sql(f"SHOW VIEWS IN {quoted(self.name)}").collect()
         return sorted(view.viewName for view in views if not view.isTemporary)
 
@@ -97,11 +109,16 @@ class Database:
         return f"{quoted(self.name)}.{quoted(name)}"
 
 
-def _comment(table: Table) -> str:
-    return _DECLARATION + json.dumps(table_document(table))
+def reads_catalog_view(rows: DataFrame) -> bool:
+    """Whether a query reaches a source through its view in the catalog, which is never a stream."""
+    return f"{_STORED_SUFFIX}[" in rows._jdf.queryExecution().analyzed().collectLeaves().toString()
+
 
+def _comment(step: Declaration) -> str:
+    return _DECLARATION + json.dumps(declaration_document(step))
 
-def _is_file_source(table: Table) -> bool:
+
+def _is_file_source(table: Declaration) -> bool:
     """Partitioned folders are left out: the catalog would not notice new partitions."""
     return (
         isinstance(table, Source)
@@ -110,9 +127,15 @@ def _is_file_source(table: Table) -> bool:
     )
 
 
-def _description_sql(table: Table) -> str:
-    """A query with the table's columns that, when run, says how to read the table."""
-    advice = literal(f"read {table.name} through tocsin.select or a job")
-    schema = table.stored_schema if isinstance(table, Source) else table.schema
-    refusal = f"SELECT inline(CAST(raise_error({advice}) AS ARRAY<{type_sql(schema)}>))"
-    return table.select_sql(f"({refusal})") if isinstance(table, Source) else refusal
+def _description_sql(step: Table | LocationFunction) -> str:
+    if isinstance(step, Source):
+        return step.select_sql(f"({_refusal_sql(step.name, step.stored_schema)})")
+    if isinstance(step, LocationFunction):
+        return _refusal_sql(step.name, StructType().add("location", StringType()))
+    return _refusal_sql(step.name, step.schema)
+
+
+def _refusal_sql(name: str, schema: StructType) -> str:
+    """A query with these columns that, when run, says how to read the table."""
+    advice = literal(f"read {name} through tocsin.select or a job")
+    return f"SELECT inline(CAST(raise_error({advice}) AS ARRAY<{type_sql(schema)}>))"

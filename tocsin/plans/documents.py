@@ -9,8 +9,18 @@ from dataclasses import asdict
 from pathlib import Path
 from typing import Any
 
-from tocsin.plans.job import Insert, Job, LocationFunction, Settings, Show, Step, Table
-from tocsin.plans.views import AsOfJoin, FirstSightings, RunningTotals, View
+from tocsin.plans.job import (
+    Declaration,
+    Insert,
+    Job,
+    LocationFunction,
+    RunningTotals,
+    Settings,
+    Show,
+    Step,
+    Table,
+)
+from tocsin.plans.views import AsOfJoin, FirstSightings, View
 from tocsin.sinks.sink import Sink
 from tocsin.sources.connectors import Files, Jdbc, Kafka, LogFiles
 from tocsin.sources.messages import Json
@@ -59,10 +69,11 @@ def step_from(document: Mapping[str, Any]) -> Step:
     return _built(fields, _STEPS)
 
 
-def table_document(table: Table) -> dict[str, Any]:
-    """What `step_from` turns back into `table`."""
-    document = {"kind": _KIND_OF[type(table)], **asdict(table)}
-    document["connector"]["kind"] = _KIND_OF[type(table.connector)]
+def declaration_document(step: Declaration) -> dict[str, Any]:
+    """What `step_from` turns back into `step`."""
+    document = {"kind": _KIND_OF[type(step)], **asdict(step)}
+    if isinstance(step, Table):
+        document["connector"]["kind"] = _KIND_OF[type(step.connector)]
     return document
 
 

@@ -11,6 +11,7 @@ from typing import TYPE_CHECKING, Any
 from pyspark.sql import DataFrame
 
 from tocsin.plans.views import Query, View
+from tocsin.sinks.results import PREVIEW_ROWS
 from tocsin.sinks.sink import Sink
 from tocsin.sources.source import Source
 
@@ -27,7 +28,8 @@ class Settings:
         early_results: revise keyed tables while a window is open. If off, and always for
             tables without a key, a window is written once, when it has closed.
         trigger_seconds: how often a live stream takes in new records and writes results.
-        idle_seconds: after how long without a record `RunningTotals` forgets a key.
+        idle_seconds: after how long without a record `RunningTotals` forgets a key. With it, a
+            stream that would keep other state for ever is refused.
         parallelism: the number of shuffle partitions. Saved state keeps the first value.
         spark: further Spark settings, for this job alone.
     """
@@ -76,18 +78,41 @@ class EachBatch:
     apply: Callable[[DataFrame, Scope, str], None]
 
 
+@dataclass(frozen=True)
+class RunningTotals:
+    """Keep aggregates per key in the sink `into`, and forget keys after the job's `idle_seconds`.
+
+    The sink gets the `keys` and then the `measures`; see `tocsin.streaming.idle.IdleTotals`.
+    """
+
+    into: str
+    query: Query
+    keys: Sequence[str]
+    measures: Mapping[str, Sequence[str]]
+    time: str | None = None
+    name: str = ""
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "name", self.name or self.into)
+
+
 @dataclass(frozen=True)
 class Show:
-    """Print the first `rows` rows of a query's result, or of each batch of a stream."""
+    """Write a query's whole result, or each batch of a stream, to Parquet and preview its `rows`.
+
+    The files go below `folder`, by default a new one in the shared folder.
+    """
 
     query: Query
     name: str = "show"
-    rows: int = 20
+    rows: int = PREVIEW_ROWS
+    folder: str | None = None
 
 
 Table = Source | Sink
-Output = Insert | EachBatch | Show
-Step = Table | View | LocationFunction | Output
+Declaration = Table | View | LocationFunction
+Output = Insert | EachBatch | RunningTotals | Show
+Step = Declaration | Output
 
 
 @dataclass(frozen=True)
@@ -112,6 +137,10 @@ class Job:
     def tables(self) -> list[Table]:
         return [step for step in self.steps if isinstance(step, Table)]
 
+    @property
+    def declarations(self) -> list[Declaration]:
+        return [step for step in self.steps if isinstance(step, Declaration)]
+
     @property
     def sinks(self) -> list[Sink]:
         return [step for step in self.steps if isinstance(step, Sink)]

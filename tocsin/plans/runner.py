@@ -98,16 +98,19 @@ class JobRunner:
             stop_between_batches(self._streams(database, name))
 
     def drop_tables(self, job: Job) -> None:
-        """Drop the declarations of the job's tables. Their data and the saved state stay."""
+        """Drop the job's tables, views and functions. Their data and the saved state stay."""
         database = Database(self.spark, job.database)
-        for table in job.tables:
-            database.drop(table.name)
+        for step in job.declarations:
+            database.drop(step.name)
 
     def rebuild(self, job: Job, mode: str = "stream", **how: Any) -> Submission:
-        """Put a changed definition into force: stop, declare the tables anew, and resume."""
+        """Put changed declarations into force: stop, declare the tables anew, and resume.
+
+        As in `run`, changed SQL takes over the saved state only with `accept_changes`.
+        """
         self.stop(job)
         self.drop_tables(job)
-        return self.run(job, mode, accept_changes=True, **how)
+        return self.run(job, mode, **how)
 
     def _streams(self, database: str, job: str) -> list[StreamingQuery]:
         prefix = stream_name(database, job, "")

@@ -4,58 +4,89 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.functions.sqltext import quoted
+from tocsin.functions.sqltext import quoted, table_names, with_table_renamed
+from tocsin.operators.locations import IpLocations
 from tocsin.plans.catalog import Database
-from tocsin.plans.job import Job, Settings, Table
-from tocsin.plans.views import Query
+from tocsin.plans.job import Declaration, Job, LocationFunction, Settings, Table
+from tocsin.plans.views import Query, View
 from tocsin.session import adopt, child_session
 from tocsin.sinks.sink import Sink, SinkTable
-from tocsin.sources.source import Position, Source
+from tocsin.sources.connectors import Position
+from tocsin.sources.source import Source
 
 
 class Scope:
-    """A session of its own, in which a database's declared tables go by their bare names.
+    """A session of its own, in which a database's declarations go by their names.
 
     With `start_of`, which tells where a source's stream begins, sources are streams.
+
+    Attributes:
+        revising: whether the output that is being built takes running results.
+        borrowed_views: the views that have been read from the catalog.
     """
 
     def __init__(
         self, spark: SparkSession, job: Job, start_of: Callable[[Source], Position] | None = None
     ) -> None:
         self.settings = job.settings
+        self.revising = job.settings.early_results
+        self.borrowed_views: list[View] = []
         self.spark = child_session(spark, job.spark_settings)
         self.spark.catalog.setCurrentDatabase(job.database)
+        self._job = job
         self._database = Database(self.spark, job.database)
         self._start_of = start_of
-        self._declared: dict[str, Table | None] = {}
-        self._views: set[str] = set()
+        self._declared: dict[str, Declaration | None] = {}
+        self._views: dict[str, View] = {}
         self._sinks: dict[str, SinkTable] = {}
-
-    def declare(self, table: Table) -> None:
-        self._declared[table.name.lower()] = self._database.declare(table)
-
-    def create_view(self, name: str, rows: DataFrame) -> None:
-        """Name a query for the rest of the job. The name must be free."""
-        if name.lower() in self._views or self._declaration(name):
-            raise ValueError(f"{name} is already the name of a table or view")
+        self._guests: dict[str, str] = {}
+
+    def declare(self, step: Table | LocationFunction) -> None:
+        self._declared[step.name.lower()] = self._database.declare(step)
+        if isinstance(step, LocationFunction):
+            self._bind(step.name.lower())
+
+    def create_view(self, view: View) -> None:
+        """Name a query for the rest of the job and, if it is plain SQL, for later jobs too."""
+        name = view.name.lower()
+        if name in self._views or not isinstance(self._declaration(name), View | None):
+            raise ValueError(f"{view.name} is already the name of a table or view")
+        rows = view.rows(self)
+        if view.can_be_stored and view != self._declaration(name):
+            self._database.store_view(view, rows.schema)
         rows.createOrReplaceTempView(quoted(name))
-        self._views.add(name.lower())
+        self._views[name] = view
+
+    def set_revising(self, revising: bool) -> None:
+        """Build the job's views for an output that takes running results, or final ones only."""
+        if revising != self.revising:
+            self.revising = revising
+            if any(view.depends_on_revising for view in self._views.values()):
+                for name, view in self._views.items():
+                    view.rows(self).createOrReplaceTempView(quoted(name))
 
     def table(self, name: str) -> DataFrame:
-        """A declared table or a view of this job."""
+        """A declared table or a view."""
         self._bind(name.lower())
         return self.spark.table(quoted(name))
 
     def query(self, query: Query) -> DataFrame:
         if callable(query):
             return query(self)
-        # Only tables that the text may mean are opened; others may need absent credentials.
+        # Only what the text may mean is opened; other tables may need absent credentials.
         words = set(re.findall(r"\w+", query.lower()))
+        tables = table_names(self.spark, query)
         for name in words.intersection(self._database.view_names()):
-            self._bind(name)
+            if (name,) in tables or not isinstance(self._declaration(name), View):
+                self._bind(name)
+        # Spark would look a qualified name up in the catalog, whose views are never streams.
+        for parts in sorted(parts for parts in tables if len(parts) > 1):
+            if local_name := self._local_name(*parts[-2:]):
+                query = with_table_renamed(query, parts, local_name)
         return self.spark.sql(query)
 
     def sink(self, name: str) -> SinkTable:
@@ -68,25 +99,51 @@ class Scope:
             self._sinks.setdefault(name, SinkTable(self.spark, declared))
         return self._sinks[name]
 
-    def _declaration(self, name: str) -> Table | None:
+    def _declaration(self, name: str) -> Declaration | None:
         name = name.lower()
         if name not in self._declared:
             self._declared[name] = self._database.declaration(name)
         return self._declared[name]
 
     def _bind(self, name: str) -> None:
-        """Open a declared table under its name: anew, so that earlier steps' writes show."""
-        table = None if name in self._views else self._declaration(name)
-        if table is None:
-            return
-        if self._start_of and isinstance(table, Source) and table.can_stream:
-            rows = table.read_stream(self.spark, self._start_of(table))
-        else:
-            rows = table.read(self.spark)
+        """Open a declaration under its name: anew, so that earlier steps' writes show."""
+        match None if name in self._views else self._declaration(name):
+            case LocationFunction(ranges) if not self.spark.catalog.functionExists(name):
+                IpLocations(self.table(ranges)).register(name)
+                return
+            case View() as view:
+                if view not in self.borrowed_views:
+                    self.borrowed_views.append(view)
+                rows = view.rows(self)
+            case Source() as source if self._start_of and source.can_stream:
+                rows = source.read_stream(self.spark, self._start_of(source))
+            case Source() | Sink() as table:
+                rows = table.read(self.spark)
+            case _:
+                return
         rows.createOrReplaceTempView(quoted(name))
 
+    def _local_name(self, database: str, name: str) -> str | None:
+        """Open a declaration of any database, and tell what it is called here."""
+        is_taken = name in self._views or self._declaration(name) is not None
+        if database == self._database.name.lower():
+            self._bind(name)
+            return name if is_taken else None
+        if not Database(self.spark, database).declaration(name):
+            return None
+
+        def start_of(source: Source) -> Position:
+            return self._start_of(replace(source, name=f"{database}.{source.name}"))
+
+        home = Scope(self.spark, replace(self._job, database=database), self._start_of and start_of)
+        home.borrowed_views = self.borrowed_views
+        is_free = not is_taken and self._guests.setdefault(name, database) == database
+        local_name = name if is_free else f"{database}__{name}"
+        adopt(self.spark, home.table(name)).createOrReplaceTempView(quoted(local_name))
+        return local_name
+
 
 def select(spark: SparkSession, database: str, sql: str, time_zone: str = "UTC") -> DataFrame:
-    """Answer a Spark SQL query over the declared tables of a database."""
+    """Answer a Spark SQL query with the tables, views and functions declared in a database."""
     scope = Scope(spark, Job("ad hoc", database, steps=(), settings=Settings(time_zone)))
     return adopt(spark, scope.query(sql))

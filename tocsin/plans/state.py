@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 
 from pyspark.sql import SparkSession
 
 from tocsin.plans.job import Job
-from tocsin.sources.source import START_POINTS, Position, Source
+from tocsin.sources.connectors import Position
+from tocsin.sources.source import START_POINTS, Source
 from tocsin.storage import Folder
 
 
@@ -48,17 +48,23 @@ class SavedState:
         """The folder for the read positions and open windows of one of the job's outputs."""
         return self._folder / f"outputs/{output}"
 
+    def totals(self, output: str) -> str:
+        """The folder for the running totals of one of the job's outputs."""
+        return f"{self.checkpoint(output)}/totals"
+
     def check_query(self, output: str, sql: str) -> None:
-        """Keep the output's SQL with its state, and refuse to resume under unaccepted SQL.
+        """Keep the output's SQL with its state, and refuse to resume under other SQL unasked.
 
         Spark itself notices other keys or aggregates, but not, say, another window size.
         """
-        accepted = f"queries/{output}/{hashlib.sha256(sql.encode()).hexdigest()[:16]}.sql"
-        if self._folder.has(accepted):
+        history = Folder(self._spark, self._folder / f"queries/{output}")
+        accepted = [name for name in history.names() if re.fullmatch(r"\d{6}\.sql", name)]
+        if accepted and history.read_text(accepted[-1]) == sql:
             return
-        if self._folder.has(f"outputs/{output}/state") and not self._accept_changes:
-            raise QueryChanged(f"the SQL of {output} has changed: rebuild it, or force a new start")
-        self._folder.write_text(accepted, sql)
+        has_state = any(self._folder.has(f"outputs/{output}/{n}") for n in ("state", "totals"))
+        if has_state and not self._accept_changes:
+            raise QueryChanged(f"the SQL of {output} has changed: accept that or force a new start")
+        history.write_text(f"{len(accepted) + 1:06d}.sql", sql)
 
     def start_of(self, source: Source) -> Position:
         """Where the source's stream began. It is saved, so that a resumed job skips no more."""

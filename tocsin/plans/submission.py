@@ -4,23 +4,40 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tocsin.operators.locations import IpLocations
-from tocsin.plans.catalog import Database
-from tocsin.plans.job import EachBatch, Insert, Job, LocationFunction, Output, Show, Step
+from tocsin.plans.catalog import Database, reads_catalog_view
+from tocsin.plans.job import (
+    EachBatch,
+    Insert,
+    Job,
+    LocationFunction,
+    Output,
+    RunningTotals,
+    Show,
+    Step,
+)
 from tocsin.plans.scope import Scope
 from tocsin.plans.state import SavedState
 from tocsin.plans.views import View
 from tocsin.session import adopt, overridden
 from tocsin.sinks.appended import stream_appender
+from tocsin.sinks.results import deliver
 from tocsin.sinks.sink import Sink
 from tocsin.sources.connectors import Files
 from tocsin.sources.source import Source
+from tocsin.storage import Folder, scratch_path
+from tocsin.streaming.checks import check_filters_stay_true, check_state_is_bounded
 from tocsin.streaming.control import stop_between_batches, wait_for
 from tocsin.streaming.defaults import stream_defaults
+from tocsin.streaming.idle import IdleTotals
+
+# Takes the rows of a batch and a text that names the batch.
+Write = Callable[[DataFrame, str], None]
 
 
 def stream_name(database: str, job: str, output: str) -> str:
@@ -66,39 +83,58 @@ class Submission:
         stop_between_batches(self.streams)
 
     def _apply(self, step: Step) -> None:
-        scope = self._scope
         match step:
-            case Source() | Sink():
-                scope.declare(step)
+            case Source() | Sink() | LocationFunction():
+                self._scope.declare(step)
             case View():
-                scope.create_view(step.name, step.rows(scope))
-            case LocationFunction():
-                IpLocations(scope.table(step.ranges)).register(step.name)
-            case Insert() | EachBatch() | Show():
-                rows = scope.query(step.query)
-                if rows.isStreaming:
-                    self._start_stream(step, rows)
-                else:
-                    self._write(step, rows, batch=uuid.uuid4().hex)
+                self._scope.create_view(step)
+            case Insert() | EachBatch() | RunningTotals() | Show():
+                self._run(step)
             case _:
                 raise TypeError(f"{step!r} is not a step")
 
-    def _write(self, output: Output, rows: DataFrame, batch: str) -> None:
+    def _run(self, output: Output) -> None:
+        sink = self._scope.sink(output.into).sink if isinstance(output, Insert) else None
+        takes_revisions = bool(sink.key) if sink else not isinstance(output, RunningTotals)
+        self._scope.set_revising(self.job.settings.early_results and takes_revisions)
+        rows = self._scope.query(output.query)
+        if self._state and reads_catalog_view(rows):
+            raise ValueError(f"{output.name} would read a source only once; name it directly")
+        rows, write = self._writing(output, rows)
+        if rows.isStreaming:
+            self._start_stream(output, sink, rows, write)
+        else:
+            write(rows, uuid.uuid4().hex)
+
+    def _writing(self, output: Output, rows: DataFrame) -> tuple[DataFrame, Write]:
+        """The rows that the output takes in, and what it does with each batch of them."""
+        scope = self._scope
         match output:
             case Insert():
-                self._scope.sink(output.into).write(rows)
-            case Show():
-                rows.show(output.rows, truncate=False)
+                return rows, lambda batch, _: scope.sink(output.into).write(batch)
             case EachBatch():
-                output.apply(rows, self._scope, batch)
-
-    def _start_stream(self, output: Output, rows: DataFrame) -> None:
+                return rows, lambda batch, name: output.apply(batch, scope, name)
+            case Show():
+                path = output.folder or scratch_path(scope.spark, "result")
+                return rows, partial(_show, Folder(scope.spark, path), output.rows)
+        idle = self.job.settings.idle_seconds
+        if idle is None:
+            raise ValueError(f"{output.name} needs the job setting idle_seconds")
+        path = self._state and self._state.totals(output.name)
+        totals = IdleTotals(rows, output.keys, output.measures, idle, output.time, path)
+        return totals.records, partial(totals.add, scope.sink(output.into).write)
+
+    def _start_stream(
+        self, output: Output, sink: Sink | None, rows: DataFrame, write: Write
+    ) -> None:
+        settings, revising = self.job.settings, self._scope.revising
+        if sink and revising:
+            check_filters_stay_true(rows, output.name)
+        if settings.idle_seconds is not None:
+            check_state_is_bounded(rows, output.name)
         self._state.check_query(output.name, self._sql_behind(output))
         checkpoint = self._state.checkpoint(output.name)
-        settings = self.job.settings
-        sink = self._scope.sink(output.into).sink if isinstance(output, Insert) else None
-        revising = settings.early_results and (sink is None or bool(sink.key))
-        writer = self._stream_writer(output, sink, rows, checkpoint)
+        writer = self._stream_writer(sink, rows, write, checkpoint)
         if self._backlog_only:
             writer = writer.trigger(availableNow=True)
         else:
@@ -114,18 +150,19 @@ class Submission:
         self.streams.append(stream)
 
     def _sql_behind(self, output: Output) -> str:
-        """The SQL of the output and of the job's views, and those views' other fields."""
+        """The SQL of the output and of the views that the job sees, and their other fields."""
         lines = []
-        for step in (*self.job.views, output):
-            if isinstance(step, View):
-                fields = {name: value for name, value in vars(step).items() if name != "query"}
+        borrowed = sorted(self._scope.borrowed_views, key=repr)
+        for step in (*borrowed, *self.job.views, output):
+            if isinstance(step, View | RunningTotals):
+                fields = {k: v for k, v in vars(step).items() if k not in ("query", "into")}
                 lines.append(f"-- {json.dumps(fields)}")
             if isinstance(step.query, str):
                 lines.append(" ".join(step.query.split()))
         return "\n".join(lines)
 
     def _stream_writer(
-        self, output: Output, sink: Sink | None, rows: DataFrame, checkpoint: str
+        self, sink: Sink | None, rows: DataFrame, write: Write, checkpoint: str
     ) -> DataStreamWriter:
         """A writer in the caller's session, where listeners and `spark.streams` will see it."""
         if sink:
@@ -133,15 +170,16 @@ class Submission:
             accepted = sink.accepted(rows)
             if not sink.key and isinstance(sink.connector, Files):
                 return stream_appender(sink.connector, adopt(self._spark, accepted), checkpoint)
-        writer = adopt(self._spark, rows).writeStream
-        if isinstance(output, Show):
-            return writer.format("console").options(numRows=output.rows, truncate=False)
-
         origin = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
 
-        def write(batch: DataFrame, number: int) -> None:
+        def write_batch(batch: DataFrame, number: int) -> None:
             # Back in the job's session, a batch is written with adaptive execution, which Spark
             # turns off for the stream itself.
-            self._write(output, adopt(self._scope.spark, batch), f"{origin}-{number}")
+            write(adopt(self._scope.spark, batch), f"{origin}-{number}")
+
+        return adopt(self._spark, rows).writeStream.foreachBatch(write_batch)
+
 
-        return writer.foreachBatch(write)
+def _show(folder: Folder, preview_rows: int, rows: DataFrame, batch: str) -> None:
+    if not folder.has_table(f"batch-{batch}"):
+        deliver(rows, folder / f"batch-{batch}", preview_rows, "append")

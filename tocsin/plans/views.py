@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tocsin.operators.asof import join_as_of
 from tocsin.streaming.distinct import COUNTING_FIRST_SIGHTINGS, first_sightings
-from tocsin.streaming.idle import running_totals
 from tocsin.streaming.windows import EVENT_TIME, sliding, tumbling
 
 if TYPE_CHECKING:
@@ -22,13 +21,21 @@ Query = str | Callable[["Scope"], DataFrame]
 
 @dataclass(frozen=True)
 class View:
-    """Give a query a name for the steps that follow."""
+    """Give a query a name for the steps that follow.
+
+    A plain view of SQL text is also kept in the catalog, where it replaces an earlier definition.
+    """
 
     name: str
     query: Query
 
     # What a job with such a view has to tell Spark.
     spark_settings: ClassVar[Mapping[str, str]] = {}
+    depends_on_revising: ClassVar[bool] = False
+
+    @property
+    def can_be_stored(self) -> bool:
+        return type(self) is View and isinstance(self.query, str)
 
     def rows(self, scope: Scope) -> DataFrame:
         return scope.query(self.query)
@@ -48,6 +55,7 @@ class FirstSightings(View):
     time: str = EVENT_TIME
 
     spark_settings = COUNTING_FIRST_SIGHTINGS
+    depends_on_revising = True
 
     def rows(self, scope: Scope) -> DataFrame:
         events = scope.query(self.query)
@@ -55,25 +63,7 @@ class FirstSightings(View):
             windowed = sliding(events, self.window_seconds, self.every_seconds, self.time)
         else:
             windowed = tumbling(events, self.window_seconds, self.time)
-        return first_sightings(windowed, *self.columns)
-
-
-@dataclass(frozen=True)
-class RunningTotals(View):
-    """Running aggregates per key, forgotten after the job's `idle_seconds`.
-
-    See `tocsin.streaming.idle.running_totals` for `measures` and `time`.
-    """
-
-    keys: Sequence[str]
-    measures: Mapping[str, Sequence[str]]
-    time: str | None = None
-
-    def rows(self, scope: Scope) -> DataFrame:
-        idle = scope.settings.idle_seconds
-        if idle is None:
-            raise ValueError(f"{self.name} needs the job setting idle_seconds")
-        return running_totals(scope.query(self.query), self.keys, self.measures, idle, self.time)
+        return first_sightings(windowed, *self.columns, revising=scope.revising)
 
 
 @dataclass(frozen=True)

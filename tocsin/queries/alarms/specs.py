@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tocsin import Connector, EachBatch, Job, Scope, Settings, Sink, Source, Target, Workspace, logs
-from tocsin.functions.nulls import filled
 from tocsin.functions.sqltext import literal, quoted
 from tocsin.functions.times import local_date_text
 from tocsin.plans.metrics import Metric, read_metrics
@@ -53,12 +54,12 @@ def metrics_job(
 
     def counts(scope: Scope) -> DataFrame:
         messages = reduce(DataFrame.union, (_messages(scope, topic, fields) for topic in topics))
-        shares = ", ".join(_share_sql(metric, fields) for metric in metrics)
-        taken = messages.selectExpr(EVENT_TIME, f"inline(array({shares}))").where(filled("metric"))
+        taken = messages.select(EVENT_TIME, "fields", F.inline(_takers(metrics, fields)))
         return (
             tumbling(taken, F.col("window_seconds"))
+            .withColumn("group", F.expr("transform(grouped, at -> fields[at])"))
             .groupBy("metric", "group", *WINDOW)
-            .agg(F.count("counted").alias("count"))
+            .agg(F.expr("count(fields[counted]) AS count"))
             .withColumn("date", local_date_text("window_start", scope.settings.time_zone))
         )
 
@@ -67,7 +68,8 @@ def metrics_job(
             sink = sinks[fingerprint]
             group = (f"group[{at}]" for at in range(len(sink.key) - 1))
             rows = changed.where(F.col("metric") == fingerprint)
-            scope.sink(sink.name).write(rows.selectExpr(*group, "date", "window_start", "count"))
+            columns = (*group, "date", "window_start", "count")
+            scope.sink(sink.name).write(rows.selectExpr(*columns), unique=True)
 
         with cached(changed):
             (touched,) = changed.agg(F.collect_set("metric")).first()
@@ -81,11 +83,12 @@ def metrics_job(
 
 
 def _messages(scope: Scope, topic: str, fields: Sequence[str]) -> DataFrame:
-    """The topic's well-formed messages, with the exact text of each of `fields` as `field_<n>`."""
+    """The topic's well-formed messages, with the exact texts of the `fields` as an array."""
     declared = parse_columns(logs.MESSAGES[topic])
     known = declared["logs"].dataType
     further = [StructField(name, StringType()) for name in fields if name not in known.names]
     schema = StructType([declared["headers"], StructField("logs", StructType([*known, *further]))])
+    texts = ", ".join(f"message.logs.{quoted(name)}" for name in fields)
     return (
         inspect(scope.table(f"raw_{topic}"), schema)
         .where("well_formed")
@@ -93,24 +96,27 @@ def _messages(scope: Scope, topic: str, fields: Sequence[str]) -> DataFrame:
             f"timestamp_seconds(try_cast(message.logs.mtime AS INT)) AS {EVENT_TIME}",
             "try_cast(message.headers.app_id AS INT) AS app_id",
             "message.headers.log_name",
-            *(f"message.logs.{quoted(name)} AS field_{n}" for n, name in enumerate(fields)),
+            f"array({texts}) AS fields",
         )
         .withWatermark(EVENT_TIME, "0 seconds")
     )
 
 
-def _share_sql(metric: Metric, fields: Sequence[str]) -> str:
-    """What a message contributes to a metric; null if the metric does not take it."""
-    apps = ", ".join(map(str, metric.app_ids)) or "NULL"
-    log_name = "NULL" if metric.log_name is None else literal(metric.log_name)
-    group = ", ".join(f"field_{fields.index(name)}" for name in metric.key_fields)
-    return f"""
-        CASE WHEN app_id IN ({apps}) AND log_name = {log_name} THEN struct(
-            {metric.fingerprint}L AS metric,
-            {metric.window_seconds}L AS window_seconds,
-            CAST(array({group}) AS ARRAY<STRING>) AS group,
-            field_{fields.index(metric.counted_field)} AS counted)
-        END"""
+def _takers(metrics: Sequence[Metric], fields: Sequence[str]) -> Column:
+    """The metrics that take a message. They are one constant, so the plan never grows wider."""
+    by_sender = defaultdict(list)
+    for metric in metrics:
+        entry = {
+            "metric": metric.fingerprint,
+            "window_seconds": metric.window_seconds,
+            "grouped": [fields.index(name) for name in metric.key_fields],
+            "counted": fields.index(metric.counted_field),
+        }
+        for app_id in metric.app_ids if metric.log_name is not None else ():
+            by_sender[f"{app_id} {metric.log_name}"].append(entry)
+    entry_type = "STRUCT<metric BIGINT, window_seconds BIGINT, grouped ARRAY<INT>, counted INT>"
+    table = F.from_json(F.lit(json.dumps(by_sender)), f"MAP<STRING, ARRAY<{entry_type}>>")
+    return F.try_element_at(table, F.expr("concat(CAST(app_id AS STRING), ' ', log_name)"))
 
 
 def _overview(metric: Metric, table: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from functools import partial
 
@@ -19,6 +20,7 @@ from tocsin import (
     Settings,
     Sink,
     Target,
+    Workspace,
     backlog_result,
     logs,
 )
@@ -26,6 +28,7 @@ from tocsin.functions.nulls import filled
 from tocsin.functions.times import HOUR, MINUTE
 from tocsin.plans.workspace import scratch_files
 from tocsin.queries.errors import DATABASE
+from tocsin.sources.replay import Cuts, TopicReplay
 from tocsin.storage import cached
 from tocsin.streaming.sessions import (
     LOCAL_SESSION_MERGE,
@@ -41,12 +44,12 @@ _HOST_ERRORS = "SELECT * FROM error_history WHERE ip IS NOT NULL"
 
 def host_counts_job(log: Connector, target: Target, idle_seconds: int = HOUR) -> Job:
     """Keep each host's errors since it was last silent for over `idle_seconds` of event time."""
+    measures = {"cnt": ("count", "1"), "first": ("min", "mtime"), "last": ("max", "mtime")}
     columns = "ip STRING, cnt BIGINT, first_mtime INT, last_mtime INT"
     steps = [
         logs.archive("error_history", log),
-        RunningTotals("running", _HOST_ERRORS, ["ip"], {"errors": ("sum", "1")}, EVENT_TIME),
         Sink("host_counts", target, columns, key=["ip"], version=["last_mtime"]),
-        Insert("host_counts", "SELECT ip, errors, first_seen, last_seen FROM running"),
+        RunningTotals("host_counts", _HOST_ERRORS, ["ip"], measures, EVENT_TIME),
     ]
     return Job("host_counts", DATABASE, steps, Settings(idle_seconds=idle_seconds))
 
@@ -62,23 +65,42 @@ def host_totals_job(log: Connector, target: Target, idle_seconds: int = HOUR) ->
 
     This goes by the wall clock, so it also bounds the state of hosts whose own clocks are wrong.
     """
-    measures = {"errors": ("sum", "1"), "worst": ("max", "level"), "newest": ("max", "mtime")}
-    columns = "ip STRING, errors BIGINT, max_level INT, last_mtime INT"
+    measures = {
+        "errors": ("count", "1"),
+        "max_level": ("max", "level"),
+        "last_mtime": ("max", "mtime"),
+        "mean_level": ("avg", "level"),
+    }
+    columns = "ip STRING, errors BIGINT, max_level INT, last_mtime INT, mean_level DOUBLE"
     steps = [
         logs.archive("error_history", log),
-        RunningTotals("running", _HOST_ERRORS, ["ip"], measures),
         Sink("host_totals", target, columns, key=["ip"]),
-        Insert("host_totals", "SELECT ip, errors, worst, newest FROM running"),
+        RunningTotals("host_totals", _HOST_ERRORS, ["ip"], measures),
     ]
     return Job("host_totals", DATABASE, steps, Settings(idle_seconds=idle_seconds))
 
 
 def idle_state_wall_clock(
-    spark: SparkSession, data_dir: str, idle_seconds: int = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    idle_seconds: int = 1,
+    pause_seconds: float = 2,
+    cuts: Cuts = logs.MID_ARCHIVE,
 ) -> DataFrame:
-    """Each host's running totals. A backlog arrives all at once, so none of it is forgotten."""
-    job = partial(host_totals_job, idle_seconds=idle_seconds)
-    return backlog_result(spark, job, logs.files(data_dir, "error_history"))
+    """Each host's running totals after the log has come in deliveries with a pause between them.
+
+    By default the pause outlasts the idle time. So a host that reports again starts from nothing,
+    and one that does not keeps its stored row.
+    """
+    errors = logs.read(spark, data_dir, "error_history")
+    replay = TopicReplay(errors.select("received_at", "ip", "level", "mtime"), cuts)
+    with Workspace(spark) as workspace:
+        job = host_totals_job(replay.topic, workspace.files("host_totals"), idle_seconds)
+        for delivery in replay.deliveries():
+            if delivery > 1:
+                time.sleep(pause_seconds)
+            workspace.run(job)
+        return job.sinks[0].read(spark)
 
 
 def incidents_job(log: Connector, signals: Files, target: Files) -> Job:
@@ -117,7 +139,7 @@ def top_hosts_job(log: Connector, target: Target, places: int = 3) -> Job:
     def revise(changed: DataFrame, scope: Scope, _: str) -> None:
         board = scope.sink("top_hosts")
         with cached(changed):
-            leaders = updated_leaders(board.read(), changed, "hour_start", "ip", "errors", places)
+            leaders = updated_leaders(board, changed, "hour_start", "ip", "errors", places)
             board.write(leaders)
 
     columns = "hour_start BIGINT, place INT, ip STRING, errors BIGINT"

@@ -11,8 +11,11 @@ from tocsin import logs
 from tocsin.functions.nulls import filled
 from tocsin.functions.times import day_start, local_date
 from tocsin.operators.frequent import frequent_values
+from tocsin.operators.joins import join_skewed
 from tocsin.operators.ranking import page
+from tocsin.operators.sequences import row_number, scan
 from tocsin.operators.subtotals import subtotals
+from tocsin.storage import materialize
 
 # Services whose failures can wait for office hours.
 _NOT_ON_CALL = ("helpdesk", "avatar")
@@ -88,14 +91,24 @@ def top_summaries_per_service(spark: SparkSession, data_dir: str, ranks: int = 5
         .groupBy("child_app", "summary")
         .agg(F.count("*").alias("errors"))
     )
+    # Ranks follow from how many summaries have each count, so no service's summaries are sorted.
     by_count = Window.partitionBy("child_app").orderBy(F.desc("errors"))
-    # Ranking alone first lets every task drop its hopeless summaries before the shuffle.
-    leaders = counts.withColumn("tie_rank", F.rank().over(by_count)).where(f"tie_rank <= {ranks}")
-    return leaders.withColumns(
-        {
-            "count_rank": F.dense_rank().over(by_count),
-            "place": F.row_number().over(by_count.orderBy(F.desc("errors"), "summary")),
-        }
+    ahead = F.sum("count").over(by_count) - F.col("count")
+    level = ["child_app", "errors"]
+    levels = (
+        counts.groupBy(*level)
+        .count()
+        .select(*level, ahead.alias("ahead"), F.row_number().over(by_count).alias("count_rank"))
+        .where(F.col("ahead") < ranks)
+    )
+    leaders = materialize(join_skewed(counts, levels, level), "top-summaries")
+    return scan(leaders, level, ["summary"], among_ties=row_number()).selectExpr(
+        "child_app",
+        "summary",
+        "errors",
+        "int(ahead + 1) AS tie_rank",
+        "count_rank",
+        "int(ahead + among_ties) AS place",
     )
 
 

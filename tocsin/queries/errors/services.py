@@ -27,6 +27,7 @@ from tocsin.functions.sketches import MANY_SKETCHES, distinct_sketch
 from tocsin.functions.times import HOUR, MINUTE, local_date_text, window_start
 from tocsin.queries.alarms.errors import ERROR_KEY
 from tocsin.queries.errors import DATABASE
+from tocsin.storage import cached
 from tocsin.streaming.upkeep import LAST_BATCH, incremented
 from tocsin.streaming.windows import WINDOW, calendar_days, sliding, tumbling
 
@@ -149,7 +150,8 @@ def hourly_errors_job(topic: Connector, target: Target) -> Job:
 
     def add(errors: DataFrame, scope: Scope, batch: str) -> None:
         table = scope.sink("hourly_errors")
-        table.write(incremented(table.read(), _hourly_counts(errors), _HOURLY_KEY, "cnt", batch))
+        with cached(_hourly_counts(errors)) as counts:
+            table.write(incremented(table, counts, _HOURLY_KEY, "cnt", batch))
 
     steps = [
         logs.topic("error_messages", topic, logs.MESSAGES["error_messages"]),

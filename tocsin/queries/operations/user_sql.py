@@ -16,6 +16,7 @@ from tocsin import (
     LocationFunction,
     Sink,
     Target,
+    View,
     Workspace,
     backlog_result,
     logs,
@@ -50,6 +51,41 @@ _ERRORS_PER_LOCATION = """
     GROUP BY location
 """
 
+LOCATION_MOVES = """
+    WITH created AS (
+        SELECT role_id, min((mtime, msg_id, ip)).ip AS created_ip
+        FROM role_creations WHERE mtime IS NOT NULL GROUP BY role_id
+    ), banned AS (
+        SELECT role_id, min((mtime, msg_id, ip)).ip AS banned_ip
+        FROM ban_history WHERE mtime IS NOT NULL GROUP BY role_id
+    ), located AS (
+        SELECT ip2location(created_ip) AS created_location,
+               ip2location(banned_ip) AS banned_location
+        FROM created JOIN banned USING (role_id)
+    )
+    SELECT created_location, banned_location, count(*) AS roles
+    FROM located
+    GROUP BY created_location, banned_location
+"""
+
+ERROR_VIEWS = (
+    View(
+        "flat_errors",
+        "SELECT headers.*, logs.*, etime FROM error_messages WHERE logs.mtime IS NOT NULL",
+    ),
+    View(
+        "app_errors",
+        "SELECT * FROM flat_errors WHERE log_name = 'app_error' AND related_app_id IS NOT NULL",
+    ),
+)
+
+_ERRORS_PER_APP_AND_HOUR = """
+    SELECT related_app_id, mtime - pmod(mtime, 3600L) AS hour_start,
+           count(*) AS errors, max(level) AS max_level
+    FROM {view}
+    GROUP BY related_app_id, hour_start, window(etime, '1 hour')
+"""
+
 
 def submit_job(
     spark: SparkSession, data_dir: str, job_file: Path = SERIOUS_ERRORS_JOB
@@ -118,3 +154,43 @@ def ip_location_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """All errors and the severe ones per host location; null gathers hosts without one."""
     log, ranges = logs.files(data_dir, "error_history"), logs.files(data_dir, "ip_ranges")
     return backlog_result(spark, error_locations_job, log, ranges).drop("place")
+
+
+def adhoc_location_moves(
+    spark: SparkSession, data_dir: str, sql: str = LOCATION_MOVES
+) -> DataFrame:
+    """Answer `sql` with the address lookup; by default, where roles were made and then banned."""
+    with Workspace(spark) as workspace:
+        database = Database(spark, workspace.database)
+        for table in ("role_creations", "ban_history", "ip_ranges"):
+            database.declare(logs.lookup(table, logs.files(data_dir, table)))
+        database.declare(LocationFunction("ip_ranges"))
+        return select(spark, database.name, sql)
+
+
+def error_views_job(topic: Connector) -> Job:
+    """Declare the error topic and the `ERROR_VIEWS` over it, for other jobs and queries to read."""
+    source = logs.topic("error_messages", topic, logs.MESSAGES["error_messages"])
+    # A stream's clock starts in 1970. Without the floor, it would take earlier times for late.
+    floored = replace(source, computed={EVENT_TIME: "timestamp_seconds(greatest(logs.mtime, 0))"})
+    return Job("error_views", "monitoring", [floored, *ERROR_VIEWS])
+
+
+def hourly_app_errors_job(view: str, target: Target) -> Job:
+    """Keep each app's errors per hour, from a stored view that is known only by its name."""
+    columns = "related_app_id INT, hour_start BIGINT, errors BIGINT, max_level INT"
+    sink = Sink("hourly_app_errors", target, columns, key=["related_app_id", "hour_start"])
+    insert = Insert(sink.name, _ERRORS_PER_APP_AND_HOUR.format(view=view))
+    return Job("hourly_app_errors", "monitoring", [sink, insert])
+
+
+def stored_view_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's hourly errors, as a later job and an ad hoc query get them from a stored view."""
+    with Workspace(spark) as workspace:
+        workspace.run(error_views_job(logs.files(data_dir, "error_messages")), "batch")
+        view = f"{workspace.database}.{ERROR_VIEWS[-1].name}"
+        job = hourly_app_errors_job(view, workspace.files("hourly_app_errors"))
+        workspace.run(job)
+        asked = select(spark, workspace.database, _ERRORS_PER_APP_AND_HOUR.format(view=view))
+    streamed = job.sinks[0].read(spark).select(F.lit("stream").alias("reader"), "*")
+    return streamed.union(asked.select(F.lit("select"), "*"))

@@ -20,7 +20,7 @@ from tocsin import (
     backlog_result,
     logs,
 )
-from tocsin.functions.times import HOUR, MINUTE, utc
+from tocsin.functions.times import HOUR, MINUTE
 from tocsin.operators.ranking import first_per_key
 from tocsin.queries.players import DATABASE
 from tocsin.sources.replay import Cuts, TopicReplay
@@ -32,7 +32,6 @@ from tocsin.streaming.windows import EVENT_TIME
 
 # Of two bans, the newer has the later event time or, at the same time, arrived later.
 _RECENCY = ["mtime", "msg_id"]
-MID_ARCHIVE = (utc("2024-03-18 00:00:00"),)
 
 
 def latest_bans_job(log: Connector, target: Target) -> Job:
@@ -61,7 +60,7 @@ def latest_ban_per_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_result(spark, latest_bans_job, logs.files(data_dir, "ban_history"))
 
 
-def headcount_job(log: Connector, roles: Target, target: Files) -> Job:
+def headcount_job(log: Connector, roles: Target, target: Target) -> Job:
     """Keep the number of roles under each ban reason, and in `roles` each role's reason.
 
     A batch only moves its own roles. The counts are written first: were it the roles, a repeat
@@ -71,10 +70,10 @@ def headcount_job(log: Connector, roles: Target, target: Files) -> Job:
     def move(bans: DataFrame, scope: Scope, batch: str) -> None:
         reasons, headcount = scope.sink("role_reasons"), scope.sink("reason_headcount")
         with cached(first_per_key(bans, ["role_id"], [*map(F.desc, _RECENCY)])) as newest:
-            moves = group_moves(reasons.read(), newest, "role_id", "category", _RECENCY)
-            changes = moves.toDF("category", "banned_roles")
-            counts = incremented(headcount.read(), changes, ["category"], "banned_roles", batch)
-            headcount.write(counts)
+            moves = group_moves(reasons, newest, "role_id", "category", _RECENCY)
+            with cached(moves.toDF("category", "banned_roles")) as changes:
+                counts = incremented(headcount, changes, ["category"], "banned_roles", batch)
+                headcount.write(counts)
             reasons.write(newest)
 
     reasoned_bans = """
@@ -102,7 +101,7 @@ def headcount_job(log: Connector, roles: Target, target: Files) -> Job:
 
 
 def ban_category_headcount(
-    spark: SparkSession, data_dir: str, cuts: Cuts = MID_ARCHIVE
+    spark: SparkSession, data_dir: str, cuts: Cuts = logs.MID_ARCHIVE
 ) -> DataFrame:
     """How many roles are currently banned for each reason, after a replay in deliveries."""
     bans = logs.read(spark, data_dir, "ban_history")

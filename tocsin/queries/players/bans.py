@@ -17,8 +17,7 @@ from tocsin.functions.times import (
     local_hour,
     window_start,
 )
-from tocsin.operators.frequent import frequent_values
-from tocsin.operators.joins import left_join_many
+from tocsin.operators.joins import join_skewed
 from tocsin.operators.locations import IpLocations
 from tocsin.operators.sequences import following, previous, row_number, scan
 from tocsin.operators.subtotals import subtotals
@@ -44,9 +43,10 @@ def ban_role_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bans = records(logs.read(spark, data_dir, "ban_history"), "ban")
     creations = logs.read(spark, data_dir, "role_creations")
-    # At most a thousand roles can each have a thousandth of the rows.
-    crowded = [row.role_id for row in frequent_values(creations, "role_id", 1000).collect()]
-    return left_join_many(bans, records(creations, "creation"), "role_id", crowded).select(
+    # Adaptive execution splits a hot key on both sides of an inner join, but not of a left join.
+    matched = join_skewed(bans, records(creations, "creation"), ["role_id"])
+    unmatched = join_skewed(bans, creations.select("role_id").distinct(), ["role_id"], "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True).select(
         "ban_msg_id",
         "creation_msg_id",
         "role_id",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tocsin.functions.sqltext import quoted
+from tocsin.operators.joins import with_keys
 from tocsin.operators.ranking import first_per_key
 from tocsin.sources.schemas import columns_sql
 from tocsin.storage import Folder
@@ -76,21 +77,49 @@ class KeyedFiles:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
-        rows = self._outcome(self._current(self._spans()))
-        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, _WRITE)
+        spans = self._current(self._spans())
+        return _visible(self._outcome(self._stored(spans), spans))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key. Readers see all of them or none."""
+    def lookup(self, keys: DataFrame, keep: Column | None = None) -> DataFrame:
+        """The rows that agree with `keys` in some of the key's columns, and meet `keep`.
+
+        Stored rows are filtered before their versions are compared, so only these are shuffled.
+        """
+        spans = self._current(self._spans())
+        rows = self._stored(spans, keep)
+        return _visible(self._outcome(with_keys(rows, keys) if spans else rows, spans))
+
+    def versions(self) -> DataFrame:
+        """All stored rows without a shuffle, including those that newer ones replace."""
+        return _visible(self._stored(self._current(self._spans())))
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that no read begun from now on needs, for a retention job to expire.
+
+        A writer removes only the folders that it made itself, so those of earlier runs stay.
+        """
+        spans = self._spans()
+        current = self._current(spans)
+        newest = current[0].last if current else 0
+        return [self._folder / s.name for s in spans if s not in current and s.last < newest]
+
+    def upsert(self, rows: DataFrame, unique: bool = False, keep: Column | None = None) -> None:
+        """Insert or replace rows by key. Readers see all of them or none.
+
+        Rows that are known to be `unique` by key are not shuffled. If this write leads to a merge,
+        stored rows that do not meet `keep` are left out of it.
+        """
         number = max((span.last for span in self._spans()), default=0) + 1
         span = _Span(number, number)
-        numbered = self._key.winners(rows).withColumn(_WRITE, F.lit(number).cast("long"))
+        rows = rows if unique else self._key.winners(rows)
+        numbered = rows.withColumn(_WRITE, F.lit(number).cast("long"))
         self._folder.write_table(span.name, numbered)
         spans = self._spans()
         if any(other.first < number < other.last for other in spans):
             raise RuntimeError(f"another job merged {self._folder.path} during this write; retry")
         current = self._current(spans)
         if len(current) > MAX_OPEN_FOLDERS:
-            self._merge(self._small_tail(current))
+            self._merge(self._small_tail(current), keep)
 
     def _spans(self) -> list[_Span]:
         found = (re.fullmatch(r"writes-(\d+)-(\d+)", name) for name in self._folder.names())
@@ -105,9 +134,12 @@ class KeyedFiles:
                 current.append(span)
         return current
 
-    def _outcome(self, spans: Sequence[_Span]) -> DataFrame:
+    def _stored(self, spans: Sequence[_Span], keep: Column | None = None) -> DataFrame:
         paths = [self._folder / span.name for span in spans]
         rows = self._spark.read.schema(self._columns).parquet(*paths)
+        return rows if keep is None else rows.where(keep)
+
+    def _outcome(self, rows: DataFrame, spans: Sequence[_Span]) -> DataFrame:
         return self._key.winners(rows, F.desc(_WRITE)) if len(spans) > 1 else rows
 
     def _small_tail(self, current: Sequence[_Span]) -> Sequence[_Span]:
@@ -118,11 +150,16 @@ class KeyedFiles:
             count += 1
         return current[:count]
 
-    def _merge(self, spans: Sequence[_Span]) -> None:
-        self._folder.write_table(_Span(spans[-1].first, spans[0].last).name, self._outcome(spans))
+    def _merge(self, spans: Sequence[_Span], keep: Column | None) -> None:
+        merged = self._outcome(self._stored(spans, keep), spans)
+        self._folder.write_table(_Span(spans[-1].first, spans[0].last).name, merged)
         now = time.monotonic()
         self._replaced_at.update(dict.fromkeys(spans, now))
         for span, since in list(self._replaced_at.items()):
             if now - since >= READER_GRACE_SECONDS:
                 self._folder.discard_table(span.name)
                 del self._replaced_at[span]
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, _WRITE)

@@ -7,7 +7,7 @@ and one statement, run by the database, merges it into the target.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tocsin.functions.sqltext import quoted
-from tocsin.sinks.keyed import PrimaryKey
+from tocsin.operators.joins import with_keys
+from tocsin.sinks.keyed import DELETED, PrimaryKey
 from tocsin.sinks.upsert_sql import dialect_for
 from tocsin.sources.connectors import Jdbc
 
-# The length of text key columns in tables that the library creates; an index needs a limit.
-KEY_TEXT_LENGTH = 255
+DEFAULT_DIGEST = "key_digest"
+_DIGEST_LENGTH = 64
 _STAGING_ATTEMPTS = 3
 
 
@@ -44,38 +45,66 @@ class KeyedDatabaseTable:
             ranges = self._key_ranges(connection)
         return self._database.read(self._spark, self._schema, ranges)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key, in one transaction. Repeating it changes nothing."""
-        rows, match = self._key.winners(rows), list(self._key.columns)
-        if self._database.key_digest:
-            whole_key = F.to_json(F.struct(*map(quoted, match)), {"timeZone": "UTC"})
-            match = [self._database.key_digest]
-            rows = rows.withColumn(match[0], F.sha2(whole_key, 256))
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with `keys` in some of the key's columns."""
+        return with_keys(self.read(), keys)
+
+    def upsert(self, rows: DataFrame, unique: bool = False) -> None:
+        """Insert, replace or remove rows by key, in one transaction. A repeat changes nothing."""
+        rows = rows if unique else self._key.winners(rows)
         target = self._database.table
         staging = f"{target}_{uuid.uuid4().hex[:8]}"
         with closing(_Connection(self._spark, self._database)) as connection:
+            match = list(self._key.columns)
+            if digest := self._digest_column(connection):
+                whole_key = F.to_json(F.struct(*map(quoted, match)), {"timeZone": "UTC"})
+                rows = rows.withColumn(digest, F.sha2(whole_key, 256))
+                match, lengths = [digest], {digest: _DIGEST_LENGTH}
+            else:
+                lengths = self._longest_text_keys(rows)
             if not connection.has_table():
-                self._load(target, rows.limit(0), match)
+                self._create(target, rows.drop(DELETED), lengths)
                 connection.execute(self._dialect.unique_index(target, match))
-            self._load(staging, rows.limit(0), match)
+
+            names = rows.drop(DELETED).columns
+            statements = [self._dialect.upsert(target, staging, names, match, self._key)]
+            if DELETED in rows.columns:
+                rows = rows.withColumn(DELETED, F.col(DELETED).cast("int"))
+                statements.append(self._dialect.removal(target, staging, match, self._key))
+            self._create(staging, rows, lengths)
             try:
                 self._stage(connection, staging, rows, match)
-                connection.execute(
-                    self._dialect.upsert(target, staging, rows.columns, match, self._key)
-                )
+                connection.execute(*statements)
             finally:
                 connection.execute(f"DROP TABLE {staging}")
 
+    @property
+    def _text_keys(self) -> list[str]:
+        return [name for name in self._key.columns if self._schema[name].dataType == StringType()]
+
+    def _digest_column(self, connection: _Connection) -> str | None:
+        """The column that stands in for the key. Someone else's table may do without one."""
+        if self._database.key_digest or not self._text_keys:
+            return self._database.key_digest
+        lacks_it = connection.has_table() and DEFAULT_DIGEST not in connection.column_names()
+        return None if lacks_it else DEFAULT_DIGEST
+
+    def _longest_text_keys(self, rows: DataFrame) -> dict[str, int]:
+        if not self._text_keys:
+            return {}
+        longest = rows.agg(*(F.max(F.octet_length(quoted(n))) for n in self._text_keys)).first()
+        return {name: length or 1 for name, length in zip(self._text_keys, longest, strict=True)}
+
     def _key_ranges(self, connection: _Connection) -> list[str] | None:
         """Conditions that split the table by its digest, or else by an integer key column."""
-        database = self._database
+        database, digest = self._database, self._digest_column(connection)
         kinds = {name: self._schema[name].dataType for name in self._key.columns}
         integers = [name for name, kind in kinds.items() if isinstance(kind, IntegralType)]
         shares = range(1, database.max_connections)
-        if "partitionColumn" in database.options or not (database.key_digest or integers):
+        if "partitionColumn" in database.options or not (digest or integers):
             return None
-        column = self._dialect.quote(database.key_digest or integers[0])
-        if database.key_digest:
+        column = self._dialect.quote(digest or integers[0])
+        if digest:
             cuts = [f"'{256 * share // database.max_connections:02x}'" for share in shares]
         else:
             least = connection.number(f"SELECT MIN({column}) FROM {database.table}")
@@ -92,22 +121,28 @@ class KeyedDatabaseTable:
         key = ", ".join(map(self._dialect.quote, match))
         repeats = f"SELECT {key} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1"
         doubled = f"SELECT COUNT(*) FROM ({repeats}) repeats"
+        may_confuse_keys = not set(match).isdisjoint(self._text_keys)
         for _ in range(_STAGING_ATTEMPTS):
-            self._load(staging, rows, match)
-            if self._dialect.takes_repeats or not connection.number(doubled):
+            self._load(staging, rows)
+            if self._dialect.takes_repeats and not may_confuse_keys:
+                return
+            if not connection.number(doubled):
                 return
             connection.execute(f"DELETE FROM {staging}")
         raise RuntimeError(
             f"{self._database.table} takes different keys for equal; give it a key_digest"
         )
 
-    def _load(self, table: str, rows: DataFrame, match: Sequence[str]) -> None:
+    def _create(self, table: str, rows: DataFrame, lengths: Mapping[str, int]) -> None:
+        """Make an empty table. Texts that are compared or indexed need the `lengths` given."""
         properties = self._database.properties()
-        text_keys = [name for name in match if rows.schema[name].dataType == StringType()]
-        if text_keys:
-            types = ", ".join(f"{quoted(name)} VARCHAR({KEY_TEXT_LENGTH})" for name in text_keys)
+        if lengths:
+            types = ", ".join(f"{quoted(name)} VARCHAR({size})" for name, size in lengths.items())
             properties.setdefault("createTableColumnTypes", types)
-        rows.write.jdbc(self._database.url, table, "append", properties)
+        rows.limit(0).write.jdbc(self._database.url, table, "append", properties)
+
+    def _load(self, table: str, rows: DataFrame) -> None:
+        rows.write.jdbc(self._database.url, table, "append", self._database.properties())
 
 
 class _Connection:
@@ -124,9 +159,25 @@ class _Connection:
     def has_table(self) -> bool:
         return self._jdbc.JdbcUtils.tableExists(self._connection, self._options)
 
-    def execute(self, sql: str) -> None:
+    def column_names(self) -> list[str]:
         with closing(self._connection.createStatement()) as statement:
-            statement.executeUpdate(sql)
+            nothing = statement.executeQuery(f"SELECT * FROM {self._options.table()} WHERE 1 = 0")
+            columns = nothing.getMetaData()
+            return [columns.getColumnName(n + 1) for n in range(columns.getColumnCount())]
+
+    def execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        self._connection.setAutoCommit(False)
+        try:
+            with closing(self._connection.createStatement()) as statement:
+                for sql in statements:
+                    statement.executeUpdate(sql)
+            self._connection.commit()
+        except BaseException:
+            self._connection.rollback()
+            raise
+        finally:
+            self._connection.setAutoCommit(True)
 
     def number(self, query: str) -> int:
         with closing(self._connection.createStatement()) as statement:

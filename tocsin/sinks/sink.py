@@ -15,10 +15,13 @@ from tocsin.functions.sqltext import literal, quoted
 from tocsin.sinks.appended import append
 from tocsin.sinks.keyed import DELETED, KeyedFiles, PrimaryKey
 from tocsin.sinks.relational import KeyedDatabaseTable
-from tocsin.sources.connectors import Files, Jdbc
-from tocsin.sources.schemas import parse_columns, type_sql
+from tocsin.sources.connectors import MICROSECONDS, Files, Jdbc, Kafka
+from tocsin.sources.messages import Json
+from tocsin.sources.schemas import columns_sql, parse_columns, type_sql
+from tocsin.sources.source import Source
 
-Target = Files | Jdbc
+Target = Files | Jdbc | Kafka
+MESSAGE_KEY = "msg_key"
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,10 @@ class Sink:
         version: columns that order the rows of one key. An older row never replaces a newer.
         keep_oldest: turn that around, to keep the first row of each key.
         on_null: "fail" the write on a null in a required column, or "drop" the row.
-        remove_when: SQL condition under which a row written to keyed files removes its key.
+        remove_when: SQL condition under which a written row removes its key. A database then
+            forgets the key's version too.
+        topic: publish each row as a JSON message, to Kafka or to files in the topic layout. A
+            column `msg_key` is the message's key, and the others are its members.
     """
 
     name: str
@@ -42,17 +48,20 @@ class Sink:
     keep_oldest: bool = False
     on_null: str = "fail"
     remove_when: str | None = None
+    topic: bool = False
 
     def __post_init__(self) -> None:
         keyed_files = bool(self.key) and isinstance(self.connector, Files)
-        if not isinstance(self.connector, Target):
-            raise ValueError(f"{self.name}: a sink writes to files or to a database")
+        if not isinstance(self.connector, Files | Kafka if self.topic else Files | Jdbc):
+            raise ValueError(f"{self.name}: a sink is files, a database table or a Kafka topic")
+        if self.topic and self.key:
+            raise ValueError(f"{self.name}: a topic is appended to and has no key")
         if self.on_null not in ("fail", "drop"):
             raise ValueError(f"{self.name}: on_null is 'fail' or 'drop', not {self.on_null!r}")
         if self.version and not self.key:
             raise ValueError(f"{self.name}: a version needs a key")
-        if self.remove_when and not keyed_files:
-            raise ValueError(f"{self.name}: only a keyed file table can remove rows")
+        if self.remove_when and not self.key:
+            raise ValueError(f"{self.name}: only a keyed table can remove rows")
         if keyed_files and (self.connector.format != "parquet" or self.connector.partition_by):
             raise ValueError(f"{self.name}: a keyed file table is unpartitioned Parquet")
 
@@ -68,13 +77,18 @@ class Sink:
     def required(self) -> list[str]:
         return [c.name for c in self.schema if c.name in self.key or not c.nullable]
 
+    @property
+    def message_schema(self) -> StructType:
+        return StructType([column for column in self.schema if column.name != MESSAGE_KEY])
+
     def accepted(self, rows: DataFrame) -> DataFrame:
-        """`rows` as the table takes them: renamed, converted and checked for nulls."""
-        bound = self._bound(rows)
-        if self.on_null == "drop":
-            return bound.where(filled(*self.required))
-        complaint = F.concat(F.lit(f"{self.name} requires a value in "), self._null_columns())
-        return bound.where(F.when(filled(*self.required), True).otherwise(F.raise_error(complaint)))
+        """`rows` as the table stores them: renamed, converted and checked for nulls."""
+        is_whole = filled(*self.required)
+        if self.on_null == "fail":
+            complaint = F.concat(F.lit(f"{self.name} requires a value in "), self._null_columns())
+            is_whole = F.when(is_whole, True).otherwise(F.raise_error(complaint))
+        checked = self._bound(rows).where(is_whole)
+        return self._messages(checked) if self.topic else checked
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The rows that the table refuses, each with the list of its `null_columns`."""
@@ -99,6 +113,16 @@ class Sink:
             *(f"CAST({quoted(c.name)} AS {type_sql(c.dataType)}) {quoted(c.name)}" for c in schema)
         )
 
+    def _messages(self, rows: DataFrame) -> DataFrame:
+        members = F.struct(*map(quoted, self.message_schema.names))
+        key = F.col(MESSAGE_KEY) if MESSAGE_KEY in rows.columns else F.lit(None)
+        return rows.select(
+            F.lit(None).cast("long").alias("msg_id"),
+            F.current_timestamp().alias("received_at"),
+            key.cast("string").alias(MESSAGE_KEY),
+            F.to_json(members, {**MICROSECONDS, "ignoreNullFields": "false"}).alias("payload"),
+        )
+
     def _null_columns(self) -> Column:
         names = (F.expr(f"IF({quoted(n)} IS NULL, {literal(n)}, NULL)") for n in self.required)
         return F.concat_ws(",", *names)
@@ -121,16 +145,28 @@ class SinkTable:
     def read(self) -> DataFrame:
         if self._keyed:
             return self._keyed.read()
-        schema = self.sink.schema
-        return self.sink.connector.read(self._spark, schema).select(*map(quoted, schema.names))
-
-    def write(self, rows: DataFrame) -> None:
+        sink = self.sink
+        if sink.topic:
+            source = Source(sink.name, sink.connector, columns_sql(sink.message_schema), Json())
+            rows = source.read(self._spark)
+        else:
+            rows = sink.connector.read(self._spark, sink.schema)
+        return rows.select(*map(quoted, sink.schema.names))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of `keys`, which has some of the key's columns."""
+        if not set(keys.columns) <= set(self.sink.key):
+            raise ValueError(f"{', '.join(keys.columns)} is no part of the key of {self.sink.name}")
+        return self._keyed.lookup(keys)
+
+    def write(self, rows: DataFrame, unique: bool = False) -> None:
+        """Insert `rows`. Saying that they are `unique` by key saves a shuffle."""
         rows = self.sink.accepted(rows)
         if self.sink.remove_when:
             rows = rows.withColumn(DELETED, F.expr(self.sink.remove_when))
         with self._turn:
             if self._keyed:
-                self._keyed.upsert(rows)
+                self._keyed.upsert(rows, unique)
             elif isinstance(self.sink.connector, Files):
                 append(self.sink.connector, rows)
             else:

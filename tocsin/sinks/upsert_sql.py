@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from tocsin.sinks.keyed import PrimaryKey
+from tocsin.sinks.keyed import DELETED, PrimaryKey
 
 
 class Dialect:
@@ -34,6 +34,15 @@ class Dialect:
             f" VALUES ({self._each('s.{0}', names)})"
         )
 
+    def removal(self, table: str, staging: str, match: Sequence[str], key: PrimaryKey) -> str:
+        """After the upsert, delete the keys whose staged row has won and asks for that."""
+        removed = self._removed(match, key)
+        return f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {removed})"
+
+    def _removed(self, match: Sequence[str], key: PrimaryKey) -> str:
+        same_key = self._each("t.{0} = s.{0}", match, " AND ")
+        return f"{same_key} AND s.{self.quote(DELETED)} = 1 AND {self._wins('s', key)}"
+
     def _each(self, template: str, names: Sequence[str], separator: str = ", ") -> str:
         return separator.join(template.format(self.quote(name)) for name in names)
 
@@ -86,6 +95,9 @@ class MySql(Dialect):
             f" ON DUPLICATE KEY UPDATE {self._each('{0} = winner.{0}', _updated(names, match))}"
         )
 
+    def removal(self, table: str, staging: str, match: Sequence[str], key: PrimaryKey) -> str:
+        return f"DELETE t FROM {table} t JOIN {staging} s ON {self._removed(match, key)}"
+
 
 def _updated(names: Sequence[str], match: Sequence[str]) -> Sequence[str]:
     return [name for name in names if name not in match] or match

@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.functions.sqltext import quoted
+from tocsin.functions.sqltext import literal, quoted
 
 # The rows of a topic, whether a broker serves them or files retain them.
 TOPIC_COLUMNS = "msg_id BIGINT, received_at TIMESTAMP, msg_key STRING, payload STRING"
 
-_MICROSECONDS = {
+# Where a stream starts, in its connector's own terms; None is the beginning.
+Position = Mapping[str, int | list[str]] | str | None
+
+MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 # Spark's defaults for text formats trim spaces, mangle line breaks and cut times to milliseconds.
 _LOSSLESS = {
-    "json": _MICROSECONDS,
+    "json": MICROSECONDS,
     "csv": {
-        **_MICROSECONDS,
+        **MICROSECONDS,
         "header": "true",
         "escape": '"',
         "charToEscapeQuoteEscaping": '"',
@@ -56,17 +59,24 @@ def _refuse_passwords(options: Mapping[str, str], address: str) -> None:
         raise ValueError("declarations are stored in the catalog; pass passwords through secrets")
 
 
-def _last_arrival(rows: DataFrame) -> int | None:
-    """The newest arrival time in epoch microseconds, None if nothing has arrived."""
-    if "received_at" not in rows.columns:
-        raise ValueError("files need a received_at column to have a newest position")
-    return rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
+def _end_of_files(rows: DataFrame) -> Position:
+    """The greatest `msg_id` in the files or, unless all rows have one, the files themselves."""
+    if "msg_id" in rows.columns:
+        last, all_numbered = rows.agg(F.max("msg_id"), F.every(F.isnotnull("msg_id"))).first()
+        if all_numbered:
+            return {"msg_id": last}
+    return {"files": rows.agg(F.collect_set("_metadata.file_path")).first()[0]}
 
 
-def _arrived_after(rows: DataFrame, position: int | None) -> DataFrame:
-    if position is None:
-        return rows
-    return rows.where(F.col("received_at") > F.timestamp_micros(F.lit(position)))
+def _arrived_after(rows: DataFrame, position: Position) -> DataFrame:
+    match position:
+        case None | {"files": []}:
+            return rows
+        case {"files": paths}:
+            return rows.where(f"_metadata.file_path NOT IN ({', '.join(map(literal, paths))})")
+        case {"msg_id": last}:
+            return rows.where((F.col("msg_id") > last) | F.isnull("msg_id"))
+    raise ValueError(f"{position!r} is no position in files; force a new start")
 
 
 @dataclass(frozen=True)
@@ -92,7 +102,7 @@ class Files:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.load(self.path, self.format, schema, **self.read_options())
 
-    def read_stream(self, spark: SparkSession, schema: StructType, after: int | None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, schema: StructType, after: Position) -> DataFrame:
         """Stream the files, without the messages up to the `end` given as `after`."""
         # Spark streams from a folder or a pattern. As a pattern, the path may be one file too.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
@@ -101,8 +111,8 @@ class Files:
         rows = spark.readStream.load(path, self.format, schema, **self.read_options())
         return _arrived_after(rows, after)
 
-    def end(self, spark: SparkSession, schema: StructType) -> int | None:
-        return _last_arrival(self.read(spark, schema))
+    def end(self, spark: SparkSession, schema: StructType) -> Position:
+        return _end_of_files(self.read(spark, schema))
 
 
 @dataclass(frozen=True)
@@ -119,12 +129,12 @@ class LogFiles:
         lines = spark.read.options(**self.options).text(self.path)
         return self._as_topic(lines).select(*schema.names)
 
-    def read_stream(self, spark: SparkSession, schema: StructType, after: int | None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, schema: StructType, after: Position) -> DataFrame:
         lines = spark.readStream.options(**self.options).text(self.path)
-        return _arrived_after(self._as_topic(lines), after).select(*schema.names)
+        return self._as_topic(_arrived_after(lines, after)).select(*schema.names)
 
-    def end(self, spark: SparkSession, schema: StructType) -> int | None:
-        return _last_arrival(self.read(spark, schema))
+    def end(self, spark: SparkSession, schema: StructType) -> Position:
+        return _end_of_files(spark.read.options(**self.options).text(self.path))
 
     @staticmethod
     def _as_topic(lines: DataFrame) -> DataFrame:
@@ -169,6 +179,13 @@ class Kafka:
         """Spark asks the broker for the newest offsets and saves them with the stream's state."""
         return "latest"
 
+    def append(self, messages: DataFrame) -> None:
+        """Publish rows of the topic layout. A task that is retried may publish its rows twice."""
+        options = _with_secrets(self.options, self.secrets)
+        options |= {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
+        records = messages.selectExpr("msg_key AS key", "payload AS value")
+        records.write.save(format="kafka", **options)
+
     @staticmethod
     def as_topic(records: DataFrame) -> DataFrame:
         """Kafka records in the topic layout; `msg_id` is the offset within a partition."""
@@ -186,8 +203,8 @@ class Jdbc:
 
     `options` are those of Spark's JDBC source; `partitionColumn`, `lowerBound` and `upperBound`
     make the reads of a source parallel. `key_digest` names an extra column that holds a hash of
-    a sink's key and stands in for it. Use it when keys are long texts, or when the database would
-    take texts that differ in case or trailing spaces for equal.
+    a sink's key and stands in for it. A table that the library creates for a key with text always
+    has one, since databases limit the length of keys and may ignore case or trailing spaces.
     """
 
     url: str

@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tocsin.functions.sqltext import quoted, select_from
-from tocsin.sources.connectors import TOPIC_COLUMNS, Connector, Jdbc
+from tocsin.sources.connectors import TOPIC_COLUMNS, Connector, Jdbc, Position
 from tocsin.sources.messages import Json, decode_sql
 from tocsin.sources.schemas import parse_columns
 
 START_POINTS = ("earliest", "latest")
 
-# Where a stream starts, in its connector's own terms; None is the beginning.
-Position = int | str | None
-
 
 @dataclass(frozen=True)
 class Source:

@@ -12,10 +12,14 @@ from tocsin.streaming.windows import WINDOW
 COUNTING_FIRST_SIGHTINGS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+IS_NEW = "_is_new"
 
 
-def first_sightings(windowed: DataFrame, *columns: str) -> DataFrame:
-    """Each combination of window and `columns` once, in the batch that first brings it.
+def first_sightings(windowed: DataFrame, *columns: str, revising: bool) -> DataFrame:
+    """Each combination of window and `columns` once.
+
+    A stream that is `revising` its results gives it in the batch that first brings it, and one
+    that appends gives it when its window closes.
 
     State holds one small entry per combination, spread over all tasks and released when the
     window closes. Unlike `dropDuplicates` on a stream, this merges repeats before the shuffle,
@@ -24,10 +28,9 @@ def first_sightings(windowed: DataFrame, *columns: str) -> DataFrame:
     if not windowed.isStreaming:
         return windowed.select(*WINDOW, *columns).distinct()
     # On a stream, the current timestamp is that of the batch, and a replayed batch keeps it.
-    return (
+    sightings = (
         windowed.withColumn("_batch", F.unix_micros(F.current_timestamp()))
         .groupBy(*WINDOW, *columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        .agg((F.min("_batch") == F.max("_batch")).alias(IS_NEW))
     )
+    return (sightings.where(IS_NEW) if revising else sightings).drop(IS_NEW)

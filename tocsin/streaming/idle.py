@@ -2,100 +2,125 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tocsin.functions.times import window_start
-from tocsin.streaming import idle_tasks
-from tocsin.streaming.windows import watched
+from tocsin.sinks.keyed import KeyedFiles, PrimaryKey
+from tocsin.storage import cached
+from tocsin.streaming.upkeep import LAST_BATCH
+from tocsin.streaming.windows import WATERMARK_DELAY
 
-# The task-side code travels with the query, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(idle_tasks)
+# What each aggregate keeps of its rows, and how two of those are merged.
+_PARTS = {
+    "count": ["count"],
+    "sum": ["sum"],
+    "min": ["min"],
+    "max": ["max"],
+    "avg": ["sum", "count"],
+}
+_MERGES = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
-# For each way to aggregate, the value that changes nothing. It stands in for null.
-_NEUTRAL = {"sum": 0, "min": 2**63 - 1, "max": -(2**63)}
 
+class IdleTotals:
+    """Aggregates per key that start again after more than `idle_seconds` without a record.
 
-def running_totals(
-    events: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Sequence[str]],
-    idle_seconds: int,
-    time: str | None = None,
-) -> DataFrame:
-    """Aggregate per key, starting again after more than `idle_seconds` without a record.
+    `measures` maps a result column to "count", "sum", "min", "max" or "avg" and a SQL expression,
+    as in `{"errors": ("count", "1")}`. Idleness is measured on the event time column `time`, or
+    without one on the wall clock.
 
-    `measures` maps a result column to "sum", "min" or "max" and an integer SQL expression, as in
-    `{"errors": ("sum", "1")}`; a sum of nothing but nulls is 0. Idleness is measured on the
-    watermarked event time column `time`, or without one on the wall clock. The result also has
-    `first_seen` and `last_seen`, in epoch seconds. A stream gives a key's row whenever the key
-    has new records.
+    `records` is the table or stream whose batches go to `add`. A stream needs a `state_path`. The
+    totals of its active keys are a keyed table there, which sheds idle keys when it is compacted.
     """
-    unknown = {how for how, _ in measures.values()} - set(_NEUTRAL)
-    if unknown:
-        raise ValueError(f"cannot aggregate by {', '.join(sorted(unknown))}")
-    seen = F.unix_seconds(time or F.current_timestamp())
-    # Within one slot no pause is long enough to matter, so a slot's rows can be merged early.
-    records = events.where(seen.isNotNull()).select(
-        *keys,
-        window_start(seen, idle_seconds + 1).alias("_slot"),
-        seen.alias("first_seen"),
-        seen.alias("last_seen"),
-        *(
-            F.coalesce(F.expr(sql).cast("long"), F.lit(_NEUTRAL[how])).alias(name)
-            for name, (how, sql) in measures.items()
-        ),
-    )
-    merges = {"first_seen": "min", "last_seen": "max"} | {n: m[0] for n, m in measures.items()}
-    totals = idle_tasks.IdleTotals(list(keys), merges, idle_seconds, on_wall_clock=time is None)
-    if events.isStreaming:
-        expiry = F.col("_slot") + 2 * idle_seconds + 1
-        deadline = [watched(events, time, expiry, "_expired_at")] if time else []
-        current = _on_stream(records, totals, deadline)
-    else:
-        current = _on_table(records, totals)
-    stand_ins = {name: F.lit(_NEUTRAL[how]) for name, (how, _) in measures.items() if how != "sum"}
-    return current.withColumns({name: F.nullif(name, value) for name, value in stand_ins.items()})
 
+    def __init__(
+        self,
+        events: DataFrame,
+        keys: Sequence[str],
+        measures: Mapping[str, Sequence[str]],
+        idle_seconds: int,
+        time: str | None = None,
+        state_path: str | None = None,
+    ) -> None:
+        if unknown := {how for how, _ in measures.values()} - set(_PARTS):
+            raise ValueError(f"cannot aggregate by {', '.join(sorted(unknown))}")
+        self._measures = measures
+        self._idle_seconds = idle_seconds
+        delay = events.schema[time].metadata.get(WATERMARK_DELAY, 0) if time else 0
+        self._memory_seconds = idle_seconds + delay // 1000
+        self._parts = {"first_seen": ("min", "seen"), "last_seen": ("max", "seen")} | {
+            f"{part}_{n}": (part, f"value_{n}")
+            for n, (how, _) in enumerate(measures.values())
+            for part in _PARTS[how]
+        }
+        # On a stream, the current timestamp is that of the batch, and a replayed batch keeps it.
+        self.records = events.select(
+            F.struct(*keys).alias("key"),
+            F.unix_seconds(time or F.current_timestamp()).alias("seen"),
+            *(F.expr(sql).alias(f"value_{n}") for n, (_, sql) in enumerate(measures.values())),
+        ).where("seen IS NOT NULL")
+        self._state = None
+        if events.isStreaming:
+            schema = self._slots(self.records).withColumn(LAST_BATCH, F.lit("")).schema
+            self._state = KeyedFiles(events.sparkSession, state_path, schema, PrimaryKey(["key"]))
 
-def _on_stream(
-    records: DataFrame, totals: idle_tasks.IdleTotals, deadline: Sequence[Column]
-) -> DataFrame:
-    """`deadline` holds the event time after which a record would only start an expired count."""
-    # Custom state gets no partial aggregation from Spark, so tasks merge their own rows first.
-    slots = records.mapInArrow(totals.merge_slots, records.schema.toNullable())
-    timeout = (
-        GroupStateTimeout.ProcessingTimeTimeout
-        if totals.on_wall_clock
-        else GroupStateTimeout.EventTimeTimeout
-    )
-    return (
-        slots.select("*", *deadline)
-        .groupBy(*totals.keys)
-        .applyInPandasWithState(
-            totals.update,
-            slots.drop("_slot").schema,
-            slots.select(*totals.merges).schema,
-            "update",
-            timeout,
+    def add(self, publish: Callable[[DataFrame], None], records: DataFrame, batch: str) -> None:
+        """Call `publish` with the keys and measures that a new `batch` of `records` changes."""
+        slots = self._slots(records)
+        if not self._state:
+            publish(self._results(self._folded(slots)))
+            return
+        clock, is_repeat = (
+            self._state.versions()
+            .agg(F.max("last_seen"), F.bool_or(F.col(LAST_BATCH) == batch))
+            .first()
         )
-    )
+        if is_repeat:
+            return
+        if clock is None:
+            self._save(publish, slots, batch, F.lit(True))
+            return
+        is_active = F.col("last_seen") >= clock - self._memory_seconds
+        with cached(slots):
+            stored = self._state.lookup(slots.select("key"), is_active).drop(LAST_BATCH)
+            self._save(publish, slots.unionByName(stored), batch, is_active)
 
+    def _save(
+        self, publish: Callable[[DataFrame], None], parts: DataFrame, batch: str, keep: Column
+    ) -> None:
+        """The state is written last, so it names a batch only once that has been published."""
+        with cached(self._folded(parts)) as totals:
+            publish(self._results(totals))
+            self._state.upsert(totals.withColumn(LAST_BATCH, F.lit(batch)), unique=True, keep=keep)
 
-def _on_table(records: DataFrame, totals: idle_tasks.IdleTotals) -> DataFrame:
-    merged = [getattr(F, how)(name).alias(name) for name, how in totals.merges.items()]
-    newest_first = Window.partitionBy(*totals.keys).orderBy(F.desc("_slot"))
-    pause = F.lag("first_seen").over(newest_first) - F.col("last_seen")
-    return (
-        records.groupBy(*totals.keys, "_slot")
-        .agg(*merged)
-        .withColumn("_forgotten", pause > totals.idle_seconds)
-        .withColumn("_restarts", F.count_if("_forgotten").over(newest_first))
-        .where("_restarts = 0")
-        .groupBy(*totals.keys)
-        .agg(*merged)
-    )
+    def _slots(self, records: DataFrame) -> DataFrame:
+        """Within a slot no pause is long enough to matter, so tasks can merge its rows early."""
+        slot = window_start("seen", self._idle_seconds + 1).alias("slot")
+        parts = (F.expr(f"{how}({value}) AS {name}") for name, (how, value) in self._parts.items())
+        return records.groupBy("key", slot).agg(*parts).drop("slot")
+
+    def _folded(self, parts: DataFrame) -> DataFrame:
+        """For each key, the merger of the parts after its last long pause."""
+        whole = Window.partitionBy("key")
+        earlier = whole.orderBy("first_seen").rowsBetween(Window.unboundedPreceding, -1)
+        restart = F.when(F.col("pause") > self._idle_seconds, F.col("first_seen"))
+        merged = (
+            F.expr(f"{_MERGES[how]}({name})").cast(parts.schema[name].dataType).alias(name)
+            for name, (how, _) in self._parts.items()
+        )
+        return (
+            parts.withColumn("pause", F.col("first_seen") - F.max("last_seen").over(earlier))
+            .withColumn("restart", F.max(restart).over(whole))
+            .where("restart IS NULL OR first_seen >= restart")
+            .groupBy("key")
+            .agg(*merged)
+        )
+
+    def _results(self, totals: DataFrame) -> DataFrame:
+        values = (
+            F.expr(f"try_divide(sum_{n}, count_{n})" if how == "avg" else f"{how}_{n}").alias(name)
+            for n, (name, (how, _)) in enumerate(self._measures.items())
+        )
+        return totals.select("key.*", *values)

@@ -1,7 +1,8 @@
 """Keeping tables current from a stream's batches, where Spark's own state cannot.
 
 Spark hands over a batch again if it failed before saving its progress. Everything here gives
-the same table when that happens.
+the same table when that happens. Stored rows are fetched by the batch's keys, so that a small
+batch shuffles little however large the table is.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.nulls import filled
-from tocsin.operators.joins import join_lookup
 from tocsin.operators.ranking import top_per_key
+from tocsin.sinks.sink import SinkTable
 
 # A table that receives increments has this text column, for the last batch added to each row.
 LAST_BATCH = "last_batch"
 
 
 def incremented(
-    stored: DataFrame, increments: DataFrame, keys: Sequence[str], count: str, batch: str
+    stored: SinkTable, increments: DataFrame, keys: Sequence[str], count: str, batch: str
 ) -> DataFrame:
     """The rows (keys, `count`, `LAST_BATCH`) to upsert so that `increments` are added once.
 
     `increments` has one row per key, and `batch` names the batch that they come from.
     """
-    before = stored.select(*keys, F.col(count).alias("_before"), LAST_BATCH)
+    known = stored.lookup(increments.select(*keys))
+    before = known.select(*keys, F.col(count).alias("_before"), LAST_BATCH)
     return (
         increments.join(before, list(keys), "left")
         .where(~F.col(LAST_BATCH).eqNullSafe(batch))
@@ -39,14 +41,13 @@ def incremented(
 
 
 def group_moves(
-    stored: DataFrame, arrivals: DataFrame, member: str, group: str, version: Sequence[str]
+    stored: SinkTable, arrivals: DataFrame, member: str, group: str, version: Sequence[str]
 ) -> DataFrame:
     """The `change` in each `group`'s size when members' `arrivals` meet their `stored` rows.
 
     Both have one row per member, and a member is in the group of its row of greatest `version`.
-    A small batch is looked up in the stored rows without shuffling them.
     """
-    known = join_lookup(stored, arrivals.select(member), [member], "semi")
+    known = stored.lookup(arrivals.select(member))
     before = known.select(member, F.struct(*version).alias("_was"), F.col(group).alias("_left"))
     moved = arrivals.join(before, member, "left").where(
         F.col("_was").isNull() | (F.struct(*version) > F.col("_was"))
@@ -56,7 +57,7 @@ def group_moves(
 
 
 def updated_leaders(
-    board: DataFrame, totals: DataFrame, period: str, member: str, count: str, places: int
+    board: SinkTable, totals: DataFrame, period: str, member: str, count: str, places: int
 ) -> DataFrame:
     """The new leaders (`period`, place, `member`, `count`) of the periods in `totals`.
 
@@ -65,7 +66,7 @@ def updated_leaders(
     """
     order = [F.desc(count), member]
     challengers = top_per_key(totals, [period], order, places).select(period, member, count)
-    standing = board.join(challengers, period, "semi").select(period, member, count)
+    standing = board.lookup(totals.select(period)).select(period, member, count)
     candidates = (
         standing.unionByName(challengers).groupBy(period, member).agg(F.max(count).alias(count))
     )

@@ -14,6 +14,8 @@ from tocsin.functions.times import day_start, local_date, window_start
 
 EVENT_TIME = "etime"
 WINDOW = ("window_start", "closes_at")
+# The entry in a column's metadata by which Spark marks it as watermarked.
+WATERMARK_DELAY = "spark.watermarkDelayMs"
 
 
 def watched(events: DataFrame, time: str, seconds: Column, name: str) -> Column:
