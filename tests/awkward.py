@@ -160,7 +160,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "error_history": _archive(dice, 900, error),
         "role_creations": _archive(dice, 500, role),
         "ban_history": _archive(dice, 300, ban),
-        "error_messages": _topic(dice, "errors", error),
+        "error_messages": _topic(dice, "app_error", error),
         "ban_messages": _topic(dice, "bans", ban),
         "stored_error_alarms": [
             (1, "gate", summary, 3, "10.0.0.1", count, None, mtime)
@@ -191,7 +191,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             *((4, 0, 4, None, 1, "ticket"), (5, 1, 5, 2, 1, "never"), (6, 1, 1, 5, None, "off")),
         ],
         "metric_specs": [
-            (1, [1, 1, None], "errors", True, CLASHING_OR_INVALID_EXECUTORS),
+            (1, [1, 1, None], "app_error", True, CLASHING_OR_INVALID_EXECUTORS),
             (2, [2, 1], "other", True, ODDLY_NAMED_EXECUTORS),
             (3, None, None, True, [_executor(6, "hour", 1, [])]),
             (4, [1], "bans", None, [_executor(7, "hour", 1, [])]),
