@@ -6,7 +6,7 @@ language that has them and symbols in a source of code, and a group without junk
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -163,22 +163,39 @@ def _is_outlier(name: str, reach: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words takes O(n log n)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(1)))
+    """Windows are hashed, and only those that share a hash are compared by their words.
 
-    def covered(ordered: Column) -> Column:
-        def is_repeated(window: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (window["text"] == before["text"]) | (window["text"] == after["text"])
+    Sorting brings equal ones together, so a text of n words takes O(n log n).
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(_REPEAT_WINDOW)]
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    def counted(hashes: Column) -> Column:
+        # A hash and its start make one number, because numbers sort much faster than structs.
+        placed = F.transform(hashes, lambda value, start: value.cast("long") * 2**32 + start)
+        suspects = _with_equals(placed, lambda number: F.shiftright(number, 32))
+        windows = F.transform(suspects, lambda number: spelled(F.pmod(number, 2**32).cast("int")))
+        starts = _with_equals(windows, lambda each: each["text"])["start"]
+        covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(F.flatten(covered))))
+
+    every_start = F.sequence(F.lit(0), F.greatest(F.size(words) - _REPEAT_WINDOW, F.lit(0)))
+    return let(F.transform(every_start, lambda start: F.hash(*window(start))), counted)
+
+
+def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key` with another. Items sort by their key first."""
 
-        repeats = F.filter(ordered, is_repeated)["start"]
-        positions = F.transform(repeats, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def next_to_an_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(item) == before) | (key(item) == after)
 
-    def counted(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("text"), at.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, _REPEAT_WINDOW)))
-    return let(windows, counted)
+    return let(F.sort_array(items), next_to_an_equal)
