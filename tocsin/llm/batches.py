@@ -32,10 +32,12 @@ def sliced(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold a few megabytes in their column `text`."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about `limit` bytes in their column `text`."""
     for batch in batches:
-        for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
+        for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[start:stop]
 
 

@@ -37,6 +37,8 @@ _RIDGE = 0.2
 _FITTING_STEPS = 200
 _STEP_SIZE = 0.15
 _MIN_WEIGHT = 0.01
+# As Python sets, the terms of a text take some twenty times its size.
+_COUNTED_AT_ONCE_BYTES = 1 << 20
 
 
 def learn_lexicon(
@@ -126,7 +128,7 @@ def _candidates(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in text_slices(batches, _COUNTED_AT_ONCE_BYTES):
         terms = pa.array(map(terms_in, decoded(rows["text"])), pa.list_(pa.string()))
         toxic = rows["toxic"].cast(pa.int64()).take(pc.list_parent_indices(terms))
         uses = pa.table({"term": terms.flatten(), "toxic": toxic, "clean": pc.subtract(1, toxic)})
