@@ -79,6 +79,16 @@ def test_numbers_in_text_fields_keep_their_digits(spark, topic):
     assert_rows(decoded.select("logs.text"), zip(texts))
 
 
+def test_a_lone_fraction_keeps_its_digits_whatever_follows_it(spark, topic):
+    numbers = ["0.10", "-1e2", "1E-2", "1.50e+07", "12345678.5E1"]
+    cases = [(number + space, number) for number in numbers for space in ("", " ", "\t\r\n")]
+    cases += [(f"[{number}{rest}]",) * 2 for number in numbers for rest in ("", ",1")]
+    cases.append(('"took 1.50, then 2.0]"', "took 1.50, then 2.0]"))
+    topic.publish(*(f'{{"logs":{{"text":{sent}}}}}' for sent, _ in cases))
+    decoded = Source("t", topic.files, MESSAGE, Json()).read(spark)
+    assert_rows(decoded.select("logs.text"), [(read,) for _, read in cases])
+
+
 def test_other_types_and_collections_are_checked_and_converted(spark, topic):
     columns = (
         "on BOOLEAN, price DECIMAL(5,2), day DATE, ids ARRAY<BIGINT>, rates MAP<STRING,DOUBLE>"

@@ -23,6 +23,8 @@ _INTEGER = literal(r"\A-?[0-9]+\z")
 _NOT_BLANK = literal(r"[^ \t\r\n]")
 # Marks what the decoder adds to a payload. Senders cannot know it, so they cannot imitate it.
 _MARK = f"mark{secrets.token_hex(12)}"
+# The end of a number with a fraction or an exponent. Quick to find, but it may be in a string.
+_FRACTION_END = literal(r"[0-9][.eE][-+eE0-9]++\s*+[,}\]]")
 # All up to the next number with a fraction or an exponent, outside strings, and that number.
 _NEXT_FRACTION = literal(
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
@@ -146,7 +148,8 @@ def _unmarked_sql(value: str, kind: DataType) -> str:
 
 def _inspect_sql(topic: str, schema: StructType) -> str:
     # The parser would print a fraction anew, as a double. In marked quotes it keeps its digits.
-    payload = f"""regexp_replace(payload, {_NEXT_FRACTION}, '$1"{_MARK}$2{_MARK}"')"""
+    marked = f"""regexp_replace(payload, {_NEXT_FRACTION}, '$1"{_MARK}$2{_MARK}"')"""
+    payload = f"IF(payload RLIKE {_FRACTION_END}, {marked}, payload)"
     item = with_leaves(schema, lambda _: StringType()).add(_MARK, StringType())
     parsed = _parse_sql(payload, f"{_MARK} ARRAY<{type_sql(item)}>")
     # In a declared field, the parser may read on after a syntax error as it does after a wrong
