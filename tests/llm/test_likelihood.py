@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -46,6 +47,28 @@ def _scored(counts: Counter, text: str | None) -> tuple[int, int, float]:
     return len(tokens), sum(token in counts for token in tokens), score
 
 
+def _unigram_file(probabilities: dict[str, float]) -> bytes:
+    """A made-up SentencePiece model: a protocol buffer of pieces with text, score and kind."""
+    normal, unknown = 1, 2
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        spelled = text.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(spelled), spelled, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    pieces = (piece(text, math.log(share), normal) for text, share in probabilities.items())
+    return piece("<unk>", 0.0, unknown) + b"".join(pieces)
+
+
+def test_the_scores_of_a_unigram_file_weigh_the_lattice(spark, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(_unigram_file({"▁ab": 0.4, "▁a": 0.3, "b": 0.2, "▁": 0.1, "z": 1e-9}))
+    model = read_piece_model(str(path))
+    (row,) = with_log_likelihood(documents(spark, [(1, "ab")]), model).collect()
+    expected = math.log10((0.4 + 0.3 * 0.2) * math.exp(model.end_score))
+    assert row.score == pytest.approx(expected, abs=1e-3)
+
+
 def test_scores_sum_over_all_segmentations(spark):
     texts = ["abababa", "AB\tba  é", "b a", "", None]
     scored = with_log_likelihood(documents(spark, enumerate(texts)), MODEL).collect()
