@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 from tests.support import assert_rows
 from tocsin import Database
 from tocsin.cli import main
@@ -7,6 +12,17 @@ from tocsin.queries.operations.user_sql import SERIOUS_ERRORS_JOB
 from tocsin.sources.connectors import TOPIC_COLUMNS
 
 
+def _application(home: Path, *arguments: str) -> None:
+    """Run a command in a process of its own, with a metastore embedded in it and kept in `home`."""
+    submit = (
+        "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
+        " --conf spark.sql.catalogImplementation=hive pyspark-shell"
+    )
+    settings = {"PYSPARK_SUBMIT_ARGS": submit, "PYTHONPATH": str(Path(__file__).parents[1])}
+    command = [sys.executable, "-m", "tocsin", *arguments]
+    subprocess.run(command, cwd=home, env=os.environ | settings, check=True, timeout=600)
+
+
 def test_a_job_file_is_run_queried_and_dropped(spark, feed, tmp_path):
     topic = feed(TOPIC_COLUMNS)
     topic.publish({"child_app": "api", "level": 3, "mtime": 3601}, {"child_app": "api", "level": 2})
@@ -18,6 +34,16 @@ def test_a_job_file_is_run_queried_and_dropped(spark, feed, tmp_path):
     assert Database(spark, "monitoring").view_names() == []
 
 
+def test_declarations_outlive_the_application(spark, feed, tmp_path):
+    topic = feed(TOPIC_COLUMNS)
+    topic.publish({"child_app": "api", "level": 3, "mtime": 3601}, {"child_app": "api", "level": 2})
+    job = [str(SERIOUS_ERRORS_JOB), f"--set=topic={topic.files.path}", f"--set=target={tmp_path}/t"]
+    _application(tmp_path, "run", *job, "--mode=backlog", f"--state-root={tmp_path}/state")
+    sql = "SELECT *, (SELECT sum(logs.level) FROM error_log) AS levels FROM serious_per_hour"
+    _application(tmp_path, "select", "monitoring", sql, f"--output={tmp_path}/answer")
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [(3600, "api", "1", 5)])
+
+
 def test_an_inline_job_prints_its_result(workspace, capsys):
     job = f"""
         name = "greeting"
