@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, plan_of
 from tocsin import Insert, Job, LocationFunction, Settings, Sink, Source, logs, select
-from tocsin.operators.joins import BROADCAST_LIMIT_SETTING
+from tocsin.operators.joins import BROADCAST_LIMIT_SETTING, STREAM_SALTS_SETTING, stream_salts
 from tocsin.operators.locations import IpLocations
 from tocsin.session import child_session
 
@@ -89,6 +89,27 @@ def test_the_shuffled_function_spreads_a_hot_address_and_gathers_no_ranges(spark
     assert max(located.rdd.glom().map(len).collect()) <= 800
 
 
+def test_more_salts_spread_a_hot_address_over_more_tasks(spark):
+    settings = {
+        BROADCAST_LIMIT_SETTING: "0",
+        STREAM_SALTS_SETTING: "48",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "48",
+    }
+    session = child_session(spark, settings)
+    IpLocations(session.createDataFrame([(1, 2, "a", "b", "c")], RANGE_COLUMNS)).register()
+    hosts = session.range(480, numPartitions=48).selectExpr("IF(id < 0, '', '0.0.0.1') AS ip")
+    located = hosts.selectExpr("ip2location(ip) AS location")
+    rows = located.selectExpr("location", "spark_partition_id() AS task").collect()
+    assert [row.location for row in rows] == ["a,b,c"] * 480
+    assert len({row.task for row in rows}) > 16
+
+
+def test_a_hot_key_cannot_be_split_into_no_parts(spark):
+    with pytest.raises(ValueError, match="at least 1"):
+        stream_salts(child_session(spark, {STREAM_SALTS_SETTING: "0"}))
+
+
 def test_a_taken_name_is_left_alone(spark):
     session = child_session(spark, {})
     session.sql("CREATE TEMPORARY FUNCTION ip2location(ip STRING) RETURN 'mine'")

@@ -12,8 +12,8 @@ from tocsin.functions.sqltext import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.tocsin.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# Into how many parts a stream's hot key is split when its lookup table must be shuffled.
-STREAM_SALTS = 16
+STREAM_SALTS_SETTING = "spark.tocsin.streamSalts"
+DEFAULT_STREAM_SALTS = 16
 
 
 def total_bytes(frame: DataFrame) -> Column:
@@ -32,6 +32,17 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def stream_salts(spark: SparkSession) -> int:
+    """Into how many parts a stream's hot key is split when its lookup table must be shuffled.
+
+    Each part costs one more copy of that table in the shuffle.
+    """
+    salts = int(spark.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS)))
+    if salts < 1:
+        raise ValueError(f"{STREAM_SALTS_SETTING} is at least 1, not {salts}")
+    return salts
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,8 +63,9 @@ def join_lookup(
     if not rows.isStreaming:
         return join_skewed(rows, lookup.hint("merge"), keys, how, condition)
     # Stateful streams run without adaptive execution, so here the key is salted by hand.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    salts = stream_salts(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return _join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 

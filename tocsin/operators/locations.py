@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.addresses import ipv4_number, ipv4_number_sql
 from tocsin.functions.sqltext import quoted
-from tocsin.operators.joins import STREAM_SALTS, fits_broadcast, join_lookup, total_bytes
+from tocsin.operators.joins import fits_broadcast, join_lookup, stream_salts, total_bytes
 from tocsin.storage import materialize
 
 # Addresses that differ only in their last 12 bits share a block.
@@ -74,7 +74,7 @@ class IpLocations:
             return False
         helper = f"tocsin_ranges_{uuid.uuid4().hex}"
         fits = fits_broadcast(spark, self._bytes)
-        copies = 1 if fits else STREAM_SALTS
+        copies = 1 if fits else stream_salts(spark)
         lists = (
             self._listed.groupBy("_block")
             .agg(F.expr("collect_list((_lo, _hi, _location)) AS _spans"))
