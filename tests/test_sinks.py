@@ -66,6 +66,15 @@ def test_a_row_removes_its_key_unless_it_is_older(spark, target, rows):
         assert_rows(sink.read(spark), [("b", 5, "stays"), ("d", 1, "new")])
 
 
+@pytest.mark.parametrize("unique", [True, False])
+def test_an_upsert_shuffles_only_rows_that_may_repeat_a_key(spark, files, monkeypatch, unique):
+    plans = []
+    monkeypatch.setattr(Folder, "write_table", lambda _, name, rows: plans.append(plan_of(rows)))
+    table = SinkTable(spark, Sink("t", files, COLUMNS, key=["name"]))
+    table.write(spark.range(100, numPartitions=4).selectExpr("string(id)", "1", "'new'"), unique)
+    assert ["Exchange" in plan for plan in plans] == [not unique]
+
+
 def test_upkeep_shuffles_only_the_stored_rows_of_the_batchs_keys(spark, files):
     columns = "member BIGINT, team INT, version INT, last_batch STRING"
     table = SinkTable(spark, Sink("t", files, columns, key=["member"]))
