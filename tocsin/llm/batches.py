@@ -39,6 +39,12 @@ def text_slices(
     for batch in batches:
         for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[start:stop]
+        _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Arrow keeps what it has freed, and workers outlive tasks: each would stay at its peak."""
+    pa.default_memory_pool().release_unused()
 
 
 def decoded(texts: pa.Array) -> list[str]:
@@ -121,6 +127,8 @@ def text_function(
     function = PerWorker(spark, build)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function.get()(part) for part in sliced(texts)])
+        results = pa.concat_arrays([function.get()(part) for part in sliced(texts)])
+        _give_back_memory()
+        return results
 
     return F.arrow_udf(apply, result)(or_empty("text"))
