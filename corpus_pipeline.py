@@ -1,7 +1,8 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the documents that the stage before it kept. Its result is stored as Parquet in
-the shared folder, so a lost executor never sends the work back to an earlier stage.
+the shared folder, so a lost executor never sends the work back to an earlier stage. The stages that
+run Python lower the session's Arrow batch size, unless it is set, to spare executor memory.
 
 Stages treat nulls, empty texts and repeated rows as their operators in `tocsin.llm` say. Further
 columns pass through all but the last, and no documents give no rows.
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.llm.batches import use_small_batches
 from tocsin.llm.decontamination import drop_contaminated
 from tocsin.llm.mixing import cycling_weights, mix_sources
 from tocsin.llm.near_duplicates import drop_near_duplicates
@@ -24,11 +26,13 @@ SHARDS_SETTING = "spark.tocsin.corpus.shards"
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the grammar rejects, with a lexicon learnt from their labels."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_lexicon(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,6 +54,7 @@ def encode_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     They go to the new folder that `SHARDS_SETTING` names, or else into the shared folder.
     """
+    use_small_batches(spark)
     path = spark.conf.get(SHARDS_SETTING, None) or scratch_path(spark, "token-shards")
     return shard_checksums(docs, path)
 

@@ -15,11 +15,23 @@ from pyspark.sql import functions as F
 
 from tocsin.llm.text import or_empty
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 2 << 20
 _SLICE_BYTES = 8 << 20
 _MEMO_BYTES = 48 << 20
 _COMPUTED_AT_ONCE_BYTES = 1 << 18
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have `spark` send small batches to Python, unless it sets their size itself.
+
+    A batch is held several times outside the heap, in the JVM and in the worker, and by default
+    it may have 64 MB. Results do not depend on its size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SMALL_BATCH_BYTES))
+
+
 def stretches(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Cut a sequence into ranges whose sizes, but for that of the first item, stay in `limit`."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
