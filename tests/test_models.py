@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from math import comb
+from itertools import combinations
+from math import comb, hypot, log1p
 from random import Random
 from string import ascii_lowercase
 
@@ -158,6 +159,61 @@ def test_clusters_find_causes_better_than_messages_do(spark):
     assert _pair_f1(causes, clusters) > 0.95 > 0.6 > _pair_f1(causes, messages)
 
 
+def _cosines_of_all_pairs(features: list[set]) -> dict[tuple[int, int], float]:
+    shown = Counter(feature for own in features for feature in own)
+    weights = {feature: log1p(len(features) / count) for feature, count in shown.items()}
+    norms = [hypot(*map(weights.get, own)) or 1 for own in features]
+    return {
+        (a, b): round(sum(weights[shared] ** 2 for shared in of_a & of_b) / norms[a] / norms[b], 9)
+        for (a, of_a), (b, of_b) in combinations(enumerate(features), 2)
+    }
+
+
+def _clusters_of_all_pairs(errors: list[tuple[list, list]]) -> list[int]:
+    """The cluster of each error, given its words and frames. No two have the same words."""
+    traces = _cosines_of_all_pairs([set(frames) for _, frames in errors])
+    wording = _cosines_of_all_pairs([{*words, *zip(words, words[1:])} for words, _ in errors])
+    links = [pair for pair, own in traces.items() if max(own, (own + wording[pair]) / 2) >= 0.7]
+    alike = [(-cosine, *pair) for pair, cosine in wording.items() if cosine >= 0.7]
+    best = {}
+    for _, one, other in sorted(alike + [(rank, b, a) for rank, a, b in alike]):
+        if not errors[one][1]:
+            best.setdefault(one, other)
+    labels = list(range(len(errors)))
+    for a, b in [*links, *best.items()]:
+        least, greatest = sorted([labels[a], labels[b]])
+        labels = [least if label == greatest else label for label in labels]
+    return labels
+
+
+def test_crowded_clusters_are_those_of_comparing_all_pairs(spark):
+    # The errors are made up. Their frames and words come from small stocks, and most share a
+    # framework that makes them nearly similar enough.
+    dice = Random(5)
+
+    def names(count: int) -> list[str]:
+        return ["".join(dice.choices(ascii_lowercase, k=8)) for _ in range(count)]
+
+    framework, frames, words = names(60), names(250), names(12)
+    errors = [(names(2), framework + dice.sample(frames, 4)) for _ in range(700)]
+    errors += [(names(2), stack) for _, stack in errors[:40] + errors[:1] * 20]
+    phrases = dice.sample(list(combinations(words, 6)), 300)
+    errors += [(list(phrase), []) for phrase in phrases[:200]]
+    errors += [(list(phrase), framework + dice.sample(frames, 7)) for phrase in phrases[200:]]
+    dice.shuffle(errors)
+
+    rows = [
+        (number, f"<{' '.join(message)}>", "\n".join(f" at {frame}" for frame in stack))
+        for number, (message, stack) in enumerate(errors)
+    ]
+    found = cluster_errors(spark.createDataFrame(rows, "msg_id INT, summary STRING, detail STRING"))
+    cluster_of = dict(found.select("signature", "cluster_id").collect())
+    clusters = [cluster_of[summary] for _, summary, _ in rows]
+    expected = _clusters_of_all_pairs(errors)
+    assert len(set(clusters)) == len(set(expected)) > 100
+    assert clusters == expected
+
+
 def test_clusters_hold_every_error_once(spark, tables):
     signatures = """
         SELECT regexp_replace(summary, '[0-9]+', '#', 'g'), count(*) FROM error_history

@@ -6,12 +6,16 @@ kind, unless their stack traces have no line in common.
 A kind is then described twice: by the phrases of its whole summaries and notes, and by the lines
 of its traces. Each weighs more the more often the kind shows it and the fewer other kinds do.
 Similar traces join kinds whatever their wording, and a kind without traces joins the one that is
-worded most like it. Kinds meet in bands of weighted minimum hashes, not pair by pair.
+worded most like it.
+
+The clusters are those that comparing all pairs would give. Kinds with equal traces are joined
+first. Then kinds meet in the buckets of their rarest features: all meet their bucket's leader, and
+those that its traces do not join meet the whole bucket, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin import logs
@@ -23,8 +27,11 @@ from tocsin.operators.ranking import first_per_key
 from tocsin.storage import materialize
 
 MIN_SIMILARITY = 0.7
-_BANDS = 16
+# A little less, so that rounding never rules out a pair that is just similar enough.
+_MIN_REACH = MIN_SIMILARITY - 1e-6
+_KINDS_PER_BLOCK = 256
 _FEATURE = ["in_trace", "feature"]
+_BOTH_WAYS = "stack(2, a, b, b, a) AS (kind, other)"
 
 
 def _features(texts: DataFrame) -> DataFrame:
@@ -80,38 +87,112 @@ def _profiles(features: DataFrame, kinds: DataFrame) -> DataFrame:
     return materialize(unit.selectExpr("kind", *_FEATURE, "weight / norm AS weight"), "profiles")
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) of kinds. Each band draws another of a bucket's kinds to meet the rest."""
-    uniform = "(pmod(xxhash64(feature, band, {0}), 1000000007) + 1) / 1000000008"
-    least = f"min_by(feature, -ln({uniform}) / weight)"
-    buckets = (
-        profiles.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
-        .groupBy("kind", "in_trace", "band")
-        .agg(F.expr(f"xxhash64(in_trace, band, {least.format(0)}, {least.format(1)}) AS bucket"))
+def _equal_traces(profiles: DataFrame) -> DataFrame:
+    """Each `kind` whose traces have the profile of an earlier one, with the `first` of those."""
+    digest = F.expr("(count(*), bit_xor(xxhash64(feature, round(weight, 12)))) AS digest")
+    digests = materialize(profiles.where("in_trace").groupBy("kind").agg(digest), "trace-digests")
+    firsts = digests.groupBy("digest").agg(F.min("kind").alias("first"))
+    return join_skewed(digests, firsts, ["digest"]).where("kind <> first").select("kind", "first")
+
+
+def _buckets(profiles: DataFrame) -> DataFrame:
+    """Each `kind` in the `bucket` of every feature that may be the rarest it shares with a match.
+
+    Its `reach` there is the length of its profile without the rarer features. The cosine of two
+    kinds is at most the product of their reaches at the rarest feature that they share.
+    """
+    shared = profiles.groupBy(*_FEATURE).count().where("count > 1")
+    commonest_first = Window.partitionBy("kind", "in_trace").orderBy(F.desc("count"), "feature")
+    reach = F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first))
+    seats = join_skewed(profiles, shared, _FEATURE).select(
+        "kind", F.xxhash64(*_FEATURE).alias("bucket"), reach.alias("reach")
     )
-    drawn = buckets.groupBy("bucket").agg(F.expr("min_by(kind, xxhash64(kind, band)) AS drawn"))
-    pairs = join_skewed(buckets, drawn, ["bucket"]).where("kind <> drawn")
-    return pairs.selectExpr("least(kind, drawn) AS a", "greatest(kind, drawn) AS b").distinct()
+    return materialize(seats.where(F.col("reach") >= _MIN_REACH), "kind-buckets")
 
 
-def _links(profiles: DataFrame) -> DataFrame:
-    """The candidates that are similar enough, by the cosines of their profiles."""
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal `rows` to all tasks. Spark would gather them by their size, before they multiply."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _within_reach(meetings: DataFrame) -> DataFrame:
+    """The pairs (`a`, `b`) of a `kind` and an `other` whose reaches let them be similar."""
+    possible = meetings.where(F.col("reach") * F.col("other_reach") >= _MIN_REACH)
+    pairs = possible.selectExpr("least(kind, other) AS a", "greatest(kind, other) AS b")
+    return _spread(pairs, ["a", "b"]).distinct()
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each `kind` that `seeks` with every `other` member of its bucket, once.
+
+    A tile is a block of a bucket's seekers and a block of its members, so a crowd is spread over
+    as many tasks as it has tiles.
+    """
+    blocks = members.groupBy("bucket").agg(
+        F.ceil(F.count_if("seeks") / _KINDS_PER_BLOCK).alias("height"),
+        F.ceil(F.count("*") / _KINDS_PER_BLOCK).alias("width"),
+    )
+    sized = join_skewed(members, blocks.where("height > 0"), ["bucket"])
+    seekers = sized.where("seeks").selectExpr(
+        "bucket",
+        "pmod(xxhash64(kind), height) AS down",
+        "explode(sequence(0, width - 1)) AS across",
+        "kind",
+        "reach",
+    )
+    sought = sized.selectExpr(
+        "bucket",
+        "explode(sequence(0, height - 1)) AS down",
+        "pmod(xxhash64(kind), width) AS across",
+        "kind AS other",
+        "reach AS other_reach",
+        "seeks AS other_seeks",
+    )
+    tile = ["bucket", "down", "across"]
+    tiles = _spread(seekers, tile).join(_spread(sought, tile), tile)
+    return tiles.where("kind < other OR NOT other_seeks")
+
+
+def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The similar `pairs`, the cosine of their `wording`, and whether they join `by_traces`."""
     of_a, of_b = (profiles.toDF(side, *_FEATURE, f"{side}_weight") for side in "ab")
-    shared = join_skewed(join_skewed(_candidates(profiles), of_a, ["a"]), of_b, ["b", *_FEATURE])
+    shared = join_skewed(join_skewed(pairs, of_a, ["a"]), of_b, ["b", *_FEATURE])
     cosines = shared.groupBy("a", "b").agg(
         F.expr("round(sum(IF(in_trace, a_weight * b_weight, 0)), 9) AS traces"),
         F.expr("round(sum(IF(in_trace, 0, a_weight * b_weight)), 9) AS wording"),
     )
-    cosines = materialize(cosines, "kind-similarities")
-    by_traces = cosines.where(f"greatest(traces, (traces + wording) / 2) >= {MIN_SIMILARITY}")
+    by_traces = F.expr(f"greatest(traces, (traces + wording) / 2) >= {MIN_SIMILARITY} AS by_traces")
+    judged = cosines.select("a", "b", "wording", by_traces)
+    similar = judged.where(f"by_traces OR wording >= {MIN_SIMILARITY}")
+    return materialize(similar, "kind-similarities")
+
+
+def _similar(buckets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `_cosines` in each bucket, but for pairs that their leader's traces already join."""
+    leaders = buckets.groupBy("bucket").agg(F.expr("max((reach, kind)) AS leader"))
+    leaders = leaders.selectExpr("bucket", "leader.kind AS other", "leader.reach AS other_reach")
+    led = join_skewed(buckets, leaders, ["bucket"]).where("kind <> other")
+    to_leaders = _cosines(_within_reach(led), profiles)
+    joined = to_leaders.where("by_traces").selectExpr(_BOTH_WAYS, "false AS seeks")
+    members = join_skewed(led, joined, ["kind", "other"], "left").fillna({"seeks": True})
+    members = materialize(members.select("bucket", "kind", "reach", "seeks"), "bucket-members")
+    return to_leaders.union(_cosines(_within_reach(_meetings(members)), profiles))
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """Edges that connect the same kinds as the cosines of all pairs of profiles would."""
+    equal = _equal_traces(profiles)
+    repeated = equal.selectExpr("kind", "true AS in_trace")
+    cosines = _similar(_buckets(profiles.join(repeated, ["kind", "in_trace"], "anti")), profiles)
+    by_traces = cosines.where("by_traces")
     # With one link only, a kind without traces cannot bridge two kinds whose traces disagree.
     by_wording = (
         cosines.where(f"wording >= {MIN_SIMILARITY}")
-        .selectExpr("stack(2, a, b, b, a) AS (kind, other)", "wording")
+        .selectExpr(_BOTH_WAYS, "wording")
         .join(profiles.where("in_trace").select("kind").distinct(), "kind", "anti")
         .transform(first_per_key, ["kind"], [F.desc("wording"), "other"])
     )
-    return by_traces.select("a", "b").union(by_wording.select("kind", "other"))
+    return by_traces.select("a", "b").union(by_wording.select("kind", "other")).union(equal)
 
 
 def _labelled(rows: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
