@@ -63,8 +63,27 @@ def test_the_plan_and_the_mix_follow_the_order_to_the_exact_budget(spark):
 def test_repeated_rows_share_the_end_of_a_budget(spark):
     docs = documents(spark, [(None, "a b c d e", None, "s")] * 4)
     weights = table(spark, WEIGHT_COLUMNS, [("s", 1.0), ("s", None)])
-    assert_rows(plan_mix(docs, weights, scale=0.5).select("target", "taken"), [(10.0, 2)] * 4)
-    assert_rows(mix_sources(docs, weights, scale=0.5).select("text"), [("a b",)] * 4)
+    plan = plan_mix(docs, weights, scale=0.5)
+    assert_rows(plan.select("target", "taken"), [(10.0, 5), (10.0, 0)] * 2)
+    assert_rows(mix_sources(docs, weights, scale=0.5).select("text"), [("a b c d e",)] * 2)
+
+
+@pytest.mark.parametrize(("budget", "taken"), [(3, [3, 0, 0, 0]), (33, [10, 10, 8, 5])])
+def test_only_one_of_repeated_rows_is_cut(spark, budget, taken):
+    rows = [(7, "a b c d e", lang, None) for lang in ["en", "de", "fr", None]]
+    docs = with_clashing_columns(documents(spark, [*rows, (8, prose(8, 20), "it", "single")]))
+    weights = table(spark, WEIGHT_COLUMNS, [(None, 1.0), ("single", 1.0)])
+    plan = plan_mix(docs, weights, scale=budget / 20)
+    assert_rows(plan.select("doc_id", "taken"), [(8, budget), *((7, share) for share in taken)])
+
+    mixed, again = (
+        mix_sources(docs.repartition(parts), weights, budget / 20, epoch_column="pass").collect()
+        for parts in (1, 4)
+    )
+    sizes = _sizes((row.lang, row.text) for row in mixed)
+    assert sorted(sizes.values(), reverse=True) == [budget, *filter(None, taken)]
+    assert len({(row.lang, row["pass"]) for row in mixed}) == len(mixed)
+    assert Counter(mixed) == Counter(again)
 
 
 def test_no_source_gives_more_than_its_epochs(spark):

@@ -44,7 +44,7 @@ def plan_mix(
     Returns `doc_id`, `source`, `size`, `source_size`, `target` and `taken`. Null is a source like
     any other. A source without a positive weight gives nothing, and its weights add up if it has
     several. Rows equal in id, text and source stand at one place in the order; if the budget ends
-    there they share what is left equally, rounded down.
+    there they are taken one after the other, so that at most one is cut.
     """
     plan = _plan(docs, weights, scale, max_epochs, seed)
     return plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -53,7 +53,7 @@ def plan_mix(
         "size",
         "source_size",
         "target",
-        F.expr("epochs * size + last_share AS taken"),
+        (F.expr("epochs * size") + _last_share()).alias("taken"),
     )
 
 
@@ -69,16 +69,19 @@ def mix_sources(
 
     Where a budget ends inside a document, that last copy's `text` ends there too. Rows without
     words are left out. An `epoch_column` numbers the copies from 0. Texts are not shuffled: a row
-    only has to compare its place in the order with its source's cut.
+    only has to compare its place in the order with its source's cut. The exception is a repeated
+    row at the cut, whose copies have to be numbered.
     """
     cuts = (
         _plan(docs, weights, scale, max_epochs, seed)
         .where("left >= 0 AND left < size * copies")
-        .selectExpr("origin", "epochs", "place AS cut", "last_share")
+        .selectExpr("origin", "epochs", "place AS cut", "size", "left", "copies > 1 AS is_repeated")
     )
+    cuts = materialize(cuts, "mix-cuts")
     rows = packed(docs.where(F.col("text").rlike(WORD)), origin=_origin(), place=_place(seed))
     copies = (
-        join_lookup(rows, materialize(cuts, "mix-cuts"), ["origin"], "inner")
+        _with_cuts(rows, cuts)
+        .withColumn("last_share", _last_share())
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "epochs")))
         .where("epoch < epochs OR place < cut OR place = cut AND last_share > 0")
     )
@@ -100,10 +103,30 @@ def _place(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", or_empty("text"))
 
 
+def _last_share() -> Column:
+    """The words that the last epoch takes of a document's `copy`, after those before it."""
+    return F.expr("least(size, greatest(left - (copy - 1) * size, 0))")
+
+
+def _with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each row with its source's cut. `copy` numbers the rows at the cut, and is 1 elsewhere."""
+    rows = join_lookup(rows, cuts, ["origin"], "inner")
+    if cuts.where("is_repeated").isEmpty():
+        return rows.withColumn("copy", F.lit(1))
+    is_tied = F.expr("is_repeated AND place = cut")
+    # Copies may differ in further columns. Ordering by those makes every run take the same ones.
+    order = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    tied = materialize(rows.where(is_tied).withColumns(order), "mix-ties")
+    numbers = scan(tied.select("origin", *order), ["origin"], list(order), copy=row_number())
+    numbers = materialize(numbers.select("serial", "copy"), "mix-copies")
+    numbered = join_lookup(tied, numbers, ["serial"], "inner").drop(*order)
+    return rows.where(~is_tied).withColumn("copy", F.lit(1)).unionByName(numbered)
+
+
 def _plan(
     docs: DataFrame, weights: DataFrame, scale: float, max_epochs: int, seed: int
 ) -> DataFrame:
-    """Each document with what is `left` of the last epoch when its turn comes, and its share."""
+    """Each document with what is `left` of the last epoch when its turn comes."""
     if scale < 0 or max_epochs < 1:
         raise ValueError("scale cannot be negative, and max_epochs is at least 1")
     sized = docs.select(
@@ -116,9 +139,7 @@ def _plan(
     documents = materialize(counted, "document-sizes")
     sources = _budgets(documents, weights, scale, max_epochs)
     ordered = _with_words_before(join_lookup(documents, sources, ["origin"], "inner"))
-    return ordered.withColumn("left", F.expr("last_epoch - words_before")).withColumn(
-        "last_share", F.expr("least(size, greatest(left, 0) DIV copies)")
-    )
+    return ordered.withColumn("left", F.expr("last_epoch - words_before"))
 
 
 def _budgets(documents: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:
