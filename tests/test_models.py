@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import os
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 from math import comb, hypot, log1p
+from pathlib import Path
 from random import Random
 from string import ascii_lowercase
 
@@ -214,6 +219,49 @@ def test_crowded_clusters_are_those_of_comparing_all_pairs(spark):
     assert clusters == expected
 
 
+def _shuffled_rows(home: Path, *arguments: str) -> int:
+    """How many rows a command shuffles if no table is small enough to be broadcast unasked."""
+    events = home / "events"
+    events.mkdir()
+    submit = (
+        "--master local[4] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=4"
+        " --conf spark.sql.autoBroadcastJoinThreshold=-1 --conf spark.eventLog.enabled=true"
+        " --conf spark.eventLog.compress=false --conf spark.eventLog.rolling.enabled=false"
+        f" --conf spark.eventLog.dir={events.as_uri()} pyspark-shell"
+    )
+    settings = {"PYSPARK_SUBMIT_ARGS": submit, "PYTHONPATH": str(Path(__file__).parents[1])}
+    command = [sys.executable, "-m", "tocsin", *arguments]
+    subprocess.run(command, cwd=home, env=os.environ | settings, check=True, timeout=600)
+    with next(events.glob("local-*")).open() as log:
+        tasks = filter(None, (json.loads(event).get("Task Metrics") for event in log))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def test_long_profiles_are_not_shuffled_once_per_pair(spark, tmp_path):
+    # The errors are made up. All their stacks are nearly similar enough, and each has one twin.
+    dice = Random(7)
+
+    def names(count: int) -> list[str]:
+        return ["".join(dice.choices(ascii_lowercase, k=8)) for _ in range(count)]
+
+    frames = names(900)
+    stacks = [dice.sample(frames, 560) for _ in range(65)]
+    errors = [(names(2), stack[:depth]) for stack in stacks for depth in (560, 400)]
+    rows = [
+        {"msg_id": number, "summary": " ".join(message), "detail": "\n at ".join(["", *stack])}
+        for number, (message, stack) in enumerate(errors)
+    ]
+    data_dir = write_tables(tmp_path / "tables", {"error_history": rows})
+    query = ["query", "models.clusters.error_summary_clusters", data_dir]
+    shuffled = _shuffled_rows(tmp_path, *query, f"--output={tmp_path}/answer")
+
+    found = spark.read.parquet(f"{tmp_path}/answer")
+    cluster_of = dict(found.select("signature", "cluster_id").collect())
+    assert [cluster_of[row["summary"]] for row in rows] == _clusters_of_all_pairs(errors)
+    assert len(set(cluster_of.values())) == len(stacks)
+    assert 0 < shuffled < 30 * sum(len(stack) for _, stack in errors)
+
+
 def test_clusters_hold_every_error_once(spark, tables):
     signatures = """
         SELECT regexp_replace(summary, '[0-9]+', '#', 'g'), count(*) FROM error_history

@@ -11,6 +11,9 @@ worded most like it.
 The clusters are those that comparing all pairs would give. Kinds with equal traces are joined
 first. Then kinds meet in the buckets of their rarest features: all meet their bucket's leader, and
 those that its traces do not join meet the whole bucket, in tiles of bounded size.
+
+Profiles grow with the log, so they are not copied for each pair. Kinds sit in panels, and a kind
+visits a panel once for all its partners there. Small profiles travel to large ones.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ MIN_SIMILARITY = 0.7
 # A little less, so that rounding never rules out a pair that is just similar enough.
 _MIN_REACH = MIN_SIMILARITY - 1e-6
 _KINDS_PER_BLOCK = 256
+# The seats of a panel are the bits of one word.
+_SEATS = 64
+_FEATURES_PER_SLICE = 1 << 15
 _FEATURE = ["in_trace", "feature"]
 _BOTH_WAYS = "stack(2, a, b, b, a) AS (kind, other)"
 
@@ -75,6 +81,31 @@ def _kinds(signatures: DataFrame, features: DataFrame) -> DataFrame:
     return materialize(_labelled(signatures, "id", links, "kind"), "error-kinds")
 
 
+def _panels(features: DataFrame) -> DataFrame:
+    """The `panel` of each kind, which it shares with kinds that have about as many `features`.
+
+    The largest kinds have the least panel `number`. The more features a panel has, the more
+    `slices` it is cut into, so that large profiles are spread over many tasks.
+    """
+    sizes = features.groupBy("kind").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.withColumn("magnitude", F.floor(F.log2("size"))), "profile-sizes")
+    magnitudes = sizes.groupBy("magnitude").agg(F.count("*").alias("peers"))
+    larger = F.expr("sum(peers) OVER (ORDER BY magnitude DESC) - peers")
+    number = F.expr(f"(larger + pmod(xxhash64(kind), peers)) DIV {_SEATS}")
+    slices = F.ceil(F.sum("size").over(Window.partitionBy("number")) / _FEATURES_PER_SLICE)
+    panels = (
+        sizes.join(F.broadcast(magnitudes.withColumn("larger", larger)), "magnitude")
+        .withColumn("number", number)
+        .select("kind", F.struct("number", slices.alias("slices")).alias("panel"))
+    )
+    return materialize(panels, "kind-panels")
+
+
+def _seat(kind: str) -> Column:
+    """The bit that stands for `kind` in its panel. A few kinds may share one."""
+    return F.expr(f"shiftleft(1L, pmod(hash({kind}), {_SEATS}))")
+
+
 def _profiles(features: DataFrame, kinds: DataFrame) -> DataFrame:
     """The `weight` of each kind's features. Its wording and its traces are unit vectors."""
     shown = join_skewed(features, kinds.select("id", "kind"), ["id"])
@@ -83,8 +114,10 @@ def _profiles(features: DataFrame, kinds: DataFrame) -> DataFrame:
     weighted = join_skewed(shown, shown.groupBy(*_FEATURE).agg(rarity), _FEATURE)
     weighted = materialize(weighted.withColumn("weight", F.expr("seen * rarity")), "kind-features")
     lengths = weighted.groupBy("kind", "in_trace").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    unit = join_skewed(weighted, lengths, ["kind", "in_trace"])
-    return materialize(unit.selectExpr("kind", *_FEATURE, "weight / norm AS weight"), "profiles")
+    seated = join_skewed(weighted, _panels(weighted), ["kind"])
+    unit = join_skewed(seated, lengths, ["kind", "in_trace"])
+    unit = unit.selectExpr("kind", "panel", *_FEATURE, "weight / norm AS weight")
+    return materialize(unit, "profiles")
 
 
 def _equal_traces(profiles: DataFrame) -> DataFrame:
@@ -104,10 +137,10 @@ def _buckets(profiles: DataFrame) -> DataFrame:
     shared = profiles.groupBy(*_FEATURE).count().where("count > 1")
     commonest_first = Window.partitionBy("kind", "in_trace").orderBy(F.desc("count"), "feature")
     reach = F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first))
-    seats = join_skewed(profiles, shared, _FEATURE).select(
-        "kind", F.xxhash64(*_FEATURE).alias("bucket"), reach.alias("reach")
+    entries = join_skewed(profiles, shared, _FEATURE).select(
+        "kind", "panel", F.xxhash64(*_FEATURE).alias("bucket"), reach.alias("reach")
     )
-    return materialize(seats.where(F.col("reach") >= _MIN_REACH), "kind-buckets")
+    return materialize(entries.where(F.col("reach") >= _MIN_REACH), "kind-buckets")
 
 
 def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -115,11 +148,15 @@ def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _within_reach(meetings: DataFrame) -> DataFrame:
-    """The pairs (`a`, `b`) of a `kind` and an `other` whose reaches let them be similar."""
+def _visits(meetings: DataFrame) -> DataFrame:
+    """Per `kind` and `panel`, the `seats` of the partners whose reaches let them be similar."""
     possible = meetings.where(F.col("reach") * F.col("other_reach") >= _MIN_REACH)
-    pairs = possible.selectExpr("least(kind, other) AS a", "greatest(kind, other) AS b")
-    return _spread(pairs, ["a", "b"]).distinct()
+    both = "struct(panel, kind), struct(other_panel AS panel, other AS kind)"
+    pairs = possible.selectExpr(f"greatest({both}) AS guest", f"least({both}) AS host")
+    at_home = F.expr("guest.panel = host.panel AS at_home")
+    asked = pairs.select("guest.kind", "host.panel", at_home, _seat("host.kind").alias("seat"))
+    visits = asked.groupBy("kind", "panel", "at_home").agg(F.bit_or("seat").alias("seats"))
+    return materialize(visits, "panel-visits")
 
 
 def _meetings(members: DataFrame) -> DataFrame:
@@ -138,6 +175,7 @@ def _meetings(members: DataFrame) -> DataFrame:
         "pmod(xxhash64(kind), height) AS down",
         "explode(sequence(0, width - 1)) AS across",
         "kind",
+        "panel",
         "reach",
     )
     sought = sized.selectExpr(
@@ -145,6 +183,7 @@ def _meetings(members: DataFrame) -> DataFrame:
         "explode(sequence(0, height - 1)) AS down",
         "pmod(xxhash64(kind), width) AS across",
         "kind AS other",
+        "panel AS other_panel",
         "reach AS other_reach",
         "seeks AS other_seeks",
     )
@@ -153,13 +192,33 @@ def _meetings(members: DataFrame) -> DataFrame:
     return tiles.where("kind < other OR NOT other_seeks")
 
 
-def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The similar `pairs`, the cosine of their `wording`, and whether they join `by_traces`."""
-    of_a, of_b = (profiles.toDF(side, *_FEATURE, f"{side}_weight") for side in "ab")
-    shared = join_skewed(join_skewed(pairs, of_a, ["a"]), of_b, ["b", *_FEATURE])
+def _products(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each feature that a guest `a` shares with a host `b`, the `product` of their weights.
+
+    The guests come to the slices of a panel, and the products arise only there, after the shuffle.
+    """
+    guests = join_skewed(profiles.drop("panel"), visits, ["kind"])
+    present = guests.unionByName(profiles, allowMissingColumns=True).withColumns(
+        {"panel": F.col("panel.number"), "slice": F.pmod("feature", "panel.slices")}
+    )
+    host = F.expr("IF(seats IS NULL, struct(kind AS b, weight AS b_weight), NULL)")
+    hosts = F.collect_list(host).over(Window.partitionBy("panel", "slice", *_FEATURE))
+    return (
+        _spread(present, ["panel", "slice"])
+        .withColumn("hosts", hosts)
+        .where("seats IS NOT NULL")
+        .select("kind", "at_home", "seats", "in_trace", "weight", F.inline("hosts"))
+        .where((F.col("seats").bitwiseAND(_seat("b")) != 0) & F.expr("b < kind OR NOT at_home"))
+        .selectExpr("kind AS a", "b", "in_trace", "weight * b_weight AS product")
+    )
+
+
+def _cosines(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The similar pairs, the cosine of their `wording`, and whether they join `by_traces`."""
+    shared = _products(visits, profiles)
     cosines = shared.groupBy("a", "b").agg(
-        F.expr("round(sum(IF(in_trace, a_weight * b_weight, 0)), 9) AS traces"),
-        F.expr("round(sum(IF(in_trace, 0, a_weight * b_weight)), 9) AS wording"),
+        F.expr("round(sum(IF(in_trace, product, 0)), 9) AS traces"),
+        F.expr("round(sum(IF(in_trace, 0, product)), 9) AS wording"),
     )
     by_traces = F.expr(f"greatest(traces, (traces + wording) / 2) >= {MIN_SIMILARITY} AS by_traces")
     judged = cosines.select("a", "b", "wording", by_traces)
@@ -169,14 +228,20 @@ def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _similar(buckets: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `_cosines` in each bucket, but for pairs that their leader's traces already join."""
-    leaders = buckets.groupBy("bucket").agg(F.expr("max((reach, kind)) AS leader"))
-    leaders = leaders.selectExpr("bucket", "leader.kind AS other", "leader.reach AS other_reach")
+    leaders = buckets.groupBy("bucket").agg(F.expr("max((reach, kind, panel)) AS leader"))
+    leaders = leaders.selectExpr(
+        "bucket",
+        "leader.kind AS other",
+        "leader.panel AS other_panel",
+        "leader.reach AS other_reach",
+    )
     led = join_skewed(buckets, leaders, ["bucket"]).where("kind <> other")
-    to_leaders = _cosines(_within_reach(led), profiles)
+    to_leaders = _cosines(_visits(led), profiles)
     joined = to_leaders.where("by_traces").selectExpr(_BOTH_WAYS, "false AS seeks")
     members = join_skewed(led, joined, ["kind", "other"], "left").fillna({"seeks": True})
-    members = materialize(members.select("bucket", "kind", "reach", "seeks"), "bucket-members")
-    return to_leaders.union(_cosines(_within_reach(_meetings(members)), profiles))
+    members = members.select("bucket", "kind", "panel", "reach", "seeks")
+    members = materialize(members, "bucket-members")
+    return to_leaders.union(_cosines(_visits(_meetings(members)), profiles))
 
 
 def _links(profiles: DataFrame) -> DataFrame:
